@@ -39,22 +39,29 @@ def with_contents(files: DataFrame, fichier_recu: DataFrame) -> DataFrame:
     return files.join(fichier_recu.select("fichier_id", "contenu"), "fichier_id", "inner")
 
 
-def reconcile(expected: DataFrame, latest: DataFrame, fichier_recu: DataFrame,
-              max_unpacked: int | None = None) -> DataFrame:
-    """Status of every expected sheet and stray file of the collected runs.
+def decoded_states(files: DataFrame, fichier_recu: DataFrame,
+                   max_unpacked: int | None = None) -> DataFrame:
+    """Readability flags and lines of the non-empty files among ``files`` (by fichier_id)."""
+    to_decode = with_contents(files.where(F.col("taille") > 0).select("fichier_id"),
+                              fichier_recu)
+    return decode_files(to_decode, max_unpacked) if max_unpacked else decode_files(to_decode)
 
-    ``expected``: date_jour, session, cours_id, enseignant_id, file_name.
-    ``latest``: latest receipts per (date_jour, session, nom_fichier).
-    Returns date_jour, session, nom_fichier, cours_id, enseignant_id, fichier_id,
-    status, and the decoded lines of matched files.
+
+def label_files(expected: DataFrame, files: DataFrame) -> DataFrame:
+    """Status of every expected sheet and stray file.
+
+    ``files``: latest file per (date_jour, session, nom_fichier) with
+    fichier_id, taille, readable, has_lines (lines optional).  Status, first
+    that applies: unexpected (no sheet), missing (no file), empty (0 bytes),
+    unreadable (no workbook with the exact header), empty (no line), valid.
     """
     exp = expected.select(*RUN_KEY, F.col("file_name").alias("nom_fichier"), "cours_id",
                           "enseignant_id", F.lit(True).alias("_expected"))
-    matched = latest.join(exp.select(*FILE_KEY), FILE_KEY, "left_semi").where(F.col("taille") > 0)
-    to_decode = with_contents(matched.select("fichier_id"), fichier_recu)
-    decoded = (decode_files(to_decode, max_unpacked) if max_unpacked
-               else decode_files(to_decode))
-    files = latest.select(*FILE_KEY, "fichier_id", "taille").join(decoded, "fichier_id", "left")
+    if "lines" not in files.columns:
+        files = files.withColumn("lines", F.lit(None).cast(
+            "array<struct<sheet_row:int,numero_et_raw:string,etudiant_nom:string,"
+            "etudiant_prenom:string,filiere_raw:string,niveau_raw:string,present:string,"
+            "signature:string,remarque:string>>"))
     both = exp.join(files, FILE_KEY, "full_outer")
     status = (F.when(F.col("_expected").isNull(), F.lit("unexpected"))
               .when(F.col("fichier_id").isNull(), F.lit("missing"))
@@ -66,6 +73,21 @@ def reconcile(expected: DataFrame, latest: DataFrame, fichier_recu: DataFrame,
                        status.alias("status"), "lines")
 
 
+def reconcile(expected: DataFrame, latest: DataFrame, fichier_recu: DataFrame,
+              max_unpacked: int | None = None) -> DataFrame:
+    """Status of every expected sheet and stray file of the collected runs.
+
+    ``expected``: date_jour, session, cours_id, enseignant_id, file_name.
+    ``latest``: latest receipts per (date_jour, session, nom_fichier).
+    Only files matching an expected sheet are decoded.
+    """
+    names = expected.select(*RUN_KEY, F.col("file_name").alias("nom_fichier"))
+    matched = latest.join(names, FILE_KEY, "left_semi")
+    decoded = decoded_states(matched, fichier_recu, max_unpacked)
+    files = latest.select(*FILE_KEY, "fichier_id", "taille").join(decoded, "fichier_id", "left")
+    return label_files(expected, files)
+
+
 def extracted_lines(statuses: DataFrame, latest: DataFrame) -> DataFrame:
     """Bronze rows (without id and load time) from the lines of valid files."""
     valid = statuses.where(F.col("status") == "valid")

@@ -95,6 +95,13 @@ def warehouse(spark: SparkSession, root: str | None = None) -> str:
     return root or os.path.join(workspace(spark), "warehouse")
 
 
+def source_root(spark: SparkSession, tables_dir: str) -> str:
+    """Default warehouse of one source folder, so two sources never share layer tables."""
+    import hashlib
+    digest = hashlib.sha1(os.path.abspath(tables_dir).encode()).hexdigest()[:12]
+    return os.path.join(workspace(spark), "warehouse", digest)
+
+
 def table_location(root: str, table: TableDef) -> str:
     return os.path.join(root, f"{table.layer}.db", table.name)
 
@@ -151,3 +158,60 @@ def append(df: DataFrame, qualified: str, root: str | None = None) -> None:
     if t.partitions:
         writer = writer.partitionBy(*t.partitions)
     writer.parquet(path)
+
+
+def _io_table(spark: SparkSession, t: TableDef, path: str) -> str:
+    """A catalog name bound to exactly this folder, for static partition overwrites."""
+    import hashlib
+    digest = hashlib.sha1(path.encode()).hexdigest()[:10]
+    name = f"feuillet_io.{t.layer}_{t.name}_{digest}"
+    spark.conf.set("spark.sql.hive.manageFilesourcePartitions", "false")
+    spark.sql("CREATE DATABASE IF NOT EXISTS feuillet_io "
+              f"LOCATION '{os.path.join(os.path.dirname(os.path.dirname(path)), 'feuillet_io.db')}'")
+    part = f" PARTITIONED BY ({', '.join(t.partitions)})" if t.partitions else ""
+    spark.sql(f"CREATE TABLE IF NOT EXISTS {name} ({t.ddl}) USING parquet{part} "
+              f"LOCATION '{path}'")
+    return name
+
+
+def _literal(value) -> str:
+    import datetime as dt
+    if isinstance(value, dt.date):
+        return f"DATE'{value.isoformat()}'"
+    return "'" + str(value).replace("'", "''") + "'"
+
+
+def replace_runs(df: DataFrame, qualified: str, touched: DataFrame,
+                 root: str | None = None) -> None:
+    """Make the partitions listed in ``touched`` hold exactly the rows of ``df``.
+
+    Partitions with new rows are overwritten dynamically; a touched partition
+    left without rows is cleared with a static partition overwrite, so a
+    withdrawn row never survives.  ``touched`` lists partition values (runs or
+    dates), which the calendar bounds; only that list reaches the driver.
+    """
+    spark = df.sparkSession
+    t = BY_NAME[qualified]
+    path = table_location(warehouse(spark, root), t)
+    keys = list(t.partitions)
+    write_runs(df, qualified, root)
+    written = df.select(*keys).distinct()
+    emptied = touched.select(*keys).distinct().join(written, keys, "left_anti").collect()
+    if not emptied:
+        return
+    name = _io_table(spark, t, path)
+    data_cols = ", ".join(f"CAST(NULL AS {dtype}) AS {c}" for c, dtype in t.columns
+                          if c not in keys)
+    for row in emptied:
+        spec = ", ".join(f"{k} = {_literal(row[k])}" for k in keys)
+        spark.sql(f"INSERT OVERWRITE TABLE {name} PARTITION ({spec}) "
+                  f"SELECT * FROM (SELECT {data_cols}) WHERE false")
+
+
+def read_runs(spark: SparkSession, qualified: str, touched: DataFrame,
+              root: str | None = None) -> DataFrame:
+    """Rows of the touched partitions of a layer table."""
+    t = BY_NAME[qualified]
+    keys = list(t.partitions)
+    return read_layer(spark, qualified, root).join(
+        F.broadcast(touched.select(*keys).distinct()), keys, "left_semi")

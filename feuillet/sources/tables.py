@@ -71,6 +71,25 @@ def enforce_schema(df: DataFrame, name: str) -> DataFrame:
     return df.select(*[c for c, _ in SCHEMAS[name]])
 
 
+def stream_table(spark: SparkSession, tables_dir: str, name: str,
+                 max_files: int | None = None) -> DataFrame:
+    """A table as a stream of appended Parquet files, with its declared schema.
+
+    A table stored as a folder is watched as such; a table stored as a single
+    file is watched through its folder, filtered to that file name.
+    """
+    path = table_path(tables_dir, name)
+    reader = spark.readStream.schema(struct_of(name))
+    if max_files:
+        reader = reader.option("maxFilesPerTrigger", max_files)
+    jpath = spark._jvm.org.apache.hadoop.fs.Path(path)
+    fs = jpath.getFileSystem(spark._jsc.hadoopConfiguration())
+    if fs.exists(jpath) and fs.getFileStatus(jpath).isFile():
+        return reader.option("pathGlobFilter", os.path.basename(path)).parquet(
+            os.path.dirname(path))
+    return reader.parquet(path)
+
+
 class Tables:
     """Lazy, typed access to the tables of one folder."""
 
