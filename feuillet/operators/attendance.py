@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from feuillet.functions import columns as C
+from feuillet.operators.rosters import unique_rosters
 
 SHEET_KEY = ["date_jour", "session", "cours_id"]
 FACT_KEY = ["numero_et", "date_jour", "session", "cours_id"]
@@ -47,10 +48,11 @@ def resolve_students(lines: DataFrame, rosters: DataFrame) -> DataFrame:
         F.when(~has_number, C.normalise_name("etudiant_prenom")).alias("_prenom"))
     by_number = rosters.select("cours_id", F.col("numero_et").alias("_num"),
                                F.col("numero_et").alias("_by_number"))
+    by_number = by_number.distinct()
     by_name = (rosters.select("cours_id", C.normalise_name("nom").alias("_nom"),
                               C.normalise_name("prenom").alias("_prenom"), "numero_et")
                .groupBy("cours_id", "_nom", "_prenom")
-               .agg(F.count(F.lit(1)).alias("_n"), F.min("numero_et").alias("_first"))
+               .agg(F.count_distinct("numero_et").alias("_n"), F.min("numero_et").alias("_first"))
                .select("cours_id", "_nom", "_prenom",
                        F.when(F.col("_n") == 1, F.col("_first")).alias("_by_name")))
     joined = (keyed.join(by_number, ["cours_id", "_num"], "left")
@@ -63,7 +65,8 @@ def resolve_students(lines: DataFrame, rosters: DataFrame) -> DataFrame:
 def silver_rows(bronze: DataFrame, rosters: DataFrame, etudiant: DataFrame) -> DataFrame:
     """Cleaned lines of each sheet's latest ingestion, keyed by bronze id."""
     resolved = resolve_students(latest_ingestion(bronze), rosters)
-    students = etudiant.select("numero_et", "filiere", "niveau")
+    students = etudiant.groupBy("numero_et").agg(F.min(F.struct("filiere", "niveau")).alias("s")
+                                                 ).select("numero_et", "s.filiere", "s.niveau")
     return (resolved.join(students, "numero_et", "left")
             .select("id", *SHEET_KEY, "numero_et",
                     C.full_name("etudiant_prenom", "etudiant_nom").alias("nom_complet"),
@@ -79,6 +82,7 @@ def facts_from_lines(lines: DataFrame, rosters: DataFrame) -> DataFrame:
     sheet_row, then id); no line gives null.  The sheet-to-roster join is by
     course: a sheet side row per course and run, the roster per course.
     """
+    rosters = unique_rosters(rosters)
     resolved = resolve_students(lines, rosters)
     marks = (resolved.where(F.col("numero_et").isNotNull())
              .groupBy(*SHEET_KEY, "numero_et")

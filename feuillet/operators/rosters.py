@@ -25,6 +25,20 @@ def course_rosters(inscription: DataFrame, etudiant: DataFrame) -> DataFrame:
             .select("cours_id", *[etudiant[c] for c in STUDENT_FIELDS], "date_inscription"))
 
 
+def unique_rosters(rosters: DataFrame) -> DataFrame:
+    """One row per course and student.
+
+    Enrolments are unique on (student, course) and students on their number;
+    should either repeat, the smallest student row is kept so a student is
+    never listed twice on a sheet.  The aggregation key includes the student,
+    so a course followed by many students is spread over many tasks.
+    """
+    best = F.min(F.struct("nom", "prenom", "filiere", "niveau", "date_inscription")).alias("s")
+    return rosters.groupBy("cours_id", "numero_et").agg(best).select(
+        "cours_id", "numero_et", "s.nom", "s.prenom", "s.filiere", "s.niveau",
+        "s.date_inscription")
+
+
 def roster_of(rosters: DataFrame, cours_id: int) -> DataFrame:
     """The five printed fields of one course's students."""
     return rosters.where(F.col("cours_id") == F.lit(cours_id)).select(*STUDENT_FIELDS)
@@ -41,7 +55,7 @@ def roster_positions(rosters: DataFrame, collation: str | None = None,
                      name: str = "position", start: int = 1) -> DataFrame:
     """Position of each student within the course by family name, given name
     (under ``collation``, code-point order by default), then number."""
-    base = rosters.select("cours_id", *STUDENT_FIELDS)
+    base = unique_rosters(rosters).select("cours_id", *STUDENT_FIELDS)
     return number_within(base, ["cours_id"], _ordering(collation), name, start=start)
 
 

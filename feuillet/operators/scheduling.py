@@ -110,8 +110,12 @@ def course_file_names(cours: DataFrame, enseignant: DataFrame) -> DataFrame:
 
 
 def roster_courses(rosters: DataFrame) -> DataFrame:
-    """Courses with a non-empty roster and its size (partial aggregation absorbs a hot course)."""
-    return rosters.groupBy("cours_id").agg(F.count(F.lit(1)).cast("int").alias("nb_lignes"))
+    """Courses with a non-empty roster and its size in distinct students.
+
+    Partial aggregation absorbs a hot course; the distinct count is exact.
+    """
+    return rosters.groupBy("cours_id").agg(
+        F.count_distinct("numero_et").cast("int").alias("nb_lignes"))
 
 
 def expected_sheets(sheets: DataFrame, rosters: DataFrame, cours: DataFrame,

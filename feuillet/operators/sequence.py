@@ -6,6 +6,11 @@ a single task.  Here rows are range-partitioned on (group, order), so a hot
 group spreads over several partitions; each partition numbers its rows
 locally, and the per-partition counts (at most partitions x groups rows) give
 every slice its offset.
+
+The slice of a row depends on sampled range bounds, which depend on the order
+rows arrive in; the sliced rows are therefore checkpointed (to the session's
+checkpoint folder) once, so the local numbers and the counts read the same
+slices, also when a lost executor forces a recomputation.
 """
 
 from __future__ import annotations
@@ -15,6 +20,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from feuillet.session import checkpoint_dir
+
 
 def _partitions(df: DataFrame, partitions: int | None) -> int:
     if partitions:
@@ -22,6 +29,11 @@ def _partitions(df: DataFrame, partitions: int | None) -> int:
     return int(df.sparkSession.conf.get("spark.sql.shuffle.partitions", "200"))
 
 
+def _sliced(ranged: DataFrame) -> DataFrame:
+    checkpoint_dir(ranged.sparkSession)
+    return ranged.withColumn("_slice", F.spark_partition_id()).checkpoint(eager=True)
+
+
 def number_within(df: DataFrame, group: Sequence[str], order: Sequence[Column | str],
                   name: str, start: int = 1, partitions: int | None = None) -> DataFrame:
     """Add ``name`` = start, start+1, ... within each group in ``order``.
@@ -32,8 +44,7 @@ def number_within(df: DataFrame, group: Sequence[str], order: Sequence[Column |
     group = list(group)
     order_cols = [F.col(c) if isinstance(c, str) else c for c in order]
     keys = [F.col(g) for g in group] + order_cols
-    ranged = (df.repartitionByRange(_partitions(df, partitions), *keys)
-              .withColumn("_slice", F.spark_partition_id()))
+    ranged = _sliced(df.repartitionByRange(_partitions(df, partitions), *keys))
     local = ranged.withColumn(
         "_local", F.row_number().over(Window.partitionBy("_slice", *group).orderBy(*order_cols)))
     counts = ranged.groupBy("_slice", *group).agg(F.count(F.lit(1)).alias("_n"))
@@ -50,8 +61,7 @@ def number_all(df: DataFrame, order: Sequence[Column | str], name: str, start: i
                partitions: int | None = None) -> DataFrame:
     """Global consecutive numbering from ``start`` (a long), without a single-task window."""
     order_cols = [F.col(c) if isinstance(c, str) else c for c in order]
-    ranged = (df.repartitionByRange(_partitions(df, partitions), *order_cols)
-              .withColumn("_slice", F.spark_partition_id()))
+    ranged = _sliced(df.repartitionByRange(_partitions(df, partitions), *order_cols))
     local = ranged.withColumn(
         "_local", F.row_number().over(Window.partitionBy("_slice").orderBy(*order_cols)))
     counts = ranged.groupBy("_slice").agg(F.count(F.lit(1)).alias("_n"))

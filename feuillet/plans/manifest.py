@@ -60,7 +60,7 @@ class Manifest:
     @cached_property
     def lines(self) -> DataFrame:
         """One row per expected sheet and roster student, with its sheet row."""
-        return R.sheet_lines(self.expected, self.numbered_rosters)
+        return R.sheet_lines(self.expected.drop("nb_lignes"), self.numbered_rosters)
 
 
 def manifest(spark: SparkSession, tables_dir: str, first: str, last: str) -> Manifest:

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from feuillet.functions import columns as C
 from feuillet.operators import rosters as R
 from feuillet.operators import scheduling as S
+from feuillet.plans import sqlparts as Q
 from feuillet.plans.manifest import manifest
 from feuillet.sources.tables import Tables
 from feuillet.term import (CALENDAR_LAST, COLLECT_FIRST, COLLECT_LAST, GENERATED_BASE,
@@ -101,7 +102,7 @@ def session_rosters(spark: SparkSession, tables_dir: str, first: str = COLLECT_F
                     last: str = COLLECT_LAST) -> DataFrame:
     """Every sheet of the runs paired with its roster students (never once per slot)."""
     m = manifest(spark, tables_dir, first, last)
-    return R.sheet_lines(m.expected, m.rosters.select("cours_id", "numero_et")).select(
+    return R.sheet_lines(m.expected, R.unique_rosters(m.rosters).select("cours_id", "numero_et")).select(
         "date_jour", "session", "cours_id", "numero_et")
 
 
@@ -176,3 +177,106 @@ def weekday_label_anomalies(spark: SparkSession, tables_dir: str) -> DataFrame:
 def duplicate_slots(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Courses with several slots on the same weekday, sharing one sheet per run."""
     return S.duplicate_slots(Tables(spark, tables_dir).planning)
+
+
+# Reference SQL (DuckDB, over the tables registered as views under their names).
+
+_TERM = Q.manifest_ctes(TERM_FIRST, TERM_LAST)
+_WEEK = Q.manifest_ctes(COLLECT_FIRST, COLLECT_LAST)
+_RUN = Q.manifest_ctes(NEXT_RUN_DATE, NEXT_RUN_DATE)
+
+RUN_CALENDAR_SQL = f"""WITH {Q.runs_cte(TERM_FIRST, CALENDAR_LAST)}
+SELECT date_jour, session, lower(weekday) AS jour, CAST(rang AS INT) AS rang FROM runs"""
+
+SESSION_DAY_FILTER_SQL = f"""WITH {Q.runs_cte(COLLECT_FIRST, '2026-06-28')}
+SELECT r.date_jour, r.session, p.id AS planning_id, p.cours_id FROM runs r
+JOIN planning p ON p.jour_semaine = r.weekday JOIN cours c ON c.id = p.cours_id AND c.session = r.session"""
+
+SCHEDULED_COURSES_SQL = f"""WITH {_TERM}
+SELECT date_jour, session, planning_id, cours_id, enseignant_id, heure_debut, heure_fin FROM slots"""
+
+COURSE_PROJECTION_SQL = f"""WITH {Q.runs_cte(NEXT_RUN_DATE, NEXT_RUN_DATE)}
+SELECT p.id AS planning_id, c.id AS cours_id, c.intitule, c.section, c.horaire, c.session,
+  p.heure_debut, p.heure_fin, coalesce(e.nom, '') AS ens_nom, coalesce(e.prenom, '') AS ens_prenom
+FROM runs r JOIN planning p ON p.jour_semaine = r.weekday
+JOIN cours c ON c.id = p.cours_id AND c.session = r.session
+JOIN enseignant e ON e.id = c.enseignant_id WHERE r.session = '{NEXT_RUN_SESSION}'"""
+
+LAST_SLOT_WINS_SQL = f"""WITH {_TERM}
+SELECT date_jour, session, cours_id, planning_id, CAST(nb_slots AS INT) AS nb_slots FROM sheets"""
+
+COURSE_ORDER_SQL = f"""WITH {_WEEK}
+SELECT date_jour, session, cours_id, CAST(row_number() OVER (PARTITION BY date_jour, session
+  ORDER BY cours_id) AS INT) AS ordinal FROM sheets"""
+
+EXPECTED_SHEETS_SQL = f"""WITH {_WEEK}
+SELECT date_jour, session, cours_id, enseignant_id, file_name FROM expected"""
+
+COURSES_WITHOUT_STUDENTS_SQL = f"""WITH {_TERM}
+SELECT date_jour, session, cours_id, enseignant_id FROM sheets
+WHERE cours_id NOT IN (SELECT cours_id FROM sizes)"""
+
+IDLE_SESSIONS_SQL = f"""WITH {Q.manifest_ctes(TERM_FIRST, CALENDAR_LAST)}
+SELECT date_jour, session, weekday AS jour FROM runs r
+WHERE NOT EXISTS (SELECT 1 FROM slots s WHERE s.date_jour = r.date_jour AND s.session = r.session)"""
+
+SHEET_COUNTS_SQL = f"""WITH {Q.manifest_ctes(TERM_FIRST, CALENDAR_LAST)},
+per_run AS (SELECT date_jour, session, count(DISTINCT cours_id) AS f, count(*) AS n FROM slots
+  WHERE cours_id IN (SELECT cours_id FROM sizes) GROUP BY ALL)
+SELECT r.date_jour, r.session, CAST(coalesce(p.f, 0) AS BIGINT) AS nb_files,
+  CAST(coalesce(p.n, 0) AS BIGINT) AS nb_slots
+FROM runs r LEFT JOIN per_run p ON p.date_jour = r.date_jour AND p.session = r.session"""
+
+SESSION_ROSTERS_SQL = f"""WITH {_WEEK}
+SELECT x.date_jour, x.session, x.cours_id, u.numero_et FROM expected x JOIN uroster u USING (cours_id)"""
+
+ROSTER_SIZES_SQL = f"""WITH {_WEEK}
+SELECT date_jour, session, cours_id, CAST(nb_lignes AS INT) AS nb_lignes FROM expected"""
+
+SHEET_PATH_SQL = f"""WITH {_WEEK}
+SELECT date_jour, session, cours_id, '{GENERATED_BASE}/' || strftime(date_jour, '%Y-%m-%d') || '/'
+  || session || '/' || file_name AS path FROM expected"""
+
+SHEET_BANNER_SQL = f"""WITH {_WEEK}
+SELECT s.date_jour, s.session, s.cours_id, 'Cours : ' || c.intitule AS ligne1,
+  'Section : ' || c.section || '  |  Date : ' || strftime(s.date_jour, '%Y-%m-%d')
+    || '  |  Session : ' || c.session AS ligne2,
+  'Créneau : ' || coalesce(substring(s.heure_debut, 1, 5), '') || '–'
+    || coalesce(substring(s.heure_fin, 1, 5), '') || '  (' || c.horaire || ')  |  Enseignant : '
+    || {Q.display('e.prenom', 'e.nom')} AS ligne3
+FROM sheets s JOIN cours c ON c.id = s.cours_id JOIN enseignant e ON e.id = s.enseignant_id"""
+
+_NUMBERED = """numbered AS (SELECT *, CAST(row_number() OVER (PARTITION BY cours_id
+  ORDER BY nom, prenom, numero_et) AS INT) AS position FROM uroster)"""
+
+SHEET_ROWS_SQL = f"""WITH {_RUN}, {_NUMBERED}
+SELECT x.cours_id, n.position + 5 AS sheet_row, n.numero_et, n.nom, n.prenom, n.filiere, n.niveau,
+  '' AS present, '' AS signature, '' AS remarque
+FROM expected x JOIN numbered n USING (cours_id) WHERE x.session = '{NEXT_RUN_SESSION}'"""
+
+COURSE_ROSTERS_SQL = f"""WITH {Q.ROSTERS}
+SELECT cours_id, numero_et, nom, prenom, filiere, niveau, date_inscription FROM rosters"""
+
+ROSTER_LOOKUP_SQL = f"""WITH {Q.ROSTERS}
+SELECT numero_et, nom, prenom, filiere, niveau FROM rosters WHERE cours_id = 1"""
+
+SHEET_ROW_NUMBERS_SQL = f"""WITH {Q.ROSTERS}, {_NUMBERED}
+SELECT cours_id, numero_et, position + 5 AS sheet_row FROM numbered"""
+
+ROSTER_ORDER_SQL = f"""WITH {Q.ROSTERS}, {_NUMBERED}
+SELECT cours_id, numero_et, position FROM numbered"""
+
+NAMESAKE_ROSTERS_SQL = f"""WITH {Q.ROSTERS}
+SELECT cours_id, {Q.norm('nom')} AS nom_norm, {Q.norm('prenom')} AS prenom_norm,
+  CAST(count(*) AS INT) AS n, list_sort(list(numero_et)) AS numeros
+FROM rosters GROUP BY ALL HAVING count(*) >= 2"""
+
+WEEKDAY_LABEL_ANOMALIES_SQL = f"""SELECT id AS planning_id, cours_id, jour_semaine,
+  CASE lower({Q.strip('jour_semaine')}) WHEN 'lundi' THEN 'Lundi' WHEN 'mardi' THEN 'Mardi'
+    WHEN 'mercredi' THEN 'Mercredi' WHEN 'jeudi' THEN 'Jeudi' WHEN 'vendredi' THEN 'Vendredi'
+    WHEN 'samedi' THEN 'Samedi' WHEN 'dimanche' THEN 'Dimanche' END AS suggestion
+FROM planning WHERE jour_semaine IS NULL OR jour_semaine NOT IN
+  ('Lundi', 'Mardi', 'Mercredi', 'Jeudi', 'Vendredi', 'Samedi', 'Dimanche')"""
+
+DUPLICATE_SLOTS_SQL = """SELECT cours_id, jour_semaine, CAST(count(*) AS INT) AS n,
+  list_sort(list(id)) AS planning_ids FROM planning GROUP BY ALL HAVING count(*) >= 2"""
