@@ -9,6 +9,7 @@ from feuillet.functions import columns as C
 from feuillet.operators import attendance as A
 from feuillet.operators import rosters as R
 from feuillet.operators.returns import teacher_return_rates
+from feuillet.plans import sqlparts as Q
 from feuillet.plans.manifest import manifest
 from feuillet.sources.tables import Tables
 from feuillet.term import PAST_LAST, TERM_FIRST
@@ -89,7 +90,7 @@ def lowest_attendance_courses(spark: SparkSession, tables_dir: str, k: int = 20)
 
 def _term_students(facts: DataFrame) -> DataFrame:
     agg = facts.groupBy("numero_et").agg(
-        F.first("filiere").alias("filiere"), F.first("niveau").alias("niveau"),
+        F.min("filiere").alias("filiere"), F.min("niveau").alias("niveau"),
         F.count_if(F.col("present")).alias("nb_presents"),
         F.count_if(~F.col("present")).alias("nb_absents"),
         F.count_if(F.col("present").isNull()).alias("nb_inconnus"))
@@ -240,3 +241,135 @@ def attendance_rate_quantiles(spark: SparkSession, tables_dir: str,
     q = F.percentile_approx(F.col("taux_presence").cast("double"), [0.5, 0.9], accuracy)
     agg = students.groupBy("filiere").agg(F.count(F.lit(1)).alias("n"), q.alias("q"))
     return agg.select("filiere", "n", F.col("q")[0].alias("mediane"), F.col("q")[1].alias("p90"))
+
+
+# Reference SQL (DuckDB, over the tables registered as views under their names).
+_FACTS = Q.facts_ctes()
+_TOTAL = "(nb_presents + nb_absents + nb_inconnus)"
+
+STUDENT_ATTENDANCE_SQL = f"""WITH {_FACTS}
+SELECT numero_et, date_jour, session, cours_id, present, filiere, niveau FROM facts"""
+
+COURSE_ATTENDANCE_RATE_SQL = f"""WITH {_FACTS},
+agg AS (SELECT cours_id, date_jour, session, CAST(count(*) AS INT) AS nb_inscrits,
+  CAST(count(*) FILTER (WHERE present) AS INT) AS nb_presents FROM facts GROUP BY ALL)
+SELECT *, {Q.percent('nb_presents', 'nb_inscrits')} AS taux_presence FROM agg"""
+
+STUDENT_RESOLUTION_SQL = f"""WITH {Q.facts_ctes(pick='max')},
+everyone AS (SELECT b.id, b.cours_id, CASE WHEN coalesce(upper({Q.strip('b.numero_et_raw')}), '') <> ''
+      THEN r1.numero_et ELSE r2.numero_et END AS numero_et
+  FROM emargement_raw b
+  LEFT JOIN (SELECT DISTINCT cours_id, numero_et FROM uroster) r1
+    ON r1.cours_id = b.cours_id AND r1.numero_et = upper({Q.strip('b.numero_et_raw')})
+  LEFT JOIN byname r2 ON r2.cours_id = b.cours_id AND r2.n1 = {Q.norm('b.etudiant_nom')}
+    AND r2.n2 = {Q.norm('b.etudiant_prenom')})
+SELECT id, cours_id, numero_et FROM everyone"""
+
+PRESENCE_FLAG_SQL = f"""SELECT id, {Q.presence('present')} AS present, present AS present_raw
+FROM emargement_raw"""
+
+FRENCH_WEEKDAY_SQL = f"""SELECT date_jour, {Q.weekday('date_jour')} AS jour
+FROM (SELECT DISTINCT date_jour FROM emargement_raw)"""
+
+REPEATED_ABSENCES_SQL = f"""WITH {_FACTS}, {Q.streak_ctes(3)}
+SELECT numero_et, date_jour, nb_absences_consecutives, seuil FROM alerts"""
+
+ATTENDANCE_BREAKDOWN_SQL = f"""WITH {_FACTS},
+agg AS (SELECT filiere, niveau, grouping(filiere) = 1 AS filiere_total,
+  grouping(niveau) = 1 AS niveau_total, count(*) FILTER (WHERE present) AS nb_presents,
+  count(*) FILTER (WHERE NOT present) AS nb_absents,
+  count(*) FILTER (WHERE present IS NULL) AS nb_inconnus
+  FROM facts GROUP BY ROLLUP (filiere, niveau))
+SELECT filiere, niveau, filiere_total, niveau_total, nb_presents, nb_absents, nb_inconnus,
+  {Q.percent('nb_presents', _TOTAL)} AS taux_presence FROM agg"""
+
+_COURSE_TERM = """course_term AS (SELECT cours_id, count(*) FILTER (WHERE present) AS partie,
+  count(*) AS total FROM facts GROUP BY cours_id)"""
+
+PERCENTAGE_SQL = f"""WITH {_FACTS}, {_COURSE_TERM}
+SELECT cours_id, partie, total, {Q.percent('partie', 'total')} AS taux FROM course_term"""
+
+LOWEST_ATTENDANCE_COURSES_SQL = f"""WITH {_FACTS}, {_COURSE_TERM},
+rated AS (SELECT cours_id, total, {Q.percent('partie', 'total')} AS taux FROM course_term)
+SELECT CAST(row_number() OVER (ORDER BY taux, total DESC, cours_id) AS INT) AS rang, cours_id, taux,
+  total FROM rated ORDER BY taux, total DESC, cours_id LIMIT 20"""
+
+_STUDENT_TERM = """student_term AS (SELECT numero_et, min(filiere) AS filiere, min(niveau) AS niveau,
+  count(*) FILTER (WHERE present) AS nb_presents, count(*) FILTER (WHERE NOT present) AS nb_absents,
+  count(*) FILTER (WHERE present IS NULL) AS nb_inconnus FROM facts GROUP BY numero_et)"""
+
+STUDENT_TERM_ATTENDANCE_SQL = f"""WITH {_FACTS}, {_STUDENT_TERM}
+SELECT numero_et, filiere, niveau, nb_presents, nb_absents, nb_inconnus,
+  {Q.percent('nb_presents', _TOTAL)} AS taux_presence FROM student_term"""
+
+_RETURNS = f"""{Q.manifest_ctes(TERM_FIRST, PAST_LAST)},
+got AS (SELECT DISTINCT date_jour, session, cours_id FROM emargement_raw),
+per_run AS (SELECT x.enseignant_id, x.date_jour, x.session, CAST(count(*) AS INT) AS nb_attendus,
+  CAST(count(g.cours_id) AS INT) AS nb_recus FROM expected x
+  LEFT JOIN got g ON g.date_jour = x.date_jour AND g.session = x.session AND g.cours_id = x.cours_id
+  GROUP BY ALL)"""
+
+TEACHER_RETURN_RATE_SQL = f"""WITH {_RETURNS}
+SELECT enseignant_id, date_jour, session, nb_attendus, nb_recus,
+  {Q.percent('nb_recus', 'nb_attendus')} AS taux_retour FROM per_run"""
+
+TEACHER_TERM_RETURN_SQL = f"""WITH {_RETURNS},
+term AS (SELECT enseignant_id, CAST(sum(nb_attendus) AS BIGINT) AS nb_attendus,
+  CAST(sum(nb_recus) AS BIGINT) AS nb_recus FROM per_run GROUP BY enseignant_id)
+SELECT t.enseignant_id, {Q.display('e.prenom', 'e.nom')} AS nom_affiche, t.nb_attendus, t.nb_recus,
+  {Q.percent('t.nb_recus', 't.nb_attendus')} AS taux_retour
+FROM term t LEFT JOIN enseignant e ON e.id = t.enseignant_id"""
+
+LATE_SHEETS_SQL = """SELECT date_jour, session, cours_id, premiere_ingestion,
+  CAST(CAST(premiere_ingestion AS DATE) - date_jour AS INT) AS retard_jours
+FROM (SELECT date_jour, session, cours_id, min(ingested_at) AS premiere_ingestion
+  FROM emargement_raw GROUP BY date_jour, session, cours_id)
+WHERE CAST(premiere_ingestion AS DATE) - date_jour > 7"""
+
+SHEET_CORRECTIONS_SQL = f"""WITH again AS (SELECT date_jour, session, cours_id FROM emargement_raw
+  GROUP BY ALL HAVING count(DISTINCT ingested_at) >= 2),
+lines AS (SELECT b.* FROM emargement_raw b JOIN again USING (date_jour, session, cours_id)),
+{Q.facts_ctes('lines', 'min', '_first')},
+{Q.facts_ctes('lines', 'max', '_last', with_rosters=False)}
+SELECT a.date_jour, a.session, a.cours_id, a.numero_et, a.present AS avant, b.present AS apres
+FROM facts_first a JOIN facts_last b USING (numero_et, date_jour, session, cours_id)
+WHERE a.present IS DISTINCT FROM b.present"""
+
+UNRESOLVED_LINES_BY_COURSE_SQL = f"""WITH {_FACTS},
+agg AS (SELECT cours_id, count(*) AS nb_lignes, count(*) FILTER (WHERE who IS NULL) AS nb_non_resolues
+  FROM resolved GROUP BY cours_id)
+SELECT cours_id, nb_lignes, nb_non_resolues, {Q.percent('nb_non_resolues', 'nb_lignes')} AS part
+FROM agg"""
+
+LATE_ENROLMENTS_SQL = f"""WITH {_FACTS}
+SELECT f.numero_et, f.date_jour, f.session, f.cours_id, i.date_inscription, f.present
+FROM facts f JOIN inscription i ON i.id_etudiant = f.numero_et AND i.cours_id = f.cours_id
+WHERE i.date_inscription > f.date_jour"""
+
+ATTENDANCE_BY_WEEKDAY_SQL = f"""WITH {_FACTS},
+agg AS (SELECT {Q.weekday('date_jour')} AS jour, session, count(*) AS nb_faits,
+  count(*) FILTER (WHERE present) AS nb_presents FROM facts GROUP BY ALL),
+cubed AS (SELECT jour, session, grouping(jour) = 1 AS jour_total,
+  grouping(session) = 1 AS session_total, sum(nb_faits) AS nb_faits,
+  sum(nb_presents) AS nb_presents FROM agg GROUP BY CUBE (jour, session))
+SELECT jour, session, jour_total, session_total, CAST(nb_faits AS BIGINT) AS nb_faits,
+  CAST(nb_presents AS BIGINT) AS nb_presents, {Q.percent('nb_presents', 'nb_faits')} AS taux_presence
+FROM cubed"""
+
+WEEKLY_PROGRAMME_TREND_SQL = f"""WITH {_FACTS},
+agg AS (SELECT CAST(date_trunc('week', date_jour) AS DATE) AS semaine, filiere, count(*) AS nb_faits,
+  count(*) FILTER (WHERE present) AS nb_presents, count(*) FILTER (WHERE NOT present) AS nb_absents
+  FROM facts GROUP BY ALL)
+SELECT *, {Q.percent('nb_presents', 'nb_faits')} AS taux_presence FROM agg"""
+
+BRONZE_DEDUPLICATION_SQL = """SELECT min(id) AS id, date_jour, session, cours_id, etudiant_nom,
+  etudiant_prenom, present, remarque, fichier_source, ingested_at, sheet_row, numero_et_raw
+FROM emargement_raw GROUP BY ALL"""
+
+RETURN_DELAYS_SQL = """WITH first AS (SELECT date_jour, session, cours_id, min(ingested_at) AS at
+  FROM emargement_raw GROUP BY ALL),
+hours AS (SELECT c.enseignant_id,
+  (epoch_us(f.at) - CAST(f.date_jour - DATE '1970-01-01' AS BIGINT) * 86400000000) / 3600000000.0 AS h
+  FROM first f JOIN cours c ON c.id = f.cours_id)
+SELECT enseignant_id, count(*) AS nb_feuilles, avg(h) AS delai_moyen_heures,
+  max(h) AS delai_max_heures FROM hours GROUP BY enseignant_id"""

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from feuillet.functions import columns as C
 from feuillet.operators import scheduling as S
+from feuillet.plans import sqlparts as Q
 from feuillet.sources.tables import Tables
 
 
@@ -40,3 +41,17 @@ def display_name(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each teacher's display name, given name first, outer blanks removed."""
     e = Tables(spark, tables_dir).enseignant
     return e.select("id", C.display_name("prenom", "nom").alias("nom_affiche"))
+
+
+# Reference SQL (DuckDB, over the tables registered as views under their names).
+FILENAME_TOKEN_SQL = f"SELECT id AS cours_id, {Q.token('intitule', 70)} AS token FROM cours"
+
+SHEET_FILE_NAME_SQL = f"WITH {Q.NAMES} SELECT cours_id, file_name FROM names"
+
+CLOCK_LABEL_SQL = """SELECT id AS planning_id, coalesce(substring(heure_debut, 1, 5), '') AS debut,
+  coalesce(substring(heure_fin, 1, 5), '') AS fin FROM planning"""
+
+SLOT_LABEL_SQL = """SELECT id AS planning_id, coalesce(substring(heure_debut, 1, 5), '') || '–'
+  || coalesce(substring(heure_fin, 1, 5), '') AS creneau FROM planning"""
+
+DISPLAY_NAME_SQL = f"SELECT id, {Q.display('prenom', 'nom')} AS nom_affiche FROM enseignant"

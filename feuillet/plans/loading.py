@@ -109,3 +109,39 @@ def layer_bootstrap(spark: SparkSession, tables_dir: str, root: str | None = Non
     for name in (*MASTER_TABLES, "emargement_raw"):
         getattr(t, name)
     return catalog.bootstrap(spark, root or catalog.source_root(spark, tables_dir))
+
+
+# Reference SQL (DuckDB, over the tables registered as views under their names).
+_NEW_STUDENTS = """SELECT DISTINCT ON (numero_et) numero_et, nom, prenom, filiere, niveau
+  FROM etudiant_import {where}
+  ORDER BY numero_et, recu_le, nom NULLS FIRST, prenom NULLS FIRST, filiere NULLS FIRST,
+    niveau NULLS FIRST"""
+
+INSERT_IF_ABSENT_STUDENTS_SQL = f"""SELECT numero_et, nom, prenom, filiere, niveau FROM etudiant
+UNION ALL
+SELECT * FROM ({_NEW_STUDENTS.format(where='')})
+WHERE numero_et NOT IN (SELECT numero_et FROM etudiant)"""
+
+MASTER_DATA_LOAD_SQL = f"""SELECT numero_et, nom, prenom, filiere, niveau FROM etudiant
+UNION ALL
+SELECT * FROM ({_NEW_STUDENTS.format(where='WHERE nom IS NOT NULL AND prenom IS NOT NULL AND filiere IS NOT NULL AND niveau IS NOT NULL')})
+WHERE numero_et NOT IN (SELECT numero_et FROM etudiant)"""
+
+IMPORT_CHANGES_SQL = """WITH incoming AS (SELECT DISTINCT numero_et, nom, prenom, filiere, niveau
+  FROM etudiant_import),
+compared AS (SELECT i.*, list_filter([
+    CASE WHEN i.nom IS NULL OR i.nom IS DISTINCT FROM s.nom THEN 'nom' END,
+    CASE WHEN i.prenom IS NULL OR i.prenom IS DISTINCT FROM s.prenom THEN 'prenom' END,
+    CASE WHEN i.filiere IS NULL OR i.filiere IS DISTINCT FROM s.filiere THEN 'filiere' END,
+    CASE WHEN i.niveau IS NULL OR i.niveau IS DISTINCT FROM s.niveau THEN 'niveau' END],
+    lambda x: x IS NOT NULL) AS colonnes
+  FROM incoming i JOIN etudiant s ON s.numero_et = i.numero_et)
+SELECT * FROM compared WHERE len(colonnes) > 0"""
+
+REF_TABLE_SCAN_SQL = "\nUNION ALL\n".join(
+    f"SELECT '{name}' AS table_name, count(*) AS n_rows, CAST({len(SCHEMAS[name])} AS INT)"
+    f" AS n_columns FROM {name}" for name in MASTER_TABLES)
+
+LAYER_BOOTSTRAP_SQL = "\nUNION ALL\n".join(
+    f"SELECT '{t.layer}' AS layer, '{t.name}' AS table_name, CAST({len(t.columns)} AS INT)"
+    f" AS n_columns" for t in catalog.TABLES)

@@ -25,6 +25,10 @@ REQUIRED = {
     "emargement_raw": ["id", "date_jour", "session", "cours_id", "ingested_at"],
     "etudiant_import": ["numero_et", "nom", "prenom", "filiere", "niveau"],
 }
+# First stored column of each table, used to point at an offending row.
+FIRST_COLUMN = {"etudiant": "numero_et", "enseignant": "id", "cours": "id", "planning": "id",
+                "inscription": "id_etudiant", "emargement_raw": "id",
+                "etudiant_import": "numero_et"}
 # Declared keys (the import batch is checked on the key it will be loaded on).
 KEYS = {
     "etudiant": ["numero_et"],
@@ -111,3 +115,27 @@ def session_domain_check(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Session values other than the two half-days (null included), per table."""
     t = Tables(spark, tables_dir)
     return _union([bad_sessions(getattr(t, name), name, col) for name, col in SESSION_COLUMNS])
+
+
+# Reference SQL (DuckDB, over the tables registered as views under their names).
+REQUIRED_VALUE_CHECK_SQL = "\nUNION ALL\n".join(
+    f"SELECT '{t}' AS table_name, CAST({FIRST_COLUMN[t]} AS VARCHAR)"
+    f" AS row_ref, '{c}' AS column_name FROM {t} WHERE {c} IS NULL"
+    for t, cols in REQUIRED.items() for c in cols)
+
+UNIQUE_KEY_CHECK_SQL = "\nUNION ALL\n".join(
+    f"SELECT '{t}' AS table_name, concat_ws('|', {', '.join(f'CAST({k} AS VARCHAR)' for k in key)})"
+    f" AS key_value, count(*) AS n FROM {t} WHERE {' AND '.join(f'{k} IS NOT NULL' for k in key)}"
+    f" GROUP BY {', '.join(key)} HAVING count(*) > 1"
+    for t, key in KEYS.items())
+
+FOREIGN_KEY_CHECK_SQL = "\nUNION ALL\n".join(
+    f"SELECT '{c}.{col}' AS lien, CAST({col} AS VARCHAR) AS valeur, count(*) AS n FROM {c}"
+    f" WHERE {col} IS NOT NULL AND {col} NOT IN (SELECT {pcol} FROM {p} WHERE {pcol} IS NOT NULL)"
+    f" GROUP BY {col}"
+    for c, col, p, pcol in LINKS)
+
+SESSION_DOMAIN_CHECK_SQL = "\nUNION ALL\n".join(
+    f"SELECT '{t}' AS table_name, {col} AS valeur, count(*) AS n FROM {t}"
+    f" WHERE {col} IS NULL OR {col} NOT IN ('matin', 'apres-midi') GROUP BY {col}"
+    for t, col in SESSION_COLUMNS)

@@ -87,30 +87,33 @@ def manifest_ctes(first: str, last: str) -> str:
     return ",\n".join([runs_cte(first, last), SLOTS, SHEETS, ROSTERS, NAMES, EXPECTED])
 
 
-def facts_ctes(lines: str = "emargement_raw", pick: str = "max") -> str:
-    """CTEs ending in ``facts``: student facts from each sheet's latest (or first) ingestion."""
-    return f"""{ROSTERS},
-chosen AS (SELECT b.* FROM {lines} b JOIN (SELECT date_jour, session, cours_id,
+def facts_ctes(lines: str = "emargement_raw", pick: str = "max", suffix: str = "",
+               with_rosters: bool = True) -> str:
+    """CTEs ending in ``facts<suffix>``: student facts from each sheet's latest (or, with
+    ``pick='min'``, first) ingestion of the rows of ``lines``."""
+    x = suffix
+    head = f"{ROSTERS},\n" if with_rosters else ""
+    return f"""{head}chosen{x} AS (SELECT b.* FROM {lines} b JOIN (SELECT date_jour, session, cours_id,
     {pick}(ingested_at) AS at FROM {lines} GROUP BY ALL) l USING (date_jour, session, cours_id)
   WHERE b.ingested_at = l.at),
-byname AS (SELECT cours_id, {norm('nom')} AS n1, {norm('prenom')} AS n2,
+byname{x} AS (SELECT cours_id, {norm('nom')} AS n1, {norm('prenom')} AS n2,
     CASE WHEN count(DISTINCT numero_et) = 1 THEN min(numero_et) END AS numero_et
   FROM uroster GROUP BY ALL),
-resolved AS (SELECT l.*, CASE WHEN coalesce(upper({strip('l.numero_et_raw')}), '') <> ''
+resolved{x} AS (SELECT l.*, CASE WHEN coalesce(upper({strip('l.numero_et_raw')}), '') <> ''
       THEN r1.numero_et ELSE r2.numero_et END AS who
-  FROM chosen l
+  FROM chosen{x} l
   LEFT JOIN (SELECT DISTINCT cours_id, numero_et FROM uroster) r1
     ON r1.cours_id = l.cours_id AND r1.numero_et = upper({strip('l.numero_et_raw')})
-  LEFT JOIN byname r2 ON r2.cours_id = l.cours_id AND r2.n1 = {norm('l.etudiant_nom')}
+  LEFT JOIN byname{x} r2 ON r2.cours_id = l.cours_id AND r2.n1 = {norm('l.etudiant_nom')}
     AND r2.n2 = {norm('l.etudiant_prenom')}),
-marks AS (SELECT date_jour, session, cours_id, who AS numero_et, {presence('present')} AS present
+marks{x} AS (SELECT date_jour, session, cours_id, who AS numero_et, {presence('present')} AS present
   FROM (SELECT *, row_number() OVER (PARTITION BY date_jour, session, cours_id, who
                                      ORDER BY sheet_row DESC, id DESC) AS rn
-        FROM resolved WHERE who IS NOT NULL) WHERE rn = 1),
-facts AS (SELECT u.numero_et, s.date_jour, s.session, s.cours_id, m.present, u.filiere, u.niveau
-  FROM (SELECT DISTINCT date_jour, session, cours_id FROM chosen) s
+        FROM resolved{x} WHERE who IS NOT NULL) WHERE rn = 1),
+facts{x} AS (SELECT u.numero_et, s.date_jour, s.session, s.cours_id, m.present, u.filiere, u.niveau
+  FROM (SELECT DISTINCT date_jour, session, cours_id FROM chosen{x}) s
   JOIN uroster u ON u.cours_id = s.cours_id
-  LEFT JOIN marks m ON m.date_jour = s.date_jour AND m.session = s.session
+  LEFT JOIN marks{x} m ON m.date_jour = s.date_jour AND m.session = s.session
     AND m.cours_id = s.cours_id AND m.numero_et = u.numero_et)"""
 
 
