@@ -185,25 +185,35 @@ def replace_runs(df: DataFrame, qualified: str, touched: DataFrame,
                  root: str | None = None) -> None:
     """Make the partitions listed in ``touched`` hold exactly the rows of ``df``.
 
-    Partitions with new rows are overwritten dynamically; a touched partition
-    left without rows is cleared with a static partition overwrite, so a
-    withdrawn row never survives.  ``touched`` lists partition values (runs or
-    dates), which the calendar bounds; only that list reaches the driver.
+    ``touched`` lists partition values (runs or dates), which the calendar
+    bounds; that list is read before anything is written, so it may come from
+    the table being replaced.  The new rows are kept (memory and disk) while
+    they are written, so the partitions they fill are known without computing
+    them twice.  Partitions with new rows are overwritten dynamically; a
+    touched partition left without rows is cleared with a static partition
+    overwrite, so a withdrawn row never survives.
     """
+    from pyspark import StorageLevel
+
     spark = df.sparkSession
     t = BY_NAME[qualified]
-    path = table_location(warehouse(spark, root), t)
     keys = list(t.partitions)
-    write_runs(df, qualified, root)
-    written = df.select(*keys).distinct()
-    emptied = touched.select(*keys).distinct().join(written, keys, "left_anti").collect()
+    wanted = {tuple(r) for r in touched.select(*keys).distinct().collect()}
+    kept = df.persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        write_runs(kept, qualified, root)
+        written = {tuple(r) for r in kept.select(*keys).distinct().collect()}
+    finally:
+        kept.unpersist()
+    emptied = sorted(wanted - written)
     if not emptied:
         return
+    path = table_location(warehouse(spark, root), t)
     name = _io_table(spark, t, path)
     data_cols = ", ".join(f"CAST(NULL AS {dtype}) AS {c}" for c, dtype in t.columns
                           if c not in keys)
-    for row in emptied:
-        spec = ", ".join(f"{k} = {_literal(row[k])}" for k in keys)
+    for values in emptied:
+        spec = ", ".join(f"{k} = {_literal(v)}" for k, v in zip(keys, values))
         spark.sql(f"INSERT OVERWRITE TABLE {name} PARTITION ({spec}) "
                   f"SELECT * FROM (SELECT {data_cols}) WHERE false")
 
