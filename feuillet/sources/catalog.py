@@ -140,11 +140,20 @@ def _has_data(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(jpath))
 
 
+def _rebalanced(df: DataFrame, t: TableDef) -> DataFrame:
+    """Group rows by partition before writing, so each run is written by one task
+    (adaptive execution splits a run that is too large and merges small ones)
+    instead of every task writing a file into every run."""
+    if not t.partitions:
+        return df
+    return df.hint("rebalance", *t.partitions)
+
+
 def write_runs(df: DataFrame, qualified: str, root: str | None = None) -> None:
     """Replace the partitions (runs) present in ``df``; other partitions stay."""
     t = BY_NAME[qualified]
     path = table_location(warehouse(df.sparkSession, root), t)
-    out = df.select(*[F.col(c).cast(dtype) for c, dtype in t.columns])
+    out = _rebalanced(df.select(*[F.col(c).cast(dtype) for c, dtype in t.columns]), t)
     (out.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy(*t.partitions).parquet(path))
 
@@ -153,7 +162,7 @@ def append(df: DataFrame, qualified: str, root: str | None = None) -> None:
     """Append rows to a layer table."""
     t = BY_NAME[qualified]
     path = table_location(warehouse(df.sparkSession, root), t)
-    out = df.select(*[F.col(c).cast(dtype) for c, dtype in t.columns])
+    out = _rebalanced(df.select(*[F.col(c).cast(dtype) for c, dtype in t.columns]), t)
     writer = out.write.mode("append")
     if t.partitions:
         writer = writer.partitionBy(*t.partitions)
