@@ -30,6 +30,9 @@ WS_CLASS = ("\\t\\n\\x{0B}\\f\\r \\x{85}\\x{A0}\\x{1680}\\x{2000}-\\x{200A}"
             "\\x{2028}\\x{2029}\\x{202F}\\x{205F}\\x{3000}")
 # Python's str.strip also treats the file/group/record/unit separators as blanks.
 STRIP_CLASS = WS_CLASS + "\\x{1C}-\\x{1F}"
+# The same blanks as literal characters, for trimming without a regular expression.
+BLANK_CHARS = ("\t\n\x0b\f\r \x85\xa0\u1680" + "".join(chr(c) for c in range(0x2000, 0x200B))
+               + "\u2028\u2029\u202f\u205f\u3000\x1c\x1d\x1e\x1f")
 # Characters a file name may not carry: < > : " / \ | ? * and control characters.
 FORBIDDEN_CLASS = '<>:"/\\\\|?*\\x{00}-\\x{1F}'
 
@@ -50,8 +53,8 @@ def session_rank(s: Column | str) -> Column:
 
 
 def strip_blanks(c: Column | str) -> Column:
-    """Remove Unicode white space at both ends only."""
-    return F.regexp_replace(col_(c), f"^[{STRIP_CLASS}]+|[{STRIP_CLASS}]+$", "")
+    """Remove Unicode white space at both ends only (a character-set trim, no regex)."""
+    return F.btrim(col_(c), F.lit(BLANK_CHARS))
 
 
 def filename_token(c: Column | str, limit: int = 80) -> Column:
