@@ -39,27 +39,28 @@ def resolve_students(lines: DataFrame, rosters: DataFrame) -> DataFrame:
     A non-blank number (trimmed, upper-cased) must equal a roster number;
     otherwise both names must match after trimming, collapsing inner blanks and
     ignoring case, and the match must be unique.  Unmatched lines keep a null.
+    Lines with and without a number meet only their own lookup, so each line
+    is shuffled once; both lookups are keyed by course and student or names,
+    never by course alone.
     """
     number = F.upper(C.strip_blanks("numero_et_raw"))
     has_number = F.coalesce(number != "", F.lit(False))
-    keyed = lines.select(
-        "*", F.when(has_number, number).alias("_num"),
-        F.when(~has_number, C.normalise_name("etudiant_nom")).alias("_nom"),
-        F.when(~has_number, C.normalise_name("etudiant_prenom")).alias("_prenom"))
-    by_number = rosters.select("cours_id", F.col("numero_et").alias("_num"),
-                               F.col("numero_et").alias("_by_number"))
-    by_number = by_number.distinct()
-    by_name = (rosters.select("cours_id", C.normalise_name("nom").alias("_nom"),
+    members = unique_rosters(rosters)
+    by_number = members.select("cours_id", F.col("numero_et").alias("_num"),
+                               F.col("numero_et").alias("_match"))
+    by_name = (members.select("cours_id", C.normalise_name("nom").alias("_nom"),
                               C.normalise_name("prenom").alias("_prenom"), "numero_et")
                .groupBy("cours_id", "_nom", "_prenom")
-               .agg(F.count_distinct("numero_et").alias("_n"), F.min("numero_et").alias("_first"))
+               .agg(F.count(F.lit(1)).alias("_n"), F.min("numero_et").alias("_first"))
                .select("cours_id", "_nom", "_prenom",
-                       F.when(F.col("_n") == 1, F.col("_first")).alias("_by_name")))
-    joined = (keyed.join(by_number, ["cours_id", "_num"], "left")
-              .join(by_name, ["cours_id", "_nom", "_prenom"], "left"))
-    return joined.withColumn("numero_et", F.when(has_number, F.col("_by_number"))
-                             .otherwise(F.col("_by_name"))).drop(
-        "_num", "_nom", "_prenom", "_by_number", "_by_name")
+                       F.when(F.col("_n") == 1, F.col("_first")).alias("_match")))
+    numbered = (lines.where(has_number).withColumn("_num", number)
+                .join(by_number, ["cours_id", "_num"], "left").drop("_num"))
+    named = (lines.where(~has_number)
+             .withColumn("_nom", C.normalise_name("etudiant_nom"))
+             .withColumn("_prenom", C.normalise_name("etudiant_prenom"))
+             .join(by_name, ["cours_id", "_nom", "_prenom"], "left").drop("_nom", "_prenom"))
+    return numbered.unionByName(named).withColumnRenamed("_match", "numero_et")
 
 
 def silver_rows(bronze: DataFrame, rosters: DataFrame, etudiant: DataFrame) -> DataFrame:
@@ -82,14 +83,13 @@ def facts_from_lines(lines: DataFrame, rosters: DataFrame) -> DataFrame:
     sheet_row, then id); no line gives null.  The sheet-to-roster join is by
     course: a sheet side row per course and run, the roster per course.
     """
-    rosters = unique_rosters(rosters)
     resolved = resolve_students(lines, rosters)
     marks = (resolved.where(F.col("numero_et").isNotNull())
              .groupBy(*SHEET_KEY, "numero_et")
              .agg(F.max_by(C.presence_flag("present"), F.struct("sheet_row", "id"))
                   .alias("present")))
     sheets = lines.select(*SHEET_KEY).distinct()
-    roster = rosters.select("cours_id", "numero_et", "filiere", "niveau")
+    roster = unique_rosters(rosters).select("cours_id", "numero_et", "filiere", "niveau")
     facts = sheets.join(roster, "cours_id", "inner")
     return (facts.join(marks, [*SHEET_KEY, "numero_et"], "left")
             .select(*FACT_KEY, "present", "filiere", "niveau"))
