@@ -52,3 +52,8 @@ def odd() -> str:
 @pytest.fixture(scope="session")
 def medium() -> str:
     return data_dir("sf0.01")
+
+
+@pytest.fixture(scope="session")
+def large() -> str:
+    return data_dir("sf0.1")
