@@ -19,8 +19,13 @@ FILE_KEY = ["date_jour", "session", "nom_fichier"]
 
 
 def receipts_of_runs(fichier_recu: DataFrame, runs: DataFrame) -> DataFrame:
-    """Receipts in the folders of the requested runs (runs are a bounded calendar)."""
-    return fichier_recu.join(F.broadcast(runs.select(*RUN_KEY)), RUN_KEY, "left_semi")
+    """Receipts in the folders of the requested runs.
+
+    The runs come from a calendar of requested dates (two rows per day), so
+    adaptive execution broadcasts them; the receipt log is never shuffled for
+    this filter.
+    """
+    return fichier_recu.join(runs.select(*RUN_KEY), RUN_KEY, "left_semi")
 
 
 def latest_receipts(receipts: DataFrame, key: list[str] | None = None) -> DataFrame:

@@ -234,4 +234,4 @@ def read_runs(spark: SparkSession, qualified: str, touched: DataFrame,
     t = BY_NAME[qualified]
     keys = list(t.partitions)
     return read_layer(spark, qualified, root).join(
-        F.broadcast(touched.select(*keys).distinct()), keys, "left_semi")
+        touched.select(*keys).distinct(), keys, "left_semi")

@@ -58,8 +58,8 @@ class ReceiptMerger:
                         .join(decoded.select("fichier_id", "readable", "has_lines"),
                               "fichier_id", "left"))
             touched = incoming.select("date_jour", "session").distinct()
-            stored = read_state(spark, self.root).join(F.broadcast(touched),
-                                                       ["date_jour", "session"], "left_semi")
+            stored = read_state(spark, self.root).join(touched, ["date_jour", "session"],
+                                                       "left_semi")
             both = stored.unionByName(incoming.select(*STATE_COLUMNS))
             best = F.max(F.struct("recu_le", "fichier_id", "taille", "readable", "has_lines"))
             merged = both.groupBy(*FILE_KEY).agg(best.alias("w")).select(
