@@ -202,6 +202,30 @@ def weekly_programme_trend(spark: SparkSession, tables_dir: str) -> DataFrame:
                       C.percentage("nb_presents", "nb_faits").alias("taux_presence"))
 
 
+def course_weekly_attendance(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Attendance of each course week by week (weeks start on Monday)."""
+    facts = _facts(Tables(spark, tables_dir))
+    week = F.to_date(F.date_trunc("week", F.col("date_jour").cast("timestamp")))
+    agg = facts.groupBy("cours_id", week.alias("semaine")).agg(
+        F.count(F.lit(1)).alias("nb_faits"), F.count_if(F.col("present")).alias("nb_presents"),
+        F.count_if(~F.col("present")).alias("nb_absents"))
+    return agg.select("cours_id", "semaine", "nb_faits", "nb_presents", "nb_absents",
+                      C.percentage("nb_presents", "nb_faits").alias("taux_presence"))
+
+
+def pending_sheets(spark: SparkSession, tables_dir: str, first: str = TERM_FIRST,
+                   last: str = PAST_LAST) -> DataFrame:
+    """Expected sheets of past runs with no line in bronze, per teacher: a reminder list."""
+    m = manifest(spark, tables_dir, first, last)
+    received = m.tables.emargement_raw.select(*SHEET_KEY)
+    names = m.tables.enseignant.select(F.col("id").alias("enseignant_id"),
+                                       C.display_name("prenom", "nom").alias("nom_affiche"))
+    return (m.expected.join(received, SHEET_KEY, "left_anti")
+            .join(names, "enseignant_id", "left")
+            .select("enseignant_id", "nom_affiche", "date_jour", "session", "cours_id",
+                    "file_name"))
+
+
 def bronze_deduplication(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Bronze without rows that copy another row exactly except for the id."""
     b = Tables(spark, tables_dir).emargement_raw
@@ -373,3 +397,16 @@ hours AS (SELECT c.enseignant_id,
   FROM first f JOIN cours c ON c.id = f.cours_id)
 SELECT enseignant_id, count(*) AS nb_feuilles, avg(h) AS delai_moyen_heures,
   max(h) AS delai_max_heures FROM hours GROUP BY enseignant_id"""
+
+COURSE_WEEKLY_ATTENDANCE_SQL = f"""WITH {_FACTS},
+agg AS (SELECT cours_id, CAST(date_trunc('week', date_jour) AS DATE) AS semaine, count(*) AS nb_faits,
+  count(*) FILTER (WHERE present) AS nb_presents, count(*) FILTER (WHERE NOT present) AS nb_absents
+  FROM facts GROUP BY ALL)
+SELECT *, {Q.percent('nb_presents', 'nb_faits')} AS taux_presence FROM agg"""
+
+PENDING_SHEETS_SQL = f"""WITH {Q.manifest_ctes(TERM_FIRST, PAST_LAST)}
+SELECT x.enseignant_id, {Q.display('e.prenom', 'e.nom')} AS nom_affiche, x.date_jour, x.session,
+  x.cours_id, x.file_name
+FROM expected x LEFT JOIN enseignant e ON e.id = x.enseignant_id
+WHERE NOT EXISTS (SELECT 1 FROM emargement_raw b WHERE b.date_jour = x.date_jour
+  AND b.session = x.session AND b.cours_id = x.cours_id)"""
