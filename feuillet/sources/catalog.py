@@ -228,10 +228,30 @@ def replace_runs(df: DataFrame, qualified: str, touched: DataFrame,
                   f"SELECT * FROM (SELECT {data_cols}) WHERE false")
 
 
+# Above this many touched partitions the filter is a join instead of a predicate.
+MAX_PRUNING_VALUES = 2_000
+
+
+def partition_filter(keys: list[str], values: list[tuple]):
+    """A predicate on partition columns that lists ``values`` (for partition pruning)."""
+    from functools import reduce
+    terms = [reduce(lambda a, b: a & b, [F.col(k) == F.lit(v) for k, v in zip(keys, row)])
+             for row in values]
+    return reduce(lambda a, b: a | b, terms) if terms else F.lit(False)
+
+
 def read_runs(spark: SparkSession, qualified: str, touched: DataFrame,
               root: str | None = None) -> DataFrame:
-    """Rows of the touched partitions of a layer table."""
+    """Rows of the touched partitions of a layer table.
+
+    The touched values (runs or dates, bounded by the calendar) become a
+    predicate on the partition columns, so only their folders are listed and
+    read; beyond ``MAX_PRUNING_VALUES`` a semi-join is used instead.
+    """
     t = BY_NAME[qualified]
     keys = list(t.partitions)
-    return read_layer(spark, qualified, root).join(
-        touched.select(*keys).distinct(), keys, "left_semi")
+    values = touched.select(*keys).distinct().limit(MAX_PRUNING_VALUES + 1).collect()
+    stored = read_layer(spark, qualified, root)
+    if len(values) <= MAX_PRUNING_VALUES:
+        return stored.where(partition_filter(keys, [tuple(r) for r in values]))
+    return stored.join(touched.select(*keys).distinct(), keys, "left_semi")
