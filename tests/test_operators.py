@@ -118,3 +118,15 @@ def test_risk_model_beats_chance_on_held_out_students(spark, large):
     auc = wins / (len(pos) * len(neg))
     assert auc > 0.58
     assert scored.risque.between(0, 1).all()
+
+
+def test_roster_order_under_a_collation(spark, small):
+    from feuillet.plans import scheduling
+    default = scheduling.roster_order(spark, small).collect()
+    french = scheduling.roster_order(spark, small, collation="fr_CI_AI").collect()
+    assert {(r.cours_id, r.numero_et) for r in french} == {(r.cours_id, r.numero_et)
+                                                            for r in default}
+    by_course = {}
+    for r in french:
+        by_course.setdefault(r.cours_id, []).append(r.position)
+    assert all(sorted(p) == list(range(1, len(p) + 1)) for p in by_course.values())
