@@ -113,17 +113,19 @@ def absence_streaks(facts: DataFrame, seuil: int = 3) -> DataFrame:
     """Days on which a student's consecutive absences reach ``seuil``.
 
     Facts are ordered per student by date, morning before afternoon, then
-    course; unknown marks are skipped, a presence resets the count.
+    course; unknown marks are skipped, a presence resets the count.  The count
+    at a fact is the absences so far minus the absences counted at the last
+    presence: two running aggregates over one per-student window, so the
+    facts are shuffled and sorted once.
     """
     known = facts.where(F.col("present").isNotNull()).select(
         "numero_et", "date_jour", C.session_rank("session").alias("_rank"), "cours_id", "present")
-    order = ["date_jour", "_rank", "cours_id"]
-    upto = Window.partitionBy("numero_et").orderBy(*order).rowsBetween(
+    upto = Window.partitionBy("numero_et").orderBy("date_jour", "_rank", "cours_id").rowsBetween(
         Window.unboundedPreceding, Window.currentRow)
-    streaks = known.withColumn("_streak", F.sum(F.col("present").cast("int")).over(upto))
-    within = Window.partitionBy("numero_et", "_streak").orderBy(*order).rowsBetween(
-        Window.unboundedPreceding, Window.currentRow)
-    counted = streaks.withColumn("_count", F.sum((~F.col("present")).cast("int")).over(within))
+    absences = known.withColumn("_absent", F.sum((~F.col("present")).cast("int")).over(upto))
+    counted = absences.withColumn(
+        "_count", F.col("_absent") - F.coalesce(
+            F.max(F.when(F.col("present"), F.col("_absent"))).over(upto), F.lit(0)))
     daily = counted.groupBy("numero_et", "date_jour").agg(
         F.max("_count").cast("int").alias("nb_absences_consecutives"))
     return (daily.where(F.col("nb_absences_consecutives") >= seuil)
