@@ -233,11 +233,20 @@ MAX_PRUNING_VALUES = 2_000
 
 
 def partition_filter(keys: list[str], values: list[tuple]):
-    """A predicate on partition columns that lists ``values`` (for partition pruning)."""
+    """A predicate on partition columns that lists ``values`` (for partition pruning).
+
+    The disjunction is built as a balanced tree, so its depth grows with the
+    logarithm of the number of values.
+    """
     from functools import reduce
     terms = [reduce(lambda a, b: a & b, [F.col(k) == F.lit(v) for k, v in zip(keys, row)])
              for row in values]
-    return reduce(lambda a, b: a | b, terms) if terms else F.lit(False)
+    if not terms:
+        return F.lit(False)
+    while len(terms) > 1:
+        terms = [terms[i] | terms[i + 1] if i + 1 < len(terms) else terms[i]
+                 for i in range(0, len(terms), 2)]
+    return terms[0]
 
 
 def read_runs(spark: SparkSession, qualified: str, touched: DataFrame,

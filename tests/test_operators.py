@@ -130,3 +130,19 @@ def test_roster_order_under_a_collation(spark, small):
     for r in french:
         by_course.setdefault(r.cours_id, []).append(r.position)
     assert all(sorted(p) == list(range(1, len(p) + 1)) for p in by_course.values())
+
+
+def test_reading_many_touched_runs(spark, scratch):
+    import datetime as dt
+    root = os.path.join(scratch, "many-runs")
+    days = [dt.date(2020, 1, 1) + dt.timedelta(days=i) for i in range(1100)]
+    rows = [(i, 1, "E1", True, "Data", "L1", dt.datetime(2026, 1, 1), d, s)
+            for i, d in enumerate(days) for s in ("matin", "apres-midi")]
+    df = spark.createDataFrame(rows, "i long, cours_id long, numero_et string, present boolean, "
+                                     "filiere string, niveau string, computed_at timestamp, "
+                                     "date_jour date, session string")
+    catalog.write_runs(df.drop("i"), "gold.presence_par_etudiant", root)
+    for n in (900, 1100):
+        touched = df.select("date_jour", "session").where(F.col("date_jour") < days[n // 2])
+        got = catalog.read_runs(spark, "gold.presence_par_etudiant", touched, root).count()
+        assert got == 2 * (n // 2)
