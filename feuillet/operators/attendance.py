@@ -9,7 +9,9 @@ own facts, which the timetable bounds.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from decimal import Decimal
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from feuillet.functions import columns as C
@@ -76,6 +78,18 @@ def silver_rows(bronze: DataFrame, rosters: DataFrame, etudiant: DataFrame) -> D
                     "sheet_row"))
 
 
+def line_order() -> Column:
+    """(sheet_row, id) packed exactly into one DECIMAL(38,0): row * 2e19 + (id + 2^63).
+
+    A single fixed-size ordering value lets the last-line-wins aggregation run
+    as a hash aggregation instead of sorting every line.
+    """
+    row = F.col("sheet_row").cast("decimal(38,0)")
+    shift = F.lit(Decimal(2) ** 63).cast("decimal(38,0)")
+    step = F.lit(Decimal(2) * Decimal(10) ** 19).cast("decimal(38,0)")
+    return (row * step + F.col("id").cast("decimal(38,0)") + shift).cast("decimal(38,0)")
+
+
 def facts_from_lines(lines: DataFrame, rosters: DataFrame) -> DataFrame:
     """One presence value per sheet of ``lines`` and student of its course's roster.
 
@@ -86,8 +100,7 @@ def facts_from_lines(lines: DataFrame, rosters: DataFrame) -> DataFrame:
     resolved = resolve_students(lines, rosters)
     marks = (resolved.where(F.col("numero_et").isNotNull())
              .groupBy(*SHEET_KEY, "numero_et")
-             .agg(F.max_by(C.presence_flag("present"), F.struct("sheet_row", "id"))
-                  .alias("present")))
+             .agg(F.max_by(C.presence_flag("present"), line_order()).alias("present")))
     sheets = lines.select(*SHEET_KEY).distinct()
     roster = unique_rosters(rosters).select("cours_id", "numero_et", "filiere", "niveau")
     facts = sheets.join(roster, "cours_id", "inner")
