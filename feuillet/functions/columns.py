@@ -129,6 +129,11 @@ def utc_date(ts: Column | str) -> Column:
     return F.date_from_unix_date(F.floor(F.unix_micros(col_(ts)) / 86_400_000_000).cast("int"))
 
 
+def utc_instant(text: str) -> Column:
+    """A 'yyyy-MM-dd HH:mm:ss' text read as a UTC instant, whatever the session time zone."""
+    return F.to_timestamp(F.lit(f"{text}+00:00"), "yyyy-MM-dd HH:mm:ssXXX")
+
+
 def sheet_path(base: str, date_jour: Column | str, session: Column | str,
                file_name: Column | str) -> Column:
     """<base>/<yyyy-MM-dd>/<session>/<file name>"""

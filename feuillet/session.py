@@ -71,30 +71,47 @@ def workspace(spark: SparkSession) -> str:
     return os.path.join(parent, "feuillet-workspace")
 
 
+def has_scheme(path: str) -> bool:
+    """Whether a path is a URI such as hdfs://..., s3a://... or file:/..."""
+    head = path.split("/", 1)[0]
+    return head.endswith(":") and len(head) > 2
+
+
+def write_bytes(spark: SparkSession, path: str, data: bytes) -> None:
+    """Write a small file through the Hadoop file system API (any shared store)."""
+    jvm = spark._jvm
+    jpath = jvm.org.apache.hadoop.fs.Path(path)
+    fs = jpath.getFileSystem(spark._jsc.hadoopConfiguration())
+    out = fs.create(jpath, True)
+    try:
+        out.write(bytearray(data))
+    finally:
+        out.close()
+
+
 def ship_package(spark: SparkSession) -> None:
     """Make this package importable by Python workers (once per context).
 
     A deployment may already ship it with ``--py-files``; otherwise the package
-    folder is zipped into the workspace and added to the context.
+    is zipped in memory, written to the shared workspace and added to the
+    context, which distributes it to the executors.
     """
-    import importlib.util
+    import io
     import zipfile
 
     sc = spark.sparkContext
-    if sc.getLocalProperty("feuillet.shipped") == "1" or getattr(sc, "_feuillet_shipped", False):
+    if getattr(sc, "_feuillet_shipped", False):
         return
     package_dir = os.path.dirname(os.path.abspath(__file__))
-    if importlib.util.find_spec("feuillet") is None:
-        return
-    target_dir = os.path.join(workspace(spark), "pyfiles")
-    os.makedirs(target_dir, exist_ok=True)
-    archive = os.path.join(target_dir, f"feuillet-{os.getpid()}-{id(sc)}.zip")
-    with zipfile.ZipFile(archive, "w", zipfile.ZIP_DEFLATED) as zf:
-        root = os.path.dirname(package_dir)
+    root = os.path.dirname(package_dir)
+    buf = io.BytesIO()
+    with zipfile.ZipFile(buf, "w", zipfile.ZIP_DEFLATED) as zf:
         for folder, _, files in os.walk(package_dir):
-            for name in files:
-                if name.endswith(".py") or name.endswith(".sql"):
+            for name in sorted(files):
+                if name.endswith(".py"):
                     full = os.path.join(folder, name)
                     zf.write(full, os.path.relpath(full, root))
+    archive = f"{workspace(spark)}/pyfiles/feuillet-{os.getpid()}-{id(sc)}.zip"
+    write_bytes(spark, archive, buf.getvalue())
     sc.addPyFile(archive)
     sc._feuillet_shipped = True

@@ -98,7 +98,9 @@ def warehouse(spark: SparkSession, root: str | None = None) -> str:
 def source_root(spark: SparkSession, tables_dir: str) -> str:
     """Default warehouse of one source folder, so two sources never share layer tables."""
     import hashlib
-    digest = hashlib.sha1(os.path.abspath(tables_dir).encode()).hexdigest()[:12]
+    from feuillet.session import has_scheme
+    where = tables_dir if has_scheme(tables_dir) else os.path.abspath(tables_dir)
+    digest = hashlib.sha1(where.encode()).hexdigest()[:12]
     return os.path.join(workspace(spark), "warehouse", digest)
 
 
