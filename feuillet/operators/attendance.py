@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from feuillet.functions import columns as C
 from feuillet.operators.rosters import unique_rosters
+from feuillet.operators.skew import spread_join
 
 SHEET_KEY = ["date_jour", "session", "cours_id"]
 FACT_KEY = ["numero_et", "date_jour", "session", "cours_id"]
@@ -95,7 +96,7 @@ def facts_from_lines(lines: DataFrame, rosters: DataFrame) -> DataFrame:
 
     The value is the mark of the student's last line on the sheet (highest
     sheet_row, then id); no line gives null.  The sheet-to-roster join is by
-    course: a sheet side row per course and run, the roster per course.
+    course; a course whose roster is large is spread over several tasks.
     """
     resolved = resolve_students(lines, rosters)
     marks = (resolved.where(F.col("numero_et").isNotNull())
@@ -103,7 +104,7 @@ def facts_from_lines(lines: DataFrame, rosters: DataFrame) -> DataFrame:
              .agg(F.max_by(C.presence_flag("present"), line_order()).alias("present")))
     sheets = lines.select(*SHEET_KEY).distinct()
     roster = unique_rosters(rosters).select("cours_id", "numero_et", "filiere", "niveau")
-    facts = sheets.join(roster, "cours_id", "inner")
+    facts = spread_join(roster, sheets, "cours_id", "numero_et")
     return (facts.join(marks, [*SHEET_KEY, "numero_et"], "left")
             .select(*FACT_KEY, "present", "filiere", "niveau"))
 

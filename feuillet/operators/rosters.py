@@ -3,9 +3,9 @@
 Rosters are computed once per course and joined to sheets, never per slot.
 The numbering of a roster uses the balanced ``number_within`` so a course
 followed by a large share of students is not sorted by one task.  The
-sheet-to-roster join is on the course alone: adaptive execution splits the
-partition of a hot course (skew join), and every sheet side row per course is
-bounded by the calendar.
+sheet-to-roster join is on the course: a course with a large roster is spread
+over several tasks by student (``operators/skew.py``), its few sheet rows
+copied to each.
 """
 
 from __future__ import annotations
@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from feuillet.functions import columns as C
 from feuillet.operators.sequence import number_within
+from feuillet.operators.skew import spread_join
 
 STUDENT_FIELDS = ["numero_et", "nom", "prenom", "filiere", "niveau"]
 
@@ -66,8 +67,9 @@ def sheet_row_numbers(rosters: DataFrame) -> DataFrame:
 
 def sheet_lines(sheets: DataFrame, numbered_rosters: DataFrame) -> DataFrame:
     """One row per sheet and roster student: the sheet side holds one row per
-    run and course, so the result never repeats a student for repeated slots."""
-    return sheets.join(numbered_rosters, "cours_id", "inner")
+    run and course, so the result never repeats a student for repeated slots.
+    A course whose roster is large is spread over several tasks."""
+    return spread_join(numbered_rosters, sheets, "cours_id", "numero_et")
 
 
 def sheet_cells(lines: DataFrame) -> DataFrame:

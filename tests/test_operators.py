@@ -146,3 +146,26 @@ def test_reading_many_touched_runs(spark, scratch):
         touched = df.select("date_jour", "session").where(F.col("date_jour") < days[n // 2])
         got = catalog.read_runs(spark, "gold.presence_par_etudiant", touched, root).count()
         assert got == 2 * (n // 2)
+
+
+def test_spread_join_equals_plain_join(spark):
+    from feuillet.operators.skew import hot_keys, spread_join
+    # Made-up roster: one course followed by most students, a few small ones.
+    roster = [(1, f"E{i}") for i in range(500)] + [(c, f"E{c}-{i}") for c in range(2, 30)
+                                                  for i in range(3)]
+    sheets = [(c, d) for c in range(1, 31) for d in range(4)]
+    big = spark.createDataFrame(roster, "cours_id long, numero_et string")
+    small = spark.createDataFrame(sheets, "cours_id long, run int")
+    assert [r.cours_id for r in hot_keys(big, "cours_id", 50).collect()] == [1]
+    spread = spread_join(big, small, "cours_id", "numero_et", rows_per_task=50)
+    plain = big.join(small, "cours_id")
+    assert sorted(map(tuple, spread.select(*plain.columns).collect())) == sorted(
+        map(tuple, plain.collect()))
+
+
+def test_facts_with_hot_courses_spread(spark, small, monkeypatch):
+    from feuillet.operators import skew
+    monkeypatch.setattr(skew, "ROWS_PER_TASK", 20)
+    assert skew.hot_keys(spark.read.parquet(f"{small}/inscription.parquet"), "cours_id").count() > 0
+    assert oracle.diff(attendance.student_attendance(spark, small),
+                       attendance.STUDENT_ATTENDANCE_SQL, small) is None
