@@ -20,7 +20,6 @@ from feuillet.functions import xlsx
 from feuillet.session import ship_package
 
 SHEET_KEY = ["date_jour", "session", "cours_id"]
-_TEXT = ["a", "b", "c", "d", "e"]
 
 RENDERED_SCHEMA = ("date_jour date, session string, cours_id bigint, file_name string, "
                    "n_lignes int, content binary")
