@@ -90,3 +90,14 @@ def document_mix(spark: SparkSession, folder: str) -> DataFrame:
     docs = read_table(spark, folder, "documents").select("doc_id", "source", F.size(words(F.col("text"))).alias("size"))
     return mix_sources(docs).select("doc_id", "size", "source_size", "target",
                                     (F.col("copies") * F.col("size")).alias("taken"), "source", "copies")
+
+
+def repeat_documents(docs: DataFrame, **options) -> DataFrame:
+    """The mix itself: every row of ``docs`` as often as ``mix_sources`` takes it.
+
+    Sizes are words of ``text``.  Rows that repeat a doc_id are taken alike.
+    """
+    copies = mix_sources(docs.select("doc_id", "source", F.size(words(F.col("text"))).alias("size")), **options) \
+        .groupBy("doc_id").agg(F.max("copies").alias("_copies")).where("_copies > 0")
+    return docs.join(copies, "doc_id").withColumn("_copy", F.explode(F.sequence(F.lit(1), F.col("_copies")))) \
+        .select(*docs.columns)

@@ -99,3 +99,9 @@ def judge_quality(docs: DataFrame, base: Sequence[Rule] = BASE_RULES, rules: Seq
 def document_quality(spark: SparkSession, folder: str) -> DataFrame:
     """Counts, ratios and verdict of the quality rules for every document."""
     return judge_quality(read_table(spark, folder, "documents"))
+
+
+def keep_good(docs: DataFrame, base: Sequence[Rule] = BASE_RULES, rules: Sequence[Rule] = RULES) -> DataFrame:
+    """The rows of ``docs`` whose text breaks no rule, with all their columns."""
+    judged = measure(docs.select(F.struct("*").alias("_row"), F.col("text")))
+    return judged.where(F.size(broken([*base, *rules])) == 0).select("_row.*")
