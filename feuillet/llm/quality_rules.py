@@ -77,7 +77,11 @@ def measure(docs: DataFrame, text: str = "text") -> DataFrame:
 
 
 def broken(rules: Sequence[Rule]) -> Column:
-    """The names of the measures that lie outside their rule, in table order."""
+    """The names of the measures that lie outside their rule, in table order.
+
+    The row id in it is always true.  It keeps a filter on the result above this
+    column; pushed below, the filter would repeat every measure it is made of.
+    """
     def name_if_outside(rule: Rule):
         name, least, greatest = rule
         outside = F.lit(False)
@@ -86,7 +90,7 @@ def broken(rules: Sequence[Rule]) -> Column:
         if greatest is not None:
             outside = outside | (F.col(name) > greatest)
         return F.when(outside, F.lit(name))
-    return F.array_compact(F.array(*map(name_if_outside, rules)))
+    return F.when(F.monotonically_increasing_id() >= 0, F.array_compact(F.array(*map(name_if_outside, rules))))
 
 
 def judge_quality(docs: DataFrame, base: Sequence[Rule] = BASE_RULES, rules: Sequence[Rule] = RULES) -> DataFrame:
@@ -104,4 +108,4 @@ def document_quality(spark: SparkSession, folder: str) -> DataFrame:
 def keep_good(docs: DataFrame, base: Sequence[Rule] = BASE_RULES, rules: Sequence[Rule] = RULES) -> DataFrame:
     """The rows of ``docs`` whose text breaks no rule, with all their columns."""
     judged = measure(docs.select(F.struct("*").alias("_row"), F.col("text")))
-    return judged.where(F.size(broken([*base, *rules])) == 0).select("_row.*")
+    return judged.select("_row", broken([*base, *rules]).alias("_broken")).where(F.size("_broken") == 0).select("_row.*")
