@@ -31,8 +31,8 @@ from .words import distinct, mix, shingle_hashes, slices, text_bytes, word_hashe
 
 PLACES = 64      # minwise hashes of a signature
 TREES = 4
-BRANCHES = 2     # children that a document enters from each node
-STEPS = 3        # places that name a child below the first level, so that large nodes shrink fast
+BRANCHES = 3     # children that a document enters from a root, and one less below
+STEPS = 2        # places that name a child of a root, and one more below, so that large nodes shrink fast
 SMALL = 1024     # documents that a node compares in full
 BLOCK = 1024     # documents of a bunch whose full sets one task compares with another block
 # Signatures of 64 places put a pair of similarity 0.8 or more at 0.55 or less once in 10,000 pairs or less.
@@ -117,12 +117,12 @@ def candidate_links(signed: DataFrame, similarity: float) -> DataFrame:
     signed = signed.select("id", "signature")
     frontier = signed.withColumn("node", F.explode(F.array(*[F.lit(t).cast("long") for t in range(TREES)])))
     found = None
-    steps = 1
+    steps, branches = STEPS, BRANCHES
     while True:
         # A node's own hash picks the places, so all of its members agree on them.
         place = lambda j, k: (F.pmod(F.xxhash64("node", F.lit(j), F.lit(k)), F.lit(PLACES)) + 1).cast("int")
         child = lambda j: F.xxhash64("node", F.lit(j), *[F.element_at("signature", place(j, k)) for k in range(steps)])
-        children = frontier.select("id", F.explode(F.array_distinct(F.array(*map(child, range(BRANCHES))))).alias("node"))
+        children = frontier.select("id", F.explode(F.array_distinct(F.array(*map(child, range(branches))))).alias("node"))
         sizes = children.groupBy("node").agg(F.count("*").alias("members"), F.min("id").alias("first")).where("members > 1")
         rows = cut(children.join(sizes, "node").join(signed, "id"))
         small = rows.where(F.col("members") <= SMALL).select("node", "id", "signature") \
@@ -137,7 +137,7 @@ def candidate_links(signed: DataFrame, similarity: float) -> DataFrame:
         found = found.union(large.where("near").select(F.col("id").alias("a"), F.col("first").alias("b")))
         mixed = large.groupBy("node").agg(F.min("near").alias("one")).where("NOT one").select("node")
         frontier = large.join(mixed, "node").select("id", "signature", "node")
-        steps = STEPS
+        steps, branches = STEPS + 1, BRANCHES - 1
 
 
 def exact_links(members: DataFrame, size: int, percent: int) -> DataFrame:

@@ -18,7 +18,7 @@ from .corpus import read_table, words
 # Frequent short words of English, French, German and Spanish.
 STOP_WORDS = ("the", "of", "and", "to", "in", "a", "is", "that", "for", "it", "de", "la", "le", "et", "les", "des",
               "en", "un", "une", "der", "die", "und", "das", "den", "ist", "el", "que", "y", "los", "se")
-SYMBOLS = "#*$%&|<>"
+SYMBOLS = "[#*$%&|<>]"
 
 # measure, least, greatest; None leaves a side open.
 Rule = tuple[str, float | None, float | None]
@@ -58,12 +58,12 @@ def measure(docs: DataFrame, text: str = "text") -> DataFrame:
         f" coalesce(_windows[int(x & {_PLACE})] = _windows[int(get(_sorted, i - 1) & {_PLACE})], false)"
         f" OR coalesce(_windows[int(x & {_PLACE})] = _windows[int(get(_sorted, i + 1) & {_PLACE})], false)),"
         f" x -> x & {_PLACE}))"))
-    lines = F.filter(F.split("_text", "\n"), lambda line: F.length(F.translate(line, " \t\x0b\x0c\r", "")) > 0)
+    lines = F.filter(F.split("_text", "\n"), lambda line: F.rlike(line, F.lit(r"[^\x20\x09-\x0D]")))
     out = out.withColumns({
         "_lines": lines,
-        "word_chars": F.length(F.translate("_text", " \t\n\x0b\x0c\r", "")).cast("long"),
-        "n_symbols": (F.length("_text") - F.length(F.translate("_text", SYMBOLS, ""))).cast("long"),
-        "_shouts": F.length("_text") - F.length(F.translate("_text", "!", "")),
+        "word_chars": F.length(F.array_join("_words", "")).cast("long"),
+        "n_symbols": F.regexp_count("_text", F.lit(SYMBOLS)).cast("long"),
+        "_shouts": F.regexp_count("_text", F.lit("!")),
         "_stops": F.size(F.filter("_words", lambda w: F.lower(w).isin(*STOP_WORDS))),
         "n_repeat_words": F.expr(
             "aggregate(transform(_again, (p, i) -> least(3L, coalesce(get(_again, i + 1) - p, 3L))), 0L, (a, b) -> a + b)")})

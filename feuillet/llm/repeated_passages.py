@@ -34,11 +34,12 @@ from .corpus import cut, read_table, whole_groups
 from .words import SLICE_BYTES, mix, slices, text_bytes
 
 LENGTH = 100
-GRAM = 32
+GRAM = 24
 CROWD = 2000  # surroundings of one anchor; more are dealt out by the bytes next to it
 
 _BYTE = np.random.default_rng(77).integers(1, 2**63, 256, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
 _BASE = 0xD1342543DE82EF95
+NO_ID = -(1 << 63)  # stands for a null doc_id
 _TEXT_SHIFT = 40  # positions carry a mark of the text above this bit, for texts that share a doc_id
 
 
@@ -87,10 +88,13 @@ def anchors(prints: _Prints, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarra
 
 
 def _marked(docs: DataFrame) -> DataFrame:
-    """doc, mark (of the text) and text of every row."""
+    """doc, mark (of the text) and text of every row.
+
+    None can be null, so joins of any kind read the same shuffled texts.
+    """
     text = F.coalesce("text", F.lit(""))
-    return docs.select(F.col("doc_id").cast("bigint").alias("doc"), F.pmod(F.xxhash64(text), F.lit(1 << 15)).alias("mark"),
-                       text.alias("text"))
+    return docs.select(F.coalesce(F.col("doc_id").cast("bigint"), F.lit(NO_ID)).alias("doc"),
+                       F.xxhash64(text).bitwiseAND(F.lit((1 << 15) - 1)).alias("mark"), text.alias("text"))
 
 
 def _list_anchors(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -278,7 +282,8 @@ def remove_repeats(docs: DataFrame, keep_text: bool = True) -> DataFrame:
     names = ["doc_id", "n_bytes", "n_removed", "n_spans", "kept_sha256"] + ["text"] * keep_text
     kinds = [pa.int64()] * 4 + [pa.string()] * (1 + keep_text)
     schema = "doc_id bigint, n_bytes bigint, n_removed bigint, n_spans bigint, kept_sha256 string" + ", text string" * keep_text
-    return texts.join(spans, ["doc", "mark"], "left").select("doc", "text", "spans").mapInArrow(clean, schema)
+    return texts.join(spans, ["doc", "mark"], "left").select("doc", "text", "spans").mapInArrow(clean, schema) \
+        .withColumn("doc_id", F.nullif("doc_id", F.lit(NO_ID)))
 
 
 def document_repeats(spark: SparkSession, folder: str) -> DataFrame:
