@@ -84,7 +84,7 @@ def sheet_file_name(intitule: Column | str, ens_nom: Column | str, ens_prenom: C
 
 def course_id_from_name(name: Column | str) -> Column:
     """Course id from a final ``_cours<digits>.xlsx`` suffix; null otherwise."""
-    digits = F.regexp_extract(col_(name), r"_cours([0-9]+)\.xlsx$", 1)
+    digits = F.regexp_extract(col_(name), r"_cours([0-9]+)\.xlsx\z", 1)
     return F.when(digits != "", digits.try_cast("bigint"))
 
 

@@ -23,8 +23,11 @@ FIRST_STUDENT_ROW = 6
 N_COLUMNS = 8
 # Column widths A to H.
 COLUMN_WIDTHS = (14, 18, 14, 16, 10, 10, 22, 28)
-# Default cap on the unpacked size of one workbook.
-MAX_UNPACKED_BYTES = 64 * 1024 * 1024
+# By default a workbook may unpack to 64 MiB or, if that is more, to 200 times its
+# own size, so that a sheet of any length can be read: sheets unpack to about ten
+# times theirs.
+ALWAYS_UNPACKED = 64 << 20
+MAX_UNPACK_RATIO = 200
 
 _MAIN = "http://schemas.openxmlformats.org/spreadsheetml/2006/main"
 _REL = "http://schemas.openxmlformats.org/officeDocument/2006/relationships"
@@ -205,25 +208,29 @@ def _column_index(ref: str) -> tuple[int, int | None]:
     return col, (int(digits) if digits else None)
 
 
-def read_cells(data: bytes, max_unpacked: int = MAX_UNPACKED_BYTES) -> dict[int, dict[int, str]]:
-    """Text of every cell of the first worksheet, as {row: {column: text}} (1-based)."""
+def read_cells(data: bytes, max_unpacked: int | None = None) -> dict[int, dict[int, str]]:
+    """Text of every cell of the first worksheet, as {row: {column: text}} (1-based).
+
+    ``max_unpacked`` bounds the bytes of the parts that are read.  A damaged file
+    can fail at any step of unpacking or parsing; each failure is ``Unreadable``.
+    """
+    if max_unpacked is None:
+        max_unpacked = max(ALWAYS_UNPACKED, MAX_UNPACK_RATIO * len(data))
     try:
-        zf = zipfile.ZipFile(io.BytesIO(data))
-    except (zipfile.BadZipFile, ValueError, OSError) as exc:
+        return _read_cells(data, max_unpacked)
+    except Unreadable:
+        raise
+    except Exception as exc:
         raise Unreadable(str(exc)) from exc
-    with zf:
-        infos = zf.infolist()
-        if sum(i.file_size for i in infos) > max_unpacked:
-            raise Unreadable("unpacked size above the cap")
-        names = {i.filename for i in infos}
+
+
+def _read_cells(data: bytes, max_unpacked: int) -> dict[int, dict[int, str]]:
+    with zipfile.ZipFile(io.BytesIO(data)) as zf:
+        names = set(zf.namelist())
         budget = [max_unpacked]
-        try:
-            sheet_path = _first_sheet_path(zf, names, budget)
-            shared = _shared_strings(zf, names, budget)
-            root = ET.fromstring(_read_member(zf, sheet_path, budget))
-        except (zipfile.BadZipFile, ET.ParseError, KeyError, EOFError, OSError,
-                RuntimeError, NotImplementedError) as exc:
-            raise Unreadable(str(exc)) from exc
+        sheet_path = _first_sheet_path(zf, names, budget)
+        shared = _shared_strings(zf, names, budget)
+        root = ET.fromstring(_read_member(zf, sheet_path, budget))
     rows: dict[int, dict[int, str]] = {}
     data_el = root.find(f"{{{_MAIN}}}sheetData")
     if data_el is None:
@@ -257,7 +264,7 @@ def read_cells(data: bytes, max_unpacked: int = MAX_UNPACKED_BYTES) -> dict[int,
     return rows
 
 
-def decode_sheet(data: bytes, max_unpacked: int = MAX_UNPACKED_BYTES):
+def decode_sheet(data: bytes, max_unpacked: int | None = None):
     """Read a returned sheet.
 
     Returns (readable, has_lines, lines): readable is False unless the bytes are

@@ -118,7 +118,7 @@ def write_files(files: DataFrame, root: str) -> DataFrame:
     return files.select("path", "content").mapInPandas(_writer(root), WRITTEN_SCHEMA)
 
 
-def _decoder(max_unpacked: int):
+def _decoder(max_unpacked: int | None):
     def decode_partition(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for pdf in batches:
             ids, readable, has_lines, lines = [], [], [], []
@@ -133,7 +133,7 @@ def _decoder(max_unpacked: int):
     return decode_partition
 
 
-def decode_files(files: DataFrame, max_unpacked: int = xlsx.MAX_UNPACKED_BYTES) -> DataFrame:
+def decode_files(files: DataFrame, max_unpacked: int | None = None) -> DataFrame:
     """Decode returned files (fichier_id, contenu) into readability flags and lines."""
     ship_package(files.sparkSession)
     return files.select("fichier_id", "contenu").mapInPandas(_decoder(max_unpacked),

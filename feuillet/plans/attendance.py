@@ -130,6 +130,23 @@ def teacher_term_return(spark: SparkSession, tables_dir: str, first: str = TERM_
                     C.percentage("nb_recus", "nb_attendus").alias("taux_retour")))
 
 
+def sheet_return_calendar(spark: SparkSession, tables_dir: str, first: str = TERM_FIRST,
+                          last: str = PAST_LAST, days: int = 7) -> DataFrame:
+    """Per teacher and week: sheets expected, returned within ``days`` days, later, and never."""
+    m = manifest(spark, tables_dir, first, last)
+    returned = m.tables.emargement_raw.groupBy(*SHEET_KEY).agg(F.min("ingested_at").alias("_first"))
+    delay = F.datediff(C.utc_date("_first"), F.col("date_jour"))
+    count = lambda which: F.count(F.when(which, 1)).cast("int")
+    weeks = (m.expected.join(returned, SHEET_KEY, "left")
+             .groupBy("enseignant_id", F.trunc("date_jour", "week").alias("semaine"))
+             .agg(F.count("*").cast("int").alias("nb_attendus"), count(delay <= days).alias("nb_a_temps"),
+                  count(delay > days).alias("nb_en_retard"), count(delay.isNull()).alias("nb_jamais")))
+    names = m.tables.enseignant.select(
+        F.col("id").alias("enseignant_id"), C.display_name("prenom", "nom").alias("nom_affiche"))
+    return weeks.join(names, "enseignant_id", "left").select(
+        "enseignant_id", "semaine", "nom_affiche", "nb_attendus", "nb_a_temps", "nb_en_retard", "nb_jamais")
+
+
 def late_sheets(spark: SparkSession, tables_dir: str, days: int = 7) -> DataFrame:
     """Sheets whose first ingestion came more than ``days`` days after the class."""
     b = Tables(spark, tables_dir).emargement_raw
@@ -344,6 +361,17 @@ SELECT t.enseignant_id, {Q.display('e.prenom', 'e.nom')} AS nom_affiche, t.nb_at
   {Q.percent('t.nb_recus', 't.nb_attendus')} AS taux_retour
 FROM term t LEFT JOIN enseignant e ON e.id = t.enseignant_id"""
 
+SHEET_RETURN_CALENDAR_SQL = f"""WITH {Q.manifest_ctes(TERM_FIRST, PAST_LAST)},
+returned AS (SELECT date_jour, session, cours_id, min(ingested_at) AS first_at
+  FROM emargement_raw GROUP BY date_jour, session, cours_id),
+delays AS (SELECT x.enseignant_id, CAST(date_trunc('week', x.date_jour) AS DATE) AS semaine,
+    CAST(r.first_at AS DATE) - x.date_jour AS days
+  FROM expected x LEFT JOIN returned r USING (date_jour, session, cours_id))
+SELECT d.enseignant_id, d.semaine, {Q.display('e.prenom', 'e.nom')} AS nom_affiche,
+  CAST(count(*) AS INT) AS nb_attendus, CAST(count(*) FILTER (days <= 7) AS INT) AS nb_a_temps,
+  CAST(count(*) FILTER (days > 7) AS INT) AS nb_en_retard, CAST(count(*) FILTER (days IS NULL) AS INT) AS nb_jamais
+FROM delays d LEFT JOIN enseignant e ON e.id = d.enseignant_id GROUP BY ALL"""
+
 LATE_SHEETS_SQL = """SELECT date_jour, session, cours_id, premiere_ingestion,
   CAST(CAST(premiere_ingestion AS DATE) - date_jour AS INT) AS retard_jours
 FROM (SELECT date_jour, session, cours_id, min(ingested_at) AS premiere_ingestion

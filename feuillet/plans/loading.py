@@ -49,13 +49,15 @@ def master_data_load(spark: SparkSession, tables_dir: str, root: str | None = No
     value, add only new numbers (the stored row wins), log the rejects, and return
     the student table after the load."""
     from feuillet.plans import runlog
+    from feuillet.session import checkpoint_dir
     t = Tables(spark, tables_dir)
     root = root or catalog.source_root(spark, tables_dir)
     catalog.bootstrap(spark, root)
     stored = catalog.read_layer(spark, "ref.etudiant", root)
-    if stored.limit(1).count() == 0:
-        catalog.append(t.etudiant, "ref.etudiant", root)
-        stored = catalog.read_layer(spark, "ref.etudiant", root)
+    checkpoint_dir(spark)
+    given = t.etudiant.join(stored.select("numero_et"), "numero_et", "left_anti").select(*t.etudiant.columns)
+    catalog.append(given.checkpoint(), "ref.etudiant", root)
+    stored = catalog.read_layer(spark, "ref.etudiant", root)
     incoming = t.etudiant_import
     complete = reduce(lambda a, b: a & b, [F.col(c).isNotNull() for c in STUDENT_VALUES])
     new = insert_if_absent(stored, incoming.where(complete), ["numero_et"],
@@ -67,8 +69,6 @@ def master_data_load(spark: SparkSession, tables_dir: str, root: str | None = No
         F.lit("rejected").alias("status_fichier"),
         F.concat(F.lit("student "), F.col("numero_et"), F.lit(" of batch "), F.col("lot"),
                  F.lit(" rejected: "), F.col("column_name"), F.lit(" is missing")).alias("message"))
-    from feuillet.session import checkpoint_dir
-    checkpoint_dir(spark)
     new = new.checkpoint(eager=True)
     catalog.append(new, "ref.etudiant", root)
     runlog.append_events(spark, rejects, root=root)

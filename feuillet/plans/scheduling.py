@@ -123,10 +123,11 @@ def sheet_path(spark: SparkSession, tables_dir: str, first: str = COLLECT_FIRST,
 
 def sheet_banner(spark: SparkSession, tables_dir: str, first: str = COLLECT_FIRST,
                  last: str = COLLECT_LAST) -> DataFrame:
-    """The three heading lines of every sheet of the runs."""
+    """The three heading lines of every sheet of the runs; a course without students has none."""
     m = manifest(spark, tables_dir, first, last)
     t = m.tables
-    return S.sheet_banner(m.sheets, t.cours, t.enseignant)
+    printed = m.sheets.join(m.expected.select(*SHEET_KEY), SHEET_KEY, "left_semi")
+    return S.sheet_banner(printed, t.cours, t.enseignant)
 
 
 def sheet_rows(spark: SparkSession, tables_dir: str, date_jour: str = NEXT_RUN_DATE,
@@ -244,7 +245,9 @@ SELECT s.date_jour, s.session, s.cours_id, 'Cours : ' || c.intitule AS ligne1,
   'Créneau : ' || coalesce(substring(s.heure_debut, 1, 5), '') || '–'
     || coalesce(substring(s.heure_fin, 1, 5), '') || '  (' || c.horaire || ')  |  Enseignant : '
     || {Q.display('e.prenom', 'e.nom')} AS ligne3
-FROM sheets s JOIN cours c ON c.id = s.cours_id JOIN enseignant e ON e.id = s.enseignant_id"""
+FROM sheets s JOIN cours c ON c.id = s.cours_id JOIN enseignant e ON e.id = s.enseignant_id
+WHERE EXISTS (SELECT 1 FROM inscription i JOIN etudiant u ON u.numero_et = i.id_etudiant
+  WHERE i.cours_id = s.cours_id)"""
 
 _NUMBERED = """numbered AS (SELECT *, CAST(row_number() OVER (PARTITION BY cours_id
   ORDER BY nom, prenom, numero_et) AS INT) AS position FROM uroster)"""

@@ -9,6 +9,7 @@ set, as in local tests, is a private folder created and registered.
 from __future__ import annotations
 
 import os
+import re
 import tempfile
 
 from pyspark.sql import SparkSession
@@ -50,6 +51,8 @@ def checkpoint_dir(spark: SparkSession) -> str:
     if configured:
         sc.setCheckpointDir(configured)
         return sc.getCheckpointDir() or configured
+    if not re.fullmatch(r"local(\[[^\]]*\])?", sc.master):
+        raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
     private = tempfile.mkdtemp(prefix="feuillet-checkpoints-")
     sc.setCheckpointDir(private)
     return sc.getCheckpointDir() or private

@@ -45,13 +45,12 @@ def read_state(spark: SparkSession, root: str) -> DataFrame:
 class ReceiptMerger:
     """foreachBatch handler merging a batch of receipts into the latest-receipt state."""
 
-    def __init__(self, runs: DataFrame, root: str):
-        self.runs = runs
+    def __init__(self, root: str):
         self.root = root
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        batch = RT.receipts_of_runs(batch, self.runs).persist()
+        batch = batch.persist()
         try:
             decoded = RT.decoded_states(batch.select("fichier_id", "taille"), batch)
             incoming = (batch.select(*FILE_KEY, "recu_le", "fichier_id", "taille")
@@ -76,15 +75,18 @@ class ReceiptMerger:
 def file_arrival_stream(spark: SparkSession, tables_dir: str, first: str = COLLECT_FIRST,
                         last: str = COLLECT_LAST, root: str | None = None,
                         max_files: int | None = None) -> DataFrame:
-    """Statuses of the collected runs' sheets once every receipt available now is read."""
+    """Statuses of the collected runs' sheets once every receipt available now is read.
+
+    The state keeps the receipts of all dates, so later calls may ask for other runs.
+    """
     root = root or catalog.source_root(spark, tables_dir) + "-arrivals"
     m = manifest(spark, tables_dir, first, last)
     runs = S.run_calendar(spark, first, last).select("date_jour", "session")
     query = (stream_table(spark, tables_dir, "fichier_recu", max_files).writeStream
-             .foreachBatch(ReceiptMerger(runs, root))
+             .foreachBatch(ReceiptMerger(root))
              .option("checkpointLocation", os.path.join(root, "_checkpoints", "receipts"))
              .trigger(availableNow=True).start())
     query.awaitTermination()
-    state = read_state(spark, root).join(F.broadcast(runs), ["date_jour", "session"], "left_semi")
+    state = read_state(spark, root).join(runs, ["date_jour", "session"], "left_semi")
     return RT.label_files(m.expected, state).select(*FILE_KEY, "cours_id", "enseignant_id",
                                                     "status")

@@ -87,3 +87,18 @@ def test_unpacked_size_cap():
     big = xlsx.write_workbook(BANNER, [["E", "N" * 5000, "P", "F", "L"]] * 400)
     assert xlsx.decode_sheet(big, max_unpacked=100_000)[0] is False
     assert xlsx.decode_sheet(big)[0] is True
+
+
+def test_no_damage_raises():
+    """Files with one changed byte, or an odd declared encoding, are read or reported, never an error."""
+    data = xlsx.write_workbook(BANNER, STUDENTS)
+    for at in range(0, len(data), 3):
+        damaged = bytearray(data)
+        damaged[at] ^= 0x55
+        assert xlsx.decode_sheet(bytes(damaged))[0] in (True, False)
+    for encoding in ("big5", "no-such-encoding"):
+        out = io.BytesIO()
+        with zipfile.ZipFile(io.BytesIO(data)) as old, zipfile.ZipFile(out, "w") as new:
+            for name in old.namelist():
+                new.writestr(name, old.read(name).replace(b"UTF-8", encoding.encode()))
+        assert xlsx.decode_sheet(out.getvalue())[0] is False
