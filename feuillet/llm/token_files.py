@@ -20,6 +20,7 @@ from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
+import regex
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -31,10 +32,14 @@ END = 2                # the id that closes each text
 LONGEST = 20           # bits of a code
 BLOCK = 256            # ids between two checkpoints
 PART = 1 << 19         # ids after which a part is closed, at the end of a text
-REMEMBERED = 500_000   # distinct chunks whose ids a worker keeps
+REMEMBERED = 1_200_000   # distinct chunks whose ids a worker keeps
 
 # A blank that neither starts nor ends its run of white space; texts with one are not cut into chunks.
 INNER_BLANK = re.compile(r"\s \s|\s \Z")
+# How byte-level tokenizers split a text.
+SPLIT = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+")
+# Letters, then ASCII punctuation: the tokenizer splits such a chunk in two and no further.
+WORD_AND_MARKS = re.compile(r"([^\W\d_]+)([!-/:-@\[-`{-~]*)\Z")
 
 
 class ChunkEncoder(dict):
@@ -56,10 +61,17 @@ class ChunkEncoder(dict):
     def whole(self, text: str) -> bytes:
         return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, self.kind).tobytes()
 
+    def piece(self, text: str) -> bytes:
+        """What the tokenizer's splitting leaves whole."""
+        letters = text.encode().decode("latin-1").translate(self.letters)
+        return np.array([t.id for t in self.tokenizer.model.tokenize(letters)], self.kind).tobytes()
+
     def __missing__(self, chunk: str) -> bytes:
-        if chunk.isascii() and chunk.isalpha():  # one word for the tokenizer's own splitting
-            ids = [t.id for t in self.tokenizer.model.tokenize(self.letters[32] + chunk)]
-            found = np.array(ids, self.kind).tobytes()
+        parts = WORD_AND_MARKS.match(chunk)
+        if parts and parts[1].isalpha() and max(parts[1]) < "\u0250":
+            found = self[parts[1]] + self.piece(parts[2]) if parts[2] else self.piece(" " + chunk)
+        elif max(chunk, default=" ") < "\u0250":
+            found = b"".join(map(self.piece, SPLIT.findall(" " + chunk)))
         else:
             found = self.whole(" " + chunk)
         if len(self) < REMEMBERED:
