@@ -98,10 +98,19 @@ def facts_from_lines(lines: DataFrame, rosters: DataFrame) -> DataFrame:
     sheet_row, then id); no line gives null.  The sheet-to-roster join is by
     course; a course whose roster is large is spread over several tasks.
     """
-    resolved = resolve_students(lines, rosters)
-    marks = (resolved.where(F.col("numero_et").isNotNull())
+    marked = resolve_students(lines, rosters).withColumn("present", C.presence_flag("present"))
+    return _facts(marked, lines, rosters)
+
+
+def facts_from_silver(silver: DataFrame, rosters: DataFrame) -> DataFrame:
+    """The same facts from cleaned lines, whose students and marks are already resolved."""
+    return _facts(silver, silver, rosters)
+
+
+def _facts(marked: DataFrame, lines: DataFrame, rosters: DataFrame) -> DataFrame:
+    marks = (marked.where(F.col("numero_et").isNotNull())
              .groupBy(*SHEET_KEY, "numero_et")
-             .agg(F.max_by(C.presence_flag("present"), line_order()).alias("present")))
+             .agg(F.max_by("present", line_order()).alias("present")))
     sheets = lines.select(*SHEET_KEY).distinct()
     roster = unique_rosters(rosters).select("cours_id", "numero_et", "filiere", "niveau")
     facts = spread_join(roster, sheets, "cours_id", "numero_et")

@@ -94,7 +94,7 @@ def _writer(root: str):
                 target = os.path.join(root, rel)
                 folder = os.path.dirname(target)
                 os.makedirs(folder, exist_ok=True)
-                tmp = os.path.join(folder, f".{os.path.basename(target)}.{uuid.uuid4().hex}.part")
+                tmp = os.path.join(folder, f".{uuid.uuid4().hex}.part")
                 with open(tmp, "wb") as fh:
                     fh.write(content)
                     fh.flush()

@@ -12,6 +12,9 @@ from feuillet.sources.tables import MASTER_TABLES, SCHEMAS, Tables
 
 STUDENT = ["numero_et", "nom", "prenom", "filiere", "niveau"]
 STUDENT_VALUES = ["nom", "prenom", "filiere", "niveau"]
+# Keys of the master tables, parents before the tables that refer to them.
+MASTER_KEYS = {"enseignant": ["id"], "etudiant": ["numero_et"], "cours": ["id"], "planning": ["id"],
+               "inscription": ["id_etudiant", "cours_id"]}
 
 
 def insert_if_absent(target: DataFrame, incoming: DataFrame, key: list[str],
@@ -44,19 +47,27 @@ def rejected_imports(incoming: DataFrame) -> DataFrame:
                            F.explode(F.array_compact(names)).alias("column_name"))
 
 
+def load_master_tables(t: Tables, root: str) -> None:
+    """Store the rows of the five master tables whose key the ``ref`` layer lacks; a stored row stays as it is."""
+    from feuillet.session import checkpoint_dir
+    checkpoint_dir(t.spark)
+    for name, key in MASTER_KEYS.items():
+        given = getattr(t, name)
+        stored = catalog.read_layer(t.spark, f"ref.{name}", root).select(*[F.col(k).alias(f"_{k}") for k in key])
+        same = reduce(lambda a, b: a & b, [F.col(k).eqNullSafe(F.col(f"_{k}")) for k in key])
+        # Stage: the rows depend on the table they are added to.
+        catalog.append(given.join(stored, same, "left_anti").checkpoint(), f"ref.{name}", root)
+
+
 def master_data_load(spark: SparkSession, tables_dir: str, root: str | None = None) -> DataFrame:
-    """Load an import batch into the student table: reject rows missing a mandatory
-    value, add only new numbers (the stored row wins), log the rejects, and return
-    the student table after the load."""
+    """Load the master tables, then an import batch into the student table: reject rows
+    missing a mandatory value, add only new numbers (the stored row wins), log the
+    rejects, and return the student table after the load."""
     from feuillet.plans import runlog
-    from feuillet.session import checkpoint_dir
     t = Tables(spark, tables_dir)
     root = root or catalog.source_root(spark, tables_dir)
     catalog.bootstrap(spark, root)
-    stored = catalog.read_layer(spark, "ref.etudiant", root)
-    checkpoint_dir(spark)
-    given = t.etudiant.join(stored.select("numero_et"), "numero_et", "left_anti").select(*t.etudiant.columns)
-    catalog.append(given.checkpoint(), "ref.etudiant", root)
+    load_master_tables(t, root)
     stored = catalog.read_layer(spark, "ref.etudiant", root)
     incoming = t.etudiant_import
     complete = reduce(lambda a, b: a & b, [F.col(c).isNotNull() for c in STUDENT_VALUES])

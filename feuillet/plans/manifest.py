@@ -55,7 +55,9 @@ class Manifest:
 
     @cached_property
     def numbered_rosters(self) -> DataFrame:
-        return R.sheet_row_numbers(self.rosters)
+        """Rosters of the expected courses only, with the row of each student."""
+        courses = self.expected.select("cours_id").distinct()
+        return R.sheet_row_numbers(self.rosters.join(courses, "cours_id", "left_semi"))
 
     @cached_property
     def lines(self) -> DataFrame:

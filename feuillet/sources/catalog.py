@@ -193,14 +193,14 @@ def _literal(value) -> str:
 
 
 def replace_runs(df: DataFrame, qualified: str, touched: DataFrame,
-                 root: str | None = None, cache: bool = True) -> None:
+                 root: str | None = None) -> None:
     """Make the partitions listed in ``touched`` hold exactly the rows of ``df``.
 
     ``touched`` lists partition values (runs or dates), which the calendar
     bounds; that list is read before anything is written, so it may come from
     the table being replaced.  The new rows are kept (memory and disk) while
     they are written, so the partitions they fill are known without computing
-    them twice (a caller that already keeps them passes ``cache=False``).  Partitions with new rows are overwritten dynamically; a
+    them twice.  Partitions with new rows are overwritten dynamically; a
     touched partition left without rows is cleared with a static partition
     overwrite, so a withdrawn row never survives.
     """
@@ -210,13 +210,12 @@ def replace_runs(df: DataFrame, qualified: str, touched: DataFrame,
     t = BY_NAME[qualified]
     keys = list(t.partitions)
     wanted = {tuple(r) for r in touched.select(*keys).distinct().collect()}
-    kept = df.persist(StorageLevel.MEMORY_AND_DISK) if cache else df
+    kept = df.persist(StorageLevel.MEMORY_AND_DISK)
     try:
         write_runs(kept, qualified, root)
         written = {tuple(r) for r in kept.select(*keys).distinct().collect()}
     finally:
-        if cache:
-            kept.unpersist()
+        kept.unpersist()
     emptied = sorted(wanted - written)
     if not emptied:
         return

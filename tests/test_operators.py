@@ -10,7 +10,7 @@ import pyarrow.parquet as pq
 from pyspark.sql import functions as F
 
 from feuillet.operators.sequence import number_all, number_within
-from feuillet.plans import attendance, quality, refresh, risk
+from feuillet.plans import attendance, loading, quality, refresh, risk
 from feuillet.sources import catalog
 
 import oracle
@@ -83,8 +83,22 @@ def test_gold_refresh_rerun_keeps_one_row_per_key(spark, small, scratch):
 
 
 def test_half_day_run(spark, small, scratch):
-    rows = refresh.half_day_run(spark, small, root=os.path.join(scratch, "half-day")).collect()
+    root = os.path.join(scratch, "half-day")
+    rows = refresh.half_day_run(spark, small, root=root).collect()
     assert rows and all(0 <= r.nb_presents <= r.nb_inscrits for r in rows)
+    # A fresh warehouse gets the recorded history too, or no absence could repeat.
+    raised = {(r.numero_et, r.date_jour) for r in catalog.read_layer(spark, "gold.absences_repetees", root).collect()}
+    expected = {(r.numero_et, r.date_jour) for r in attendance.repeated_absences(spark, small).collect()
+                if str(r.date_jour) < "2026-06-22"}
+    assert expected and expected <= raised
+
+
+def test_master_tables_are_stored_once(spark, small, scratch):
+    root = os.path.join(scratch, "master-rerun")
+    for _ in range(2):
+        loading.master_data_load(spark, small, root)
+    for name in ("enseignant", "cours", "planning", "inscription"):
+        assert catalog.read_layer(spark, f"ref.{name}", root).count() == pq.read_metadata(f"{small}/{name}.parquet").num_rows
 
 
 def test_sketches_within_their_bounds(spark, medium):
