@@ -1,16 +1,18 @@
 """Scoring texts with a weighted back-off automaton learned from the corpus.
 
-States are the word sequences (none, one or two words) that training saw often
-enough.  A known continuation is an arc with its discounted log-probability; any
+States are the word sequences (none, one or two words) that training saw twice or
+more.  A known continuation is an arc with its discounted log-probability; any
 other word takes the state's failure arc, with its back-off weight, to the state
 one word shorter, and at last to the smoothed word counts.  The state at a place
-is the longest known sequence before it, so one pass from left to right scores a
-text, and numpy takes the steps of all texts of a batch together.
-
-Every word of the training texts is counted.  Words and sequences above a fixed
-share of all tokens form the automaton: at most 1 / share of them can exist, so
-its size has a bound whatever the corpus.  All other words are joined with the
-full word counts.
+is the longest known sequence before it.
+
+The automaton grows with the corpus, so no worker holds all of it.  The score of
+a text is written as a sum over its words, pairs and triples: a state adds the
+weight of its failure arc, and an arc adds what its log-probability is above the
+way over the failure arc.  Sequences are dealt by hash into buckets of bounded
+size, for counting and for looking up these weights.  They travel as arrays, one
+for each slice of texts and bucket.  Frequent words, of which only 1 / WORD_SHARE
+can exist, are looked up where the text is read.
 """
 
 from __future__ import annotations
@@ -24,10 +26,11 @@ from pyspark.sql import functions as F
 
 from ..session import ship_package
 from .corpus import cut, read_table
-from .words import mix, slices, text_bytes, word_hashes
+from .words import SLICE_BYTES, mix, slices, text_bytes, word_hashes
 
-WORD_SHARE = 1e-6      # of all tokens, for words known to the automaton
-SEQUENCE_SHARE = 5e-6  # for sequences of two and three words
+WORD_SHARE = 1e-6      # of all tokens, for words that every worker knows
+LEAST = 2              # times that training has a known sequence
+BUCKET_TOKENS = 1 << 20
 DISCOUNT = 0.75
 ADDED = 0.1            # to each word count
 
@@ -37,7 +40,7 @@ BEGIN, END = np.uint64(0x5BD1E995A5A5A5A5), np.uint64(0x2545F4914F6CDD1D)
 def _tokens(texts: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
     """Word hashes of a slice of texts at a time, END after each text, and offsets."""
     data, offsets = text_bytes(texts)
-    for first, last in slices(offsets):
+    for first, last in slices(offsets, 2 * SLICE_BYTES):
         words, at = word_hashes(data[offsets[first]:offsets[last]], offsets[first:last + 1] - offsets[first])
         at = at + np.arange(len(at))
         out = np.full(at[-1], END, np.uint64)
@@ -72,97 +75,72 @@ def _count_words(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             yield pa.RecordBatch.from_arrays([pa.array(words.view(np.int64)), pa.array(times)], ["word", "times"])
 
 
-def _count_sequences(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Sequences with a quarter of the wanted share in this batch.
+def _sequences(tokens: np.ndarray, at: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """Hash of every pair and triple, of its state, of itself without its first word, and the place of its last word."""
+    one, two, has_two = _before(tokens, at)
+    pair, last = _pair(one, tokens), np.flatnonzero(has_two)
+    return (np.concatenate([pair, _pair(two[last], tokens[last])]), np.concatenate([one, two[last]]),
+            np.concatenate([tokens, pair[last]]), np.concatenate([np.arange(len(tokens)), last]))
+
+
+def _deal(keys: np.ndarray, buckets: int, *columns: np.ndarray) -> Iterator[tuple]:
+    """Bucket, keys and columns (as bytes) of each bucket that has keys."""
+    bucket = (keys % np.uint64(buckets)).astype(np.uint16 if buckets <= 1 << 16 else np.uint32)
+    order = np.argsort(bucket, kind="stable")
+    edges = np.concatenate([[0], np.cumsum(np.bincount(bucket, minlength=buckets))])
+    columns = [c[order] for c in (keys, *columns)]
+    for k in np.flatnonzero(np.diff(edges)).tolist():
+        yield k, *(c[edges[k]:edges[k + 1]].tobytes() for c in columns)
+
+
+def _joined(column: pa.ChunkedArray, kind: type) -> np.ndarray:
+    return np.frombuffer(b"".join(column.to_pylist()), kind)
+
+
+def _batch(rows: list[tuple], schema: pa.Schema) -> pa.RecordBatch:
+    return pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*rows), schema.types)], schema=schema)
+
+
+def count_sequences(training: DataFrame, buckets: int) -> DataFrame:
+    """key, state, shorter and count of every pair and triple that the texts hold LEAST times or more."""
+    sent = pa.schema([("bucket", pa.int32()), *((c, pa.binary()) for c in ("key", "state", "shorter", "times"))])
+
+    def deal(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for tokens, at in _tokens(batch.column(0)):
+                key, state, shorter, _ = _sequences(tokens, at)
+                key, first, times = np.unique(key, return_index=True, return_counts=True)
+                yield _batch(list(_deal(key, buckets, state[first], shorter[first], times.astype(np.uint32))), sent)
+
+    def add_up(table: pa.Table) -> pa.Table:
+        key, first, which = np.unique(_joined(table["key"], np.uint64), return_index=True, return_inverse=True)
+        count = np.bincount(which, _joined(table["times"], np.uint32), len(key)).astype(np.int64)
+        known = count >= LEAST
+        first = first[known]
+        return pa.table({"key": key[known].view(np.int64), "state": _joined(table["state"], np.int64)[first],
+                         "shorter": _joined(table["shorter"], np.int64)[first], "count": count[known]})
+
+    return training.mapInArrow(deal, "bucket int, key binary, state binary, shorter binary, times binary") \
+        .groupBy("bucket").applyInArrow(add_up, "key bigint, state bigint, shorter bigint, count bigint")
+
+
+def build_automaton(words: DataFrame, sequences: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Arcs and failure arcs, each with key and weight.
 
-    A sequence with the wanted share overall reaches three quarters of its count
-    in the batches that report it.  What is missing goes to the failure arc.
+    ``words`` has key, count and share, ``sequences`` what count_sequences returns.
+    A known sequence has a known state and is known without its first word too.
     """
-    for batch in batches:
-        parts = []
-        for tokens, at in _tokens(batch.column(0)):
-            one, two, has_two = _before(tokens, at)
-            parts.append((one, two, has_two, tokens))
-        if not parts:
-            continue
-        one, two, has_two, tokens = map(np.concatenate, zip(*parts))
-        least = max(1, SEQUENCE_SHARE / 4 * len(tokens))
-        for size, state, word in ((2, one, tokens), (3, two[has_two], tokens[has_two])):
-            _, first, times = np.unique(_pair(state, word), return_index=True, return_counts=True)
-            first, times = first[times >= least], times[times >= least]
-            yield pa.RecordBatch.from_arrays(
-                [pa.array(np.full(len(first), size)), pa.array(state[first].view(np.int64)),
-                 pa.array(word[first].view(np.int64)), pa.array(times)], ["size", "state", "word", "times"])
-
-
-class Automaton:
-    """Sorted arrays of states and arcs."""
-
-    def __init__(self, words: np.ndarray, counts: np.ndarray, texts: int, total: int, distinct: int,
-                 pairs: tuple[np.ndarray, ...], triples: tuple[np.ndarray, ...]):
-        """``pairs`` and ``triples`` hold state, word and count of each known sequence."""
-        self.floor = np.log10(total + ADDED * (distinct + 1))
-        order = np.argsort(words)
-        self.words, self.counts = words[order], counts[order]
-        self.single = np.log10(self.counts + ADDED) - self.floor
-
-        state, word, count = pairs
-        seen = np.where(state == BEGIN, texts, self.counts[self._at(self.words, state)] if len(words) else 0)
-        known = ((state == BEGIN) | self._has(self.words, state)) & self._has(self.words, word)
-        state, word, count, seen = state[known], word[known], count[known], seen[known]
-        low = 10 ** self.single[self._at(self.words, word)]
-        self.pair_keys, self.pair_logs, self.one_states, self.one_fail = self._arcs(state, word, count, seen, low)
-        sizes = dict(zip(_pair(state, word).tolist(), count.tolist()))
-
-        state, word, count = triples
-        known = self._has(self.words, word) & np.fromiter((s in sizes for s in state.tolist()), bool, len(state))
-        state, word, count, last = state[known], word[known], count[known], triples[0][known]
-        seen = np.fromiter((sizes[s] for s in state.tolist()), np.float64, len(state))
-        ends = dict(zip(_pair(pairs[0], pairs[1]).tolist(), pairs[1].tolist()))
-        last = np.fromiter((ends[s] for s in last.tolist()), np.uint64, len(last))
-        low = 10 ** self.after_one(last, word, self.single[self._at(self.words, word)])
-        self.triple_keys, self.triple_logs, self.two_states, self.two_fail = self._arcs(state, word, count, seen, low)
-
-    @staticmethod
-    def _at(keys: np.ndarray, values: np.ndarray) -> np.ndarray:
-        return np.minimum(np.searchsorted(keys, values), max(len(keys) - 1, 0))
-
-    def _has(self, keys: np.ndarray, values: np.ndarray) -> np.ndarray:
-        return keys[self._at(keys, values)] == values if len(keys) else np.zeros(len(values), bool)
-
-    @staticmethod
-    def _arcs(state, word, count, seen, low):
-        """Arc keys and log-probabilities; states and the log-weights of their failure arcs."""
-        p = np.maximum(count - DISCOUNT, 0.01) / np.maximum(seen, 1)
-        states, owner = np.unique(state, return_inverse=True)
-        left = 1 - np.bincount(owner, p, len(states))
-        lower = 1 - np.bincount(owner, low, len(states))
-        keys = _pair(state, word)
-        order = np.argsort(keys)
-        return keys[order], np.log10(p[order]), states, np.log10(np.maximum(left, 1e-9) / np.maximum(lower, 1e-9))
-
-    def _weights(self, keys: np.ndarray, logs: np.ndarray, values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        if not len(keys):
-            return np.zeros(len(values)), np.zeros(len(values), bool)
-        at = self._at(keys, values)
-        has = keys[at] == values
-        return np.where(has, logs[at], 0.0), has
-
-    def after_one(self, state: np.ndarray, word: np.ndarray, single: np.ndarray) -> np.ndarray:
-        """log10 of a word's probability in a state of one word; ``single`` is that in none."""
-        arc, has = self._weights(self.pair_keys, self.pair_logs, _pair(state, word))
-        fail, _ = self._weights(self.one_states, self.one_fail, state)
-        return np.where(has, arc, fail + single)
-
-    def steps(self, tokens: np.ndarray, at: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """Log-probability of each token, that by word counts alone, and whether the
-        automaton knows the word; for others the word-count part is left at 0."""
-        single, known = self._weights(self.words, self.single, tokens)
-        one, two, has_two = _before(tokens, at)
-        short = self.after_one(one, tokens, single)
-        arc, has = self._weights(self.triple_keys, self.triple_logs, _pair(two, tokens))
-        fail, _ = self._weights(self.two_states, self.two_fail, two)
-        return np.where(has_two, np.where(has, arc, fail + short), short), single, known
+    counts = words.select("key", "count").union(sequences.select("key", "count"))
+    begin = words.where(F.col("key") == int(END.view(np.int64))).select(F.lit(int(BEGIN.view(np.int64))), "count")
+    seen = counts.union(begin).select(F.col("key").alias("state"), F.col("count").alias("seen"))
+    arcs = cut(sequences.join(seen, "state").select(
+        "key", "state", "shorter", ((F.col("count") - DISCOUNT) / F.col("seen")).alias("share")))
+    low = words.select("key", "share").union(arcs.select("key", "share")).toDF("shorter", "low")
+    arcs = cut(arcs.join(low, "shorter").select("key", "state", "share", "low"))
+    left = lambda c: F.greatest(1 - F.sum(c), F.lit(1e-9))
+    failures = cut(arcs.groupBy("state").agg(F.log10(left("share") / left("low")).alias("weight")))
+    arcs = arcs.join(failures, "state").select("key", (F.log10("share") - F.log10("low") - F.col("weight")).alias("weight"))
+    return arcs, failures.withColumnRenamed("state", "key")
 
 
 def score_texts(docs: DataFrame, training: DataFrame) -> DataFrame:
@@ -183,50 +161,107 @@ def score_texts(docs: DataFrame, training: DataFrame) -> DataFrame:
         return rows.select("doc_id", "n_tokens", *[F.lit(0).cast("bigint").alias(c) for c in ("n_known", "train_tokens")],
                            *[F.lit(0.0).alias(c) for c in ("base_score", "score")])
 
-    def columns(df: DataFrame, *names: str) -> list[np.ndarray]:
-        """A table of bounded size as arrays."""
-        table = df.select(*names).toArrow()
-        return [table[c].to_numpy().view(np.uint64) if c in ("word", "state") else table[c].to_numpy() for c in names]
-
-    words, counts = columns(vocabulary.where(F.col("count") >= WORD_SHARE * total), "word", "count")
-    texts = int(counts[words == END].sum())
-    sequences = cut(training.mapInArrow(_count_sequences, "size bigint, state bigint, word bigint, times bigint")
-                    .groupBy("size", "state", "word").agg(F.sum("times").alias("count"))
-                    .where((F.col("count") >= 0.75 * SEQUENCE_SHARE * total) & (F.col("count") > 1)))
-    pairs, triples = (columns(sequences.where(F.col("size") == n), "state", "word", "count") for n in (2, 3))
-    model = docs.sparkSession.sparkContext.broadcast(
-        Automaton(words, counts, texts, total, distinct, pairs, triples))
-
-    def score(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """One row per text, and one per text and word that the automaton does not know."""
-        automaton = model.value
+    buckets, mass = total // BUCKET_TOKENS + 1, total + ADDED * (distinct + 1)
+    words = vocabulary.select(F.col("word").alias("key"), "count", ((F.col("count") + ADDED) / F.lit(mass)).alias("share"))
+    arcs, failures = build_automaton(words, cut(count_sequences(training, buckets)))
+    unseen = float(np.log10(ADDED / mass))
+    frequent = F.col("count") >= WORD_SHARE * total
+    table = words.where(frequent).join(failures, "key", "left").select(
+        "key", F.log10("share"), F.coalesce("weight", F.lit(0.0))).toArrow()
+    key, single, weight = (c.to_numpy() for c in table.columns)
+    order = np.argsort(key.view(np.uint64))
+    start = failures.where(F.col("key") == int(BEGIN.view(np.int64))).first()
+    shared = docs.sparkSession.sparkContext.broadcast(
+        (key.view(np.uint64)[order], single[order], weight[order], start.weight if start else 0.0))
+
+    # Rows of a bucket: first weights (part -1), then what the slices of texts ask for.
+    # ``base`` and ``weight`` are sums by text on the way back, and ``docs`` the texts' places in their slice.
+    schema = pa.schema([("bucket", pa.int32()), ("part", pa.int64()), ("key", pa.binary()), ("docs", pa.binary()),
+                        ("known", pa.binary()), ("base", pa.binary()), ("weight", pa.binary()),
+                        ("doc_id", pa.list_(pa.int64())), ("n_tokens", pa.binary())])
+    columns = "bucket int, part bigint, key binary, docs binary, known binary, base binary, weight binary, " \
+              "doc_id array<bigint>, n_tokens binary"
+
+    def deal_weights(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            key, base, weight = (c.to_numpy() for c in batch.columns)
+            rows = [(k, -1, x, None, None, b, w, None, None) for k, x, b, w in _deal(key.view(np.uint64), buckets, base, weight)]
+            if rows:
+                yield _batch(rows, schema)
+
+    def ask(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        words, single, weight, start = shared.value
         for batch in batches:
-            row, doc, first = batch.column(0).to_numpy(), batch.column(1).to_numpy(), 0
+            row, first = batch.column(0).to_numpy(), 0
             for tokens, at in _tokens(batch.column(2)):
                 n = len(at) - 1
-                rows, docs = row[first:first + n], doc[first:first + n]
+                owner = np.repeat(np.arange(n, dtype=np.uint32), np.diff(at))
+                place = np.minimum(np.searchsorted(words, tokens), max(len(words) - 1, 0))
+                known = words[place] == tokens if len(words) else np.zeros(len(tokens), bool)
+                base = np.where(known, single[place], unseen) if len(words) else np.full(len(tokens), unseen)
+                fail = np.where(known, weight[place], 0.0) if len(words) else np.zeros(len(tokens))
+                key, _, _, last = _sequences(tokens, at)
+                part = int(row[first])
+                rows = [(k, part, x, d, *[None] * 5) for k, x, d in
+                        _deal(np.concatenate([tokens[~known], key]), buckets, np.concatenate([owner[~known], owner[last]]))]
+                sums = [np.add.reduceat(x, at[:-1]) for x in (known.astype(np.int64), base, fail)]
+                sums[2] += start
+                rows.append((part % buckets, part, None, np.arange(n, dtype=np.uint32).tobytes(), *(x.tobytes() for x in sums),
+                             batch.column(1)[first:first + n].to_pylist(), np.diff(at).tobytes()))
                 first += n
-                logs, single, known = automaton.steps(tokens, at)
-                sums = [np.add.reduceat(x, at[:-1]) for x in (known.astype(np.int64), single, logs)]
-                owner = np.repeat(np.arange(n), np.diff(at))[~known]
-                rare = tokens[~known]
-                none = [pa.nulls(len(rare), t) for t in (pa.int64(), pa.int64(), pa.int64(), pa.float64(), pa.float64())]
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array(rows), pa.array(mix(rows.astype(np.uint64)).view(np.int64)),
-                     pa.array(docs), pa.array(np.diff(at)), *map(pa.array, sums)], names)
-                yield pa.RecordBatch.from_arrays([pa.array(rows[owner]), pa.array(rare.view(np.int64)), *none], names)
-
-    names = ["row", "word", "doc_id", "n_tokens", "n_known", "base_score", "score"]
-    scored = docs.select(F.monotonically_increasing_id().alias("row"), F.col("doc_id").cast("bigint"), "text").mapInArrow(
-        score, "row bigint, word bigint, doc_id bigint, n_tokens bigint, n_known bigint, base_score double, score double")
-    count = F.coalesce("count", F.lit(0))
-    share = F.when(F.col("n_tokens").isNull(), F.log10(count + F.lit(ADDED)) - F.log10(F.lit(total + ADDED * (distinct + 1))))
-    return scored.join(vocabulary, "word", "left").groupBy("row").agg(
-        F.max("doc_id").alias("doc_id"), F.max("n_tokens").alias("n_tokens"),
-        F.sum(F.coalesce("n_known", (count > 0).cast("bigint"))).alias("n_known"),
-        F.lit(total).cast("bigint").alias("train_tokens"),
-        F.sum(F.coalesce("base_score", share)).alias("base_score"),
-        F.sum(F.coalesce("score", share)).alias("score")).drop("row")
+                yield _batch(rows, schema)
+
+    def answer(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """Sums by slice of texts; only the weights of one bucket are held."""
+        bucket, waiting = None, []
+        for batch in batches:
+            out = []
+            for row in zip(*(c.to_pylist() for c in batch.columns)):
+                if row[0] != bucket:
+                    bucket, waiting, keys = row[0], [], None
+                if row[1] < 0:
+                    waiting.append((row[2], row[5], row[6]))
+                    continue
+                if row[2] is None:
+                    out.append(row)
+                    continue
+                if keys is None:
+                    parts = [np.frombuffer(b"".join(c), t) for c, t in zip(zip(*waiting), (np.uint64, float, float))] \
+                        or [np.zeros(0, np.uint64), np.zeros(0), np.zeros(0)]
+                    keys, which = np.unique(parts[0], return_inverse=True)
+                    base, weight = (np.bincount(which, x, len(keys)) for x in parts[1:])
+                    waiting = []
+                if not len(keys):
+                    continue
+                asked, docs = np.frombuffer(row[2], np.uint64), np.frombuffer(row[3], np.uint32)
+                place = np.minimum(np.searchsorted(keys, asked), len(keys) - 1)
+                hit = keys[place] == asked
+                place, (texts, owner) = place[hit], np.unique(docs[hit], return_inverse=True)
+                if len(texts):
+                    sums = [np.bincount(owner, x, len(texts)) for x in (base[place] > 0, base[place], weight[place])]
+                    out.append((bucket, row[1], None, texts.tobytes(), sums[0].astype(np.int64).tobytes(),
+                                sums[1].tobytes(), sums[2].tobytes(), None, None))
+            if out:
+                yield _batch(out, schema)
+
+    def add_up(table: pa.Table) -> pa.Table:
+        ids = next(x for x in table["doc_id"].to_pylist() if x is not None)
+        docs = _joined(table["docs"], np.uint32)
+        known, base, weight = (np.bincount(docs, _joined(table[c], t), len(ids))
+                               for c, t in (("known", np.int64), ("base", float), ("weight", float)))
+        sizes = next(x for x in table["n_tokens"].to_pylist() if x is not None)
+        return pa.table({"doc_id": pa.array(ids, pa.int64()), "n_tokens": np.frombuffer(sizes, np.int64),
+                         "n_known": known.astype(np.int64), "base_score": base, "score": base + weight})
+
+    zero = F.lit(0.0)
+    weights = words.where(~frequent).select("key", (F.log10("share") - unseen).alias("base"), zero.alias("weight")) \
+        .union(arcs.select("key", zero, "weight")).union(failures.select("key", zero, "weight"))
+    asked = docs.select(F.monotonically_increasing_id().alias("row"), F.col("doc_id").cast("bigint"), "text")
+    return weights.mapInArrow(deal_weights, columns).union(asked.mapInArrow(ask, columns)) \
+        .repartition("bucket").sortWithinPartitions("bucket", "part").mapInArrow(answer, columns) \
+        .select("part", "docs", "known", "base", "weight", "doc_id", "n_tokens").groupBy("part") \
+        .applyInArrow(add_up, "doc_id bigint, n_tokens bigint, n_known bigint, base_score double, score double") \
+        .select("doc_id", "n_tokens", "n_known", F.lit(total).cast("bigint").alias("train_tokens"), "base_score", "score")
 
 
 def _lengths(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

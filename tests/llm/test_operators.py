@@ -142,22 +142,56 @@ def test_scores_and_base(documents):
     assert {r.score for r in language_model.score_texts(documents, documents.limit(0)).collect()} == {0.0}
 
 
-def test_automaton_probabilities_add_up_to_one():
-    rng = np.random.default_rng(0)
-    words = np.sort(rng.integers(10, 2**60, 6, dtype=np.uint64))
-    text = words[np.minimum(rng.geometric(.4, 4000) - 1, 5)]
-    seen, counts = np.unique(text, return_counts=True)
-    def known(state, word):
-        keys, times = np.unique(np.stack([state, word]), axis=1, return_counts=True)
-        return keys[0][times > 5], keys[1][times > 5], times[times > 5]
-    two = language_model._pair(text[:-2], text[1:-1])
-    model = language_model.Automaton(seen, counts, 1, len(text), len(seen), known(text[:-1], text[1:]), known(two, text[2:]))
-    for start in ([], [words[0]], [words[0], words[1]], [words[2], words[0]]):
-        total = 0.0
-        for word in seen:
-            tokens = np.array([*start, word], np.uint64)
-            total += 10 ** model.steps(tokens, np.array([0, len(tokens)]))[0][-1]
-        assert 0.97 < total < 1 + 1e-9  # the rest is for unseen words
+def back_off(texts: list[list]):
+    """Probability of a word after a sequence, read off the definition."""
+    counts = Counter()
+    for w in texts:
+        w = ["begin", *w]
+        counts.update(tuple(w[k:k + n]) for n in (1, 2, 3) for k in range(len(w) - n + 1))
+    words = [k[0] for k in counts if len(k) == 1 and k != ("begin",)]
+    total = sum(counts[w,] for w in words)
+    after = {}
+    for k, n in counts.items():
+        if len(k) > 1 and n > 1:
+            after.setdefault(k[:-1], {})[k[-1]] = (n - .75) / counts[k[:-1]]
+    weights = {}
+
+    def probability(state, word):
+        if not state:
+            return (counts[word,] + .1) / (total + .1 * (len(words) + 1))
+        arcs = after.get(state)
+        if arcs is None:
+            return probability(state[1:], word)
+        if word in arcs:
+            return arcs[word]
+        if state not in weights:
+            weights[state] = (1 - sum(arcs.values())) / (1 - sum(probability(state[1:], w) for w in arcs))
+        return weights[state] * probability(state[1:], word)
+    return probability, words
+
+
+@pytest.mark.parametrize("bucket,share", [(1 << 20, 1e-6), (500, .01)])
+def test_scores_equal_the_definition(documents, spark, monkeypatch, bucket, share):
+    """Also for sequences seen twice, each time in another batch, in a corpus of any size."""
+    monkeypatch.setattr(language_model, "BUCKET_TOKENS", bucket)
+    monkeypatch.setattr(language_model, "WORD_SHARE", share)
+    tokens = {i: WORD.findall(t.translate(SMALL)) + [None] for i, t in texts_of(documents).items()}
+    probability, words = back_off([w for i, w in tokens.items() if i % 3])
+    for state in ((), ("begin",), ("a",), ("a", "b"), ("begin", "a")):
+        assert sum(probability(state, w) for w in words) == pytest.approx(1, abs=.03)  # the rest is for unseen words
+    got = by_id(language_model.score_texts(documents.repartition(7), documents.where("doc_id % 3 <> 0").repartition(5)))
+    for i, w in tokens.items():
+        line = ["begin", *w]
+        want = sum(math.log10(probability(tuple(line[max(0, k - 2):k]), line[k])) for k in range(1, len(line)))
+        assert got[i].score == pytest.approx(want), i
+
+
+def test_sequences_seen_twice_are_known_in_a_large_corpus(spark):
+    """The words stand side by side in two of many texts, far below any fixed share of the tokens."""
+    filler = spark.range(2000).selectExpr("concat_ws(' ', transform(sequence(1, 400), i -> concat('w', (id * 7 + i * i) % 997))) AS text")
+    pair = spark.createDataFrame([(1, "left right"), (2, "left right")], "doc_id bigint, text string")
+    for row in language_model.score_texts(pair, filler.union(pair.select("text")).repartition(4)).collect():
+        assert row.score - row.base_score > 9
 
 
 def test_vectors_equal_all_pairs(spark, monkeypatch):
