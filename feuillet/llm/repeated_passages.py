@@ -16,7 +16,8 @@ ordered on their own:
 1.  Anchors travel with a hash of their surroundings.  Of equal surroundings the
     first stays and all later ones are removed as a whole.
 2.  Only where one anchor has different surroundings are their bytes fetched and
-    all strings around the anchor compared.
+    all strings around the anchor compared: in one place for up to ``CROWD``
+    surroundings, else by the hash of each string, so no worker holds a crowd.
 """
 
 from __future__ import annotations
@@ -35,7 +36,7 @@ from .words import SLICE_BYTES, mix, slices, text_bytes
 
 LENGTH = 100
 GRAM = 24
-CROWD = 2000  # surroundings of one anchor; more are dealt out by the bytes next to it
+CROWD = 2000  # surroundings of one anchor that are compared in one place
 
 _BYTE = np.random.default_rng(77).integers(1, 2**63, 256, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
 _BASE = 0xD1342543DE82EF95
@@ -172,54 +173,70 @@ def _compare_surroundings(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.Reco
 
 
 def _fetch_surroundings(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """group, doc, at, before (bytes ahead of the anchor) and the surroundings of each listed anchor."""
+    """group (the anchor), doc, at, before (bytes ahead of the anchor) and the surroundings of each listed anchor."""
     side = LENGTH - GRAM
     for batch in batches:
         for text, doc, listed in zip(*(batch.column(c) for c in ("text", "doc", "listed"))):
             data, doc, rows = text.as_py().encode(), doc.as_py(), []
-            for anchor, place, crowded in ((x["anchor"], x["at"], x["crowded"]) for x in listed.as_py()):
+            for anchor, place in ((x["anchor"], x["at"]) for x in listed.as_py()):
                 at = place & ((1 << _TEXT_SHIFT) - 1)
                 start = max(0, at - side)
-                groups = [anchor]
-                if crowded:  # a string around the anchor reaches half of ``side`` to one side at least
-                    half = side // 2
-                    ends = (data[at - half:at] if at >= half else b"", data[at + GRAM:at + GRAM + half])
-                    groups = [int.from_bytes(hashlib.blake2b(end + bytes([k]), digest_size=8, key=anchor.to_bytes(8, "big", signed=True))
-                                             .digest(), "big", signed=True) for k, end in enumerate(ends) if len(end) == half]
-                rows += [(g, doc, place, at - start, data[start:at + LENGTH]) for g in groups]
+                rows.append((anchor, doc, place, at - start, data[start:at + LENGTH]))
             if rows:
                 kinds = (pa.int64(), pa.int64(), pa.int64(), pa.int64(), pa.binary())
                 yield pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(zip(*rows), kinds)],
                                                  ["group", "doc", "at", "before", "bytes"])
 
 
-def _compare_strings(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Spans (doc, at, stop) of strings that an earlier surrounding of the same anchor holds too.
+def _string_prints(part: pa.Table) -> tuple[np.ndarray, np.ndarray]:
+    """Hash of the string at each start around each anchor, and whether it lies inside the text.
 
-    Rows come sorted by group, doc and at.
+    Hashes are equal for equal strings with the same anchor at the same place in them.
     """
     side, width = LENGTH - GRAM, 2 * LENGTH - GRAM
     up, down = _powers(_BASE, width), _powers(pow(_BASE, -1, 2**64), width)
     starts = np.arange(side + 1)
+    group, before = part["group"].to_numpy(), part["before"].to_numpy()
+    flat = part["bytes"].combine_chunks()
+    sizes = np.diff(np.frombuffer(flat.buffers()[1], np.int32)[flat.offset:flat.offset + len(flat) + 1])
+    first = side - before  # every anchor stands in the same column
+    columns = np.arange(width)
+    inside = (columns >= first[:, None]) & (columns < (first + sizes)[:, None])
+    letters = np.zeros(inside.shape, np.uint64)
+    letters[inside] = _BYTE[np.frombuffer(b"".join(flat.to_pylist()), np.uint8)]
+    total = np.zeros((len(part), width + 1), np.uint64)
+    np.cumsum(letters * up, axis=1, out=total[:, 1:])
+    prints = mix((total[:, LENGTH:] - total[:, :side + 1]) * down[:side + 1])
+    prints = mix(prints + (starts.astype(np.uint64) + mix(group.astype(np.uint64))[:, None]))
+    return prints, (starts >= first[:, None]) & (starts + LENGTH <= (first + sizes)[:, None])
+
+
+def _list_strings(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """print, doc, at (of the anchor) and start of every string around an anchor."""
+    for batch in batches:
+        for step in range(0, len(batch), 2000):
+            part = pa.Table.from_batches([batch.slice(step, 2000)])
+            prints, whole = _string_prints(part)
+            row, start = np.nonzero(whole)
+            doc, at = part["doc"].to_numpy()[row], part["at"].to_numpy()[row]
+            yield pa.RecordBatch.from_arrays([pa.array(c) for c in (
+                prints[whole].view(np.int64), doc, at, at - (LENGTH - GRAM) + start)], ["print", "doc", "at", "start"])
+
+
+def _compare_strings(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Spans (doc, at, stop) of strings that an earlier surrounding of the same anchor holds too.
+
+    Rows come sorted by group, doc and at.
+    """
+    side = LENGTH - GRAM
     for table, groups in whole_groups(batches, "group"):
         ends, step = [b for _, b in groups], 0
         while step < len(table):  # whole groups, about 5,000 rows at a time
             stop = next((e for e in ends if e >= step + 5000), len(table))
             part = table.slice(step, stop - step)
             step = stop
-            group, doc, at, before = (part[c].to_numpy() for c in ("group", "doc", "at", "before"))
-            flat = part["bytes"].combine_chunks()
-            sizes = np.diff(np.frombuffer(flat.buffers()[1], np.int32)[flat.offset:flat.offset + len(flat) + 1])
-            first = side - before  # every anchor stands in the same column
-            columns = np.arange(width)
-            inside = (columns >= first[:, None]) & (columns < (first + sizes)[:, None])
-            letters = np.zeros(inside.shape, np.uint64)
-            letters[inside] = _BYTE[np.frombuffer(b"".join(flat.to_pylist()), np.uint8)]
-            total = np.zeros((len(part), width + 1), np.uint64)
-            np.cumsum(letters * up, axis=1, out=total[:, 1:])
-            prints = mix((total[:, LENGTH:] - total[:, :side + 1]) * down[:side + 1])
-            prints = mix(prints + (starts.astype(np.uint64) + mix(group.astype(np.uint64))[:, None]))
-            whole = (starts >= first[:, None]) & (starts + LENGTH <= (first + sizes)[:, None])
+            doc, at = part["doc"].to_numpy(), part["at"].to_numpy()
+            prints, whole = _string_prints(part)
             # Equal strings in order of position: all but the first have an earlier match.
             row, _ = np.nonzero(whole)
             _, earliest, which = np.unique(prints[whole], return_index=True, return_inverse=True)
@@ -248,13 +265,21 @@ def remove_repeats(docs: DataFrame, keep_text: bool = True) -> DataFrame:
     open_anchors = found.where("stop = 0")
     crowds = open_anchors.groupBy("anchor").agg((F.count("*") > CROWD).alias("crowded"))
     mark = F.shiftright("at", _TEXT_SHIFT).alias("mark")
-    wanted = open_anchors.join(crowds, "anchor").groupBy("doc", mark) \
-        .agg(F.collect_list(F.struct("anchor", "at", "crowded")).alias("listed"))
-    compared = wanted.join(texts, ["doc", "mark"]).select("doc", "text", "listed") \
-        .mapInArrow(_fetch_surroundings, "group bigint, doc bigint, at bigint, before bigint, bytes binary") \
-        .repartition("group").sortWithinPartitions("group", "doc", "at") \
+
+    def surroundings(crowded: bool) -> DataFrame:
+        listed = open_anchors.join(crowds.where(F.col("crowded") == crowded), "anchor").groupBy("doc", mark) \
+            .agg(F.collect_list(F.struct("anchor", "at")).alias("listed"))
+        return listed.join(texts, ["doc", "mark"]).select("doc", "text", "listed") \
+            .mapInArrow(_fetch_surroundings, "group bigint, doc bigint, at bigint, before bigint, bytes binary")
+
+    compared = surroundings(False).repartition("group").sortWithinPartitions("group", "doc", "at") \
         .mapInArrow(_compare_strings, "doc bigint, at bigint, stop bigint")
-    spans = found.where("stop > 0").select("doc", "at", "stop").union(compared)
+    strings = surroundings(True).mapInArrow(_list_strings, "print bigint, doc bigint, at bigint, start bigint")
+    first = strings.groupBy("print").agg(F.min(F.struct("doc", "at")).alias("first"), F.count("*").alias("n")).where("n > 1")
+    # All strings around one anchor overlap in it, so those that go leave one span.
+    crowded = strings.join(first, "print").where(F.struct("doc", "at") != F.col("first")).groupBy("doc", "at") \
+        .agg(F.min("start").alias("a"), (F.max("start") + LENGTH).alias("stop")).select("doc", F.col("a").alias("at"), "stop")
+    spans = found.where("stop > 0").select("doc", "at", "stop").union(compared).union(crowded)
     place = (1 << _TEXT_SHIFT) - 1
     spans = spans.groupBy("doc", mark).agg(F.sort_array(F.collect_set(F.struct(
         F.col("at").bitwiseAND(F.lit(place)).alias("a"), (F.col("stop") - F.shiftleft(F.shiftright("at", _TEXT_SHIFT), _TEXT_SHIFT)).alias("b")))).alias("spans"))

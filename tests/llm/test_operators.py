@@ -127,6 +127,26 @@ def test_repeated_passages_equal_a_scan_of_all_strings(documents, monkeypatch):
     check()
 
 
+def test_a_passage_shared_by_many_is_compared_in_no_single_place(spark, monkeypatch):
+    rng, compare = np.random.default_rng(3), repeated_passages._compare_strings
+    prose = lambda n: "".join(map(chr, rng.integers(97, 123, n)))
+    passage = prose(160)
+    docs = spark.createDataFrame([(i, prose(200) + passage + prose(200)) for i in range(60)], "doc_id bigint, text string")
+
+    def watched(batches):
+        sizes = Counter()
+        def counted():
+            for batch in batches:
+                sizes.update(batch.column("group").to_pylist())
+                assert max(sizes.values(), default=0) <= 20
+                yield batch
+        return compare(counted())
+    monkeypatch.setattr(repeated_passages, "CROWD", 20)
+    monkeypatch.setattr(repeated_passages, "_compare_strings", watched)
+    got = by_id(repeated_passages.remove_repeats(docs))
+    assert got[0].n_removed == 0 and all(160 <= got[i].n_removed < 170 for i in range(1, 60))
+
+
 def test_scores_and_base(documents):
     texts = texts_of(documents)
     tokens = {i: WORD.findall(t.translate(SMALL)) + [None] for i, t in texts.items()}
