@@ -34,10 +34,6 @@ RULES: tuple[Rule, ...] = (
     ("dup_line_ratio", None, 0.3),  # share of lines that repeat an earlier one
 )
 
-# Windows of three words are found again by sorting their hashes; the low bits
-# of a sorted value hold the window's place, so a text may have 2**26 words.
-_PLACE = (1 << 26) - 1
-
 
 def measure(docs: DataFrame, text: str = "text") -> DataFrame:
     """Add the counts and ratios that rules may name, and no other column.
@@ -51,13 +47,11 @@ def measure(docs: DataFrame, text: str = "text") -> DataFrame:
     out = out.withColumns({"n_words": F.size("_words").cast("long"), "_windows": F.expr(
         "CASE WHEN size(_words) > 2 THEN transform(sequence(0, size(_words) - 3),"
         " i -> xxhash64(_words[i], _words[i + 1], _words[i + 2])) ELSE array() END")})
-    out = out.withColumn("_sorted", F.expr(
-        f"sort_array(transform(_windows, (h, i) -> (h & {~_PLACE}) | i))"))
+    # Equal windows stand side by side once sorted by hash.
+    out = out.withColumn("_sorted", F.expr("sort_array(transform(_windows, (h, i) -> struct(h AS hash, i AS place)))"))
     out = out.withColumn("_again", F.expr(
-        f"sort_array(transform(filter(_sorted, (x, i) ->"
-        f" coalesce(_windows[int(x & {_PLACE})] = _windows[int(get(_sorted, i - 1) & {_PLACE})], false)"
-        f" OR coalesce(_windows[int(x & {_PLACE})] = _windows[int(get(_sorted, i + 1) & {_PLACE})], false)),"
-        f" x -> x & {_PLACE}))"))
+        "sort_array(transform(filter(_sorted, (x, i) -> coalesce(x.hash = get(_sorted, i - 1).hash, false)"
+        " OR coalesce(x.hash = get(_sorted, i + 1).hash, false)), x -> x.place))"))
     lines = F.filter(F.split("_text", "\n"), lambda line: F.rlike(line, F.lit(r"[^\x20\x09-\x0D]")))
     out = out.withColumns({
         "_lines": lines,

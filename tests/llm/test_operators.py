@@ -11,6 +11,7 @@ from collections import Counter
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from feuillet.llm import (bpe, components, language_model, mixing, near_duplicates, quality_rules, repeated_passages,
                           similar_vectors, site_quality, token_files, url_filter)
@@ -109,6 +110,15 @@ def test_quality_counts(documents):
     assert {r.doc_id for r in quality_rules.keep_good(documents).collect()} == kept
 
 
+def test_repeated_windows_with_nearly_equal_hashes(spark):
+    """Two windows whose hashes share their upper 38 bits take turns in the text."""
+    x, y = spark.range(3_000_000).selectExpr("id", "shiftright(xxhash64('a', 'b', string(id)), 26) AS top").groupBy("top") \
+        .agg(F.min("id"), F.max("id"), F.count("*").alias("n")).where("n > 1").first()[1:3]
+    text = f"a b {x} c d a b {y} e f a b {x} g h a b {y}"
+    docs = spark.createDataFrame([(1, text)], "doc_id bigint, text string")
+    assert quality_rules.measure(docs).first().n_repeat_words == 12
+
+
 def test_repeated_passages_equal_a_scan_of_all_strings(documents, monkeypatch):
     def check():
         got, seen = by_id(repeated_passages.remove_repeats(documents)), set()
