@@ -224,6 +224,13 @@ def test_sequences_seen_twice_are_known_in_a_large_corpus(spark):
         assert row.score - row.base_score > 9
 
 
+def test_sequence_counts_do_not_depend_on_batches(spark):
+    """A pair that each batch holds once, among very many other words, counts in full."""
+    filler = "concat_ws(' ', transform(sequence(1, 1700000), i -> 'w')) || ' left right'"
+    texts = spark.range(0, 3, 1, 3).selectExpr(f"{filler} AS text")
+    assert sorted(r["count"] for r in language_model.count_sequences(texts, 2).collect())[:3] == [3, 3, 3]
+
+
 def test_vectors_equal_all_pairs(spark, monkeypatch):
     rng = np.random.default_rng(4)
     centre = rng.normal(size=(6, 24))
