@@ -43,13 +43,17 @@ START = -1
 
 
 class State:
-    """Bytes that wait behind the last certain token, and the last token of the encoding up to each."""
+    """Bytes that wait behind the last certain token, and the last token of the encoding up to each.
 
-    __slots__ = ("waiting", "last", "steps")
+    ``open`` lists the places where another token may still begin.
+    """
+
+    __slots__ = ("waiting", "last", "open", "steps")
 
-    def __init__(self, waiting: bytes, last: tuple[int, ...]):
+    def __init__(self, waiting: bytes, last: tuple[int, ...], open: tuple[int, ...]):
         self.waiting = waiting
         self.last = last
+        self.open = open
         self.steps: dict[int, tuple[State, list[int]]] = {}
 
 
@@ -61,7 +65,7 @@ class Transducer:
         self.tokens = {i: token for token, i in ranks.items()}
         self.openings = {token[:n] for token in ranks for n in range(1, len(token))}
         self.fitting: dict[tuple[int, int], bool] = {}
-        self.start = State(b"", (START,))
+        self.start = State(b"", (START,), (0,))
         self.states = {(START, b""): self.start}
 
     def merge(self, word: bytes) -> list[int]:
@@ -101,26 +105,28 @@ class Transducer:
     def step(self, state: State, byte: int) -> tuple[State, list[int]]:
         """The next state and the tokens that are certain now."""
         waiting, last = state.waiting + bytes([byte]), state.last
-        end = len(waiting)
-        for at in range(end):
-            token = self.ranks.get(waiting[at:])
+        end, ranks, openings = len(waiting), self.ranks, self.openings
+        for at in state.open:
+            token = ranks.get(waiting[at:])
             if token is not None and self.fits(last[at], token):
                 break
         last += (token,)
+        still = [at for at in state.open if waiting[at:] in openings]
+        still.append(end)
         out: list[int] = []
-        if waiting not in self.openings:
+        certain = 0
+        if still[0]:
             way = self.tokens_to(end, last)
             agreed = {place for place, _ in way}
-            for at in range(1, end):
-                if waiting[at:] in self.openings:
-                    agreed &= {place for place, _ in self.tokens_to(at, last)}
+            for at in still[:-1]:
+                agreed &= {place for place, _ in self.tokens_to(at, last)}
             if agreed:
                 certain = max(agreed)
                 out = [t for place, t in reversed(way) if place <= certain]
                 waiting, last = waiting[certain:], last[certain:]
         following = self.states.get((last[0], waiting))
         if following is None:
-            following = State(waiting, last)
+            following = State(waiting, last, tuple([at - certain for at in still]))
             if len(self.states) >= MOST_STATES:
                 return following, out
             self.states[last[0], waiting] = following

@@ -56,49 +56,62 @@ class Aligner:
         # The later of two pieces with equal bytes counts, which is the one that is no byte piece.
         same = {token: i for i, token in enumerate(self.b_bytes)}
         self.same = np.array([same.get(token, -1) for token in self.a_bytes], np.int64)
+        self.a_sizes, self.b_sizes = (np.array(list(map(len, side)), np.int64) for side in (self.a_bytes, self.b_bytes))
         self.known = Remembered(128 << 20)
 
-    def align(self, a: list[int], b: list[int]) -> tuple[bytes, str]:
-        """Numbers of tokens and groups, then all links, as 64-bit integers; and the groups as text."""
-        links, groups = [len(a), len(b), 0], []
-        i = j = from_a = from_b = 0
-        a_ends, b_ends = len(self.a_bytes[a[0]]), len(self.b_bytes[b[0]])
-        while True:
-            links.append((a[i] << B_BITS) + b[j])
-            step_a, step_b = a_ends <= b_ends, b_ends <= a_ends
-            i += step_a
-            j += step_b
-            if step_a and step_b:
-                groups.append(f"{','.join(map(str, a[from_a:i]))}|{','.join(map(str, b[from_b:j]))}")
-                from_a, from_b = i, j
-                if i == len(a):
-                    break
-            if step_a:
-                a_ends += len(self.a_bytes[a[i]])
-            if step_b:
-                b_ends += len(self.b_bytes[b[j]])
-        links[2] = len(groups)
-        return np.array(links, np.int64).tobytes(), ";".join(groups)
-
-    def learn(self, chunks: list[str]) -> dict[str, tuple[bytes, str] | None]:
-        """The alignment of each chunk with the blank before it; None if the bytes of either side differ from it."""
-        given = [" " + chunk for chunk in chunks]
-        ours = self.a.encode_batch_fast(given, add_special_tokens=False)
-        theirs = self.b.encode(chunks, num_threads=1)
-        out = {}
-        for chunk, text, a, b in zip(chunks, given, ours, theirs):
-            a, b, data = a.ids, b or [self.blank], text.encode()
-            fine = b"".join(map(self.a_bytes.__getitem__, a)) == data == b"".join(map(self.b_bytes.__getitem__, b))
-            out[chunk] = self.known.keep(chunk, self.align(a, b) if fine else None, 250 + 16 * len(chunk))
-        return out
-
-    def texts(self, texts: list[str | None]) -> Iterator[list[tuple[bytes, str]]]:
+    def learn(self, chunks: list[str]) -> Iterator[tuple[str, tuple[bytes, bytes, str] | None]]:
+        """The alignment of each chunk with the blank before it: links and numbers of tokens
+        and groups as 64-bit integers, and the groups as text.  It is None if the bytes of
+        either side differ from the chunk.
+
+        All chunks are encoded as one text.  If its bytes differ, halves of it are tried.
+        """
+        text = "".join([" " + chunk for chunk in chunks])
+        a = np.array(self.a.encode(text, add_special_tokens=False).ids, np.int64)
+        b = np.array(self.b.encode(text[1:]) or [self.blank], np.int64)
+        data = text.encode()
+        if not b"".join(map(self.a_bytes.__getitem__, a.tolist())) == data == b"".join(map(self.b_bytes.__getitem__, b.tolist())):
+            half = len(chunks) // 2
+            if half:
+                yield from self.learn(chunks[:half])
+                yield from self.learn(chunks[half:])
+            else:
+                yield chunks[0], None
+            return
+        # Two tokens overlap in exactly one of the ranges between neighbouring borders of either side.
+        a_ends, b_ends = np.cumsum(self.a_sizes[a]), np.cumsum(self.b_sizes[b])
+        borders = np.union1d(a_ends, b_ends)
+        links = (a[np.searchsorted(a_ends, borders)] << B_BITS) + b[np.searchsorted(b_ends, borders)]
+        shared = np.intersect1d(a_ends, b_ends)
+        # The tokens of both sides as text, group by group, each with the mark that follows it.
+        group = np.concatenate([np.searchsorted(shared, a_ends) * 2, np.searchsorted(shared, b_ends) * 2 + 1])
+        order = np.argsort(group, kind="stable")
+        ids, last = np.concatenate([a, b])[order].tolist(), np.diff(group[order], append=-1) != 0
+        marks = np.where(last, np.where(group[order] % 2, ";", "|"), ",").tolist()
+        words = [f"{i}{mark}" for i, mark in zip(ids, marks)]
+
+        ends = np.cumsum([len(chunk.encode()) + 1 for chunk in chunks])
+        to = np.stack([np.searchsorted(side, ends, "right") for side in (a_ends, b_ends, shared, borders)], axis=1)
+        numbers = np.diff(to, axis=0, prepend=0)[:, :3]
+        at = at_link = 0
+        for chunk, of, (in_a, in_b, _, to_link) in zip(chunks, numbers, to.tolist()):
+            yield chunk, (links[at_link:to_link].tobytes(), of.tobytes(), "".join(words[at:in_a + in_b]))
+            at, at_link = in_a + in_b, to_link
+
+    def texts(self, texts: list[str | None]) -> Iterator[list[tuple[bytes, bytes, str]]]:
         """The alignments of the chunks of each text; none for an empty text or one that a tokenizer changes."""
         cuts = [blank_chunks(text) if text else [] for text in texts]
         known = self.known
-        new = self.learn([c for c in set().union(*cuts) if c not in known])
+        missing = set().union(*cuts).difference(known)
+        # Only behind a visible character a blank begins a token of either tokenizer.
+        plain = [c for c in missing if c and not c[-1].isspace()]
+        new = dict(self.learn(plain)) if plain else {}
+        for chunk in missing.difference(plain):
+            new |= self.learn([chunk])
+        for chunk, found in new.items():
+            known.keep(chunk, found, 300 + 20 * len(chunk))
         for chunks in cuts:
-            found = [known[c] if c in known else new[c] for c in chunks]
+            found = [known.get(c) or new.get(c) for c in chunks]
             yield [] if None in found else found
 
 
@@ -136,7 +149,7 @@ def pair_counts(docs: DataFrame, byte_level: str, pieces: str) -> DataFrame:
             own = []
             for found in aligner.texts(part.column(0).to_pylist()):
                 if found:
-                    own.append(np.unique(np.concatenate([np.frombuffer(links, np.int64, offset=24) for links in {f[0] for f in found}])))
+                    own.append(np.unique(np.frombuffer(b"".join({links for links, _, _ in found}), np.int64)))
             if not own:
                 continue
             own = np.concatenate(own)
@@ -195,13 +208,13 @@ def align_tokens(docs: DataFrame, byte_level: str, pieces: str, frequent: int =
                 if not found:
                     rows.append((0, 0, 0, 0, 0, 0, "", None))
                     continue
-                numbers = np.frombuffer(b"".join([links[:24] for links, _ in found]), np.int64).reshape(-1, 3).sum(axis=0)
-                links = np.frombuffer(b"".join([links[24:] for links, _ in found]), np.int64)
+                numbers = np.frombuffer(b"".join([of for _, of, _ in found]), np.int64).reshape(-1, 3).sum(axis=0)
+                links = np.frombuffer(b"".join([links for links, _, _ in found]), np.int64)
                 at = np.minimum(np.searchsorted(top_pairs, links), len(top_pairs) - 1)
                 there = top_pairs[at] == links
                 n = top_docs[at[there]]
                 rows.append((*numbers.tolist(), len(links), int((n == best_of[links[there] >> B_BITS]).sum()), int(n.sum()),
-                             hashlib.sha256(";".join([groups for _, groups in found]).encode()).hexdigest(),
+                             hashlib.sha256("".join([groups for _, _, groups in found])[:-1].encode()).hexdigest(),
                              None if there.all() else links[~there]))
             columns = [part.column(0), *map(pa.array, zip(*rows), [pa.int64()] * 6 + [pa.string(), pa.list_(pa.int64())])]
             yield pa.RecordBatch.from_arrays(columns, names)
