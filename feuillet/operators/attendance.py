@@ -107,15 +107,21 @@ def facts_from_silver(silver: DataFrame, rosters: DataFrame) -> DataFrame:
     return _facts(silver, silver, rosters)
 
 
-def _facts(marked: DataFrame, lines: DataFrame, rosters: DataFrame) -> DataFrame:
+def facts_of_versions(lines: DataFrame, rosters: DataFrame, version: list[str]) -> DataFrame:
+    """Facts of several versions of each sheet, told apart by the columns ``version`` (never null)."""
+    marked = resolve_students(lines, rosters).withColumn("present", C.presence_flag("present"))
+    return _facts(marked, lines, rosters, [*SHEET_KEY, *version])
+
+
+def _facts(marked: DataFrame, lines: DataFrame, rosters: DataFrame, sheet: list[str] = SHEET_KEY) -> DataFrame:
     marks = (marked.where(F.col("numero_et").isNotNull())
-             .groupBy(*SHEET_KEY, "numero_et")
+             .groupBy(*sheet, "numero_et")
              .agg(F.max_by("present", line_order()).alias("present")))
-    sheets = lines.select(*SHEET_KEY).distinct()
+    sheets = lines.select(*sheet).distinct()
     roster = unique_rosters(rosters).select("cours_id", "numero_et", "filiere", "niveau")
     facts = spread_join(roster, sheets, "cours_id", "numero_et")
-    return (facts.join(marks, [*SHEET_KEY, "numero_et"], "left")
-            .select(*FACT_KEY, "present", "filiere", "niveau"))
+    return (facts.join(marks, [*sheet, "numero_et"], "left")
+            .select("numero_et", *sheet, "present", "filiere", "niveau"))
 
 
 def student_facts(bronze: DataFrame, rosters: DataFrame) -> DataFrame:

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from feuillet.functions import columns as C
+from feuillet.operators import conflicts as CF
 from feuillet.operators import rosters as R
 from feuillet.operators import scheduling as S
 from feuillet.plans import sqlparts as Q
@@ -180,6 +181,12 @@ def duplicate_slots(spark: SparkSession, tables_dir: str) -> DataFrame:
     return S.duplicate_slots(Tables(spark, tables_dir).planning)
 
 
+def timetable_conflicts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Pairs of courses that meet at the same time and share students or a teacher."""
+    t = Tables(spark, tables_dir)
+    return CF.timetable_conflicts(CF.weekly_slots(t.planning, t.cours), R.course_rosters(t.inscription, t.etudiant))
+
+
 # Reference SQL (DuckDB, over the tables registered as views under their names).
 
 _TERM = Q.manifest_ctes(TERM_FIRST, TERM_LAST)
@@ -281,5 +288,16 @@ WEEKDAY_LABEL_ANOMALIES_SQL = f"""SELECT id AS planning_id, cours_id, jour_semai
 FROM planning WHERE jour_semaine IS NULL OR jour_semaine NOT IN
   ('Lundi', 'Mardi', 'Mercredi', 'Jeudi', 'Vendredi', 'Samedi', 'Dimanche')"""
 
+TIMETABLE_CONFLICTS_SQL = f"""WITH {Q.ROSTERS},
+s AS (SELECT DISTINCT p.cours_id, c.enseignant_id, p.jour_semaine AS j, p.heure_debut AS d, p.heure_fin AS f
+  FROM planning p JOIN cours c ON c.id = p.cours_id WHERE list_contains({Q.DAYS}, p.jour_semaine)),
+o AS (SELECT a.cours_id AS a, b.cours_id AS b, coalesce(bool_or(a.enseignant_id = b.enseignant_id), FALSE) AS same, list(a.j) AS js
+  FROM s a JOIN s b ON a.j = b.j AND a.cours_id < b.cours_id AND a.d < b.f AND b.d < a.f GROUP BY ALL),
+n AS (SELECT o.a, o.b, count(*) AS n FROM o JOIN uroster x ON x.cours_id = o.a
+  JOIN uroster y ON y.cours_id = o.b AND y.numero_et = x.numero_et GROUP BY ALL)
+SELECT o.a AS cours_a, o.b AS cours_b, coalesce(n.n, 0) AS nb_etudiants, o.same AS meme_enseignant,
+  list_filter({Q.DAYS}, lambda d: list_contains(o.js, d)) AS jours
+FROM o LEFT JOIN n ON n.a = o.a AND n.b = o.b WHERE n.n > 0 OR o.same"""
+
 DUPLICATE_SLOTS_SQL = """SELECT cours_id, jour_semaine, CAST(count(*) AS INT) AS n,
   list_sort(list(id)) AS planning_ids FROM planning GROUP BY ALL HAVING count(*) >= 2"""

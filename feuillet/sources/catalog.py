@@ -88,7 +88,16 @@ TABLES: tuple[TableDef, ...] = (
         ("session", "string")), RUN),
 )
 
-BY_NAME = {t.qualified: t for t in TABLES}
+# Bookkeeping of loads, kept beside the layers' own tables: refused rows, files whose lines are in bronze.
+LOAD_TABLES: tuple[TableDef, ...] = (
+    TableDef("ref", "rejets", (
+        ("table_cible", "string"), ("ligne", "string"), ("recu_le", "timestamp"), ("motifs", "array<string>"))),
+    TableDef("ref", "fichiers_charges", (("fichier_source", "string"), ("fichier_id", "bigint"))),
+    TableDef("ref", "sources_chargees", (
+        ("chemin", "string"), ("taille", "bigint"), ("modifie_le", "timestamp"))),
+)
+
+BY_NAME = {t.qualified: t for t in (*TABLES, *LOAD_TABLES)}
 
 
 def warehouse(spark: SparkSession, root: str | None = None) -> str:

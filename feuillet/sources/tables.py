@@ -36,6 +36,10 @@ SCHEMAS: dict[str, list[tuple[str, T.DataType]]] = {
                      ("nom_fichier", S), ("taille", L), ("recu_le", TS), ("contenu", B)],
 }
 
+# Incoming records of the other master tables: their columns, then the receipt time.
+for _name in ("enseignant", "cours", "planning", "inscription"):
+    SCHEMAS[f"{_name}_import"] = [*SCHEMAS[_name], ("recu_le", TS)]
+
 MASTER_TABLES = ("etudiant", "enseignant", "cours", "planning", "inscription")
 
 

@@ -10,7 +10,8 @@ import os
 import duckdb
 
 TABLES = ("enseignant", "etudiant", "cours", "planning", "inscription", "etudiant_import",
-          "demande_run", "emargement_raw", "fichier_recu")
+          "demande_run", "emargement_raw", "fichier_recu", "enseignant_import", "cours_import",
+          "planning_import", "inscription_import")
 
 
 def duck(tables_dir: str) -> duckdb.DuckDBPyConnection:
