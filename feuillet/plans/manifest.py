@@ -7,6 +7,7 @@ from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 
+from feuillet.functions import columns as C
 from feuillet.operators import rosters as R
 from feuillet.operators import scheduling as S
 from feuillet.sources.tables import Tables
@@ -25,8 +26,9 @@ class Manifest:
         return self.tables.spark
 
     @cached_property
-    def n_runs(self) -> int:
-        return S.run_count(self.first, self.last)
+    def n_runs(self) -> int | None:
+        """Number of runs, if the dates tell it before any job runs."""
+        return S.run_count(self.first, self.last) if self.first else None
 
     @cached_property
     def runs(self) -> DataFrame:
@@ -65,5 +67,16 @@ class Manifest:
         return R.sheet_lines(self.expected.drop("nb_lignes"), self.numbered_rosters)
 
 
-def manifest(spark: SparkSession, tables_dir: str, first: str, last: str) -> Manifest:
-    return Manifest(Tables(spark, tables_dir), first, last)
+def manifest(spark: SparkSession, tables_dir: str, first: str, last: str, session: str | None = None) -> Manifest:
+    """The runs from ``first`` to ``last``, of one session if it is given."""
+    m = Manifest(Tables(spark, tables_dir), first, last)
+    if session:
+        m.runs = m.runs.where(m.runs.session == session)
+    return m
+
+
+def manifest_of_runs(tables: Tables, runs: DataFrame) -> Manifest:
+    """The sheets of any distinct runs (date_jour, session)."""
+    m = Manifest(tables, "", "")
+    m.runs = runs.select("date_jour", "session", C.french_weekday("date_jour").alias("weekday"))
+    return m
