@@ -4,7 +4,7 @@ For each distinct new word the longest vocabulary entry at every position is
 proposed.  A proposal is the true encoding exactly when no merge would cross
 the border of any two neighbouring tokens, and that is checked for all pairs at
 once with numpy.  Only words with a failing pair go through the merges one by
-one.  Results are kept per worker for the first ``REMEMBERED`` distinct chunks.
+one.  A worker keeps the results of distinct chunks until they fill ``REMEMBERED`` bytes.
 
 Tokenizer files are those of the ``tokenizers`` library with a BPE model, an
 end-of-word suffix, NFC and small letters, and white space dropped.
@@ -18,6 +18,7 @@ import heapq
 import json
 import os
 import re
+import sys
 import unicodedata
 from collections.abc import Iterable, Iterator
 
@@ -29,7 +30,7 @@ from pyspark.sql import DataFrame, SparkSession
 from ..session import ship_package
 from .corpus import read_table
 
-REMEMBERED = 600_000
+REMEMBERED = 80 << 20
 NEVER = 1 << 30
 # What the tokenizer's own patterns call white space; str.split() also splits at these four.
 NOT_BLANK = re.compile("[\x1c-\x1f]")
@@ -91,6 +92,7 @@ class SpeculativeBpe:
         self.kind = np.uint16 if self.size <= 1 << 16 else np.uint32
         self.chunks: dict[str, bytes] = {s: np.array([i], self.kind).tobytes() for s, i in self.special.items()}
         self.decimal = [str(i) for i in range(self.size)]
+        self.room = REMEMBERED
 
     def _edge(self, made_by: dict, side: int) -> tuple[np.ndarray, np.ndarray]:
         """For each token, the symbols that stand at one edge while it is built, and
@@ -235,9 +237,12 @@ class SpeculativeBpe:
         self.chunks.update(found)
         for chunks in parts:
             yield np.frombuffer(b"".join(map(self.chunks.__getitem__, chunks)), self.kind).tolist()
-        if len(self.chunks) > REMEMBERED:
+        size = sum(120 + sys.getsizeof(chunk) + sys.getsizeof(ids) for chunk, ids in found.items())
+        if size > self.room:
             for chunk in found:
                 del self.chunks[chunk]
+        else:
+            self.room -= size
 
 
 _loaded: dict[str, SpeculativeBpe] = {}

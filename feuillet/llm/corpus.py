@@ -24,6 +24,14 @@ def words(text: Column) -> Column:
     return F.array_remove(F.split(F.coalesce(text, F.lit("")), BLANKS), "")
 
 
+def numbered(docs: DataFrame) -> DataFrame:
+    """A stored table with a number of its own for each row in ``_row``, whatever its ids.
+
+    The number is the row's place in the table's files, so every read gives the same.
+    """
+    return docs.withColumn("_row", F.monotonically_increasing_id())
+
+
 def cut(df: DataFrame) -> DataFrame:
     """The same rows, read back from the session's shared checkpoint folder."""
     checkpoint_dir(df.sparkSession)

@@ -20,7 +20,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from .corpus import read_table, words
+from .corpus import numbered, read_table, words
 
 WEIGHTS = (5.0, 2.0, 1.0)  # of the sources in order, repeating
 
@@ -95,9 +95,11 @@ def document_mix(spark: SparkSession, folder: str) -> DataFrame:
 def repeat_documents(docs: DataFrame, **options) -> DataFrame:
     """The mix itself: every row of ``docs`` as often as ``mix_sources`` takes it.
 
-    Sizes are words of ``text``.  Rows that repeat a doc_id are taken alike.
+    ``docs`` is a stored table.  Sizes are words of ``text``.  Every row counts for
+    itself, also without a doc_id or with that of another.
     """
-    copies = mix_sources(docs.select("doc_id", "source", F.size(words(F.col("text"))).alias("size")), **options) \
-        .groupBy("doc_id").agg(F.max("copies").alias("_copies")).where("_copies > 0")
-    return docs.join(copies, "doc_id").withColumn("_copy", F.explode(F.sequence(F.lit(1), F.col("_copies")))) \
+    rows = numbered(docs)
+    copies = mix_sources(rows.select(F.col("_row").alias("doc_id"), "source", F.size(words(F.col("text"))).alias("size")), **options) \
+        .where("copies > 0").select(F.col("doc_id").alias("_row"), F.col("copies").alias("_copies"))
+    return rows.join(copies, "_row").withColumn("_copy", F.explode(F.sequence(F.lit(1), F.col("_copies")))) \
         .select(*docs.columns)

@@ -18,6 +18,7 @@ from .corpus import read_table, words
 # Frequent short words of English, French, German and Spanish.
 STOP_WORDS = ("the", "of", "and", "to", "in", "a", "is", "that", "for", "it", "de", "la", "le", "et", "les", "des",
               "en", "un", "une", "der", "die", "und", "das", "den", "ist", "el", "que", "y", "los", "se")
+STOP_LANGUAGES = ("en", "fr", "de", "es")
 SYMBOLS = "[#*$%&|<>]"
 
 # measure, least, greatest; None leaves a side open.
@@ -31,7 +32,7 @@ RULES: tuple[Rule, ...] = (
     ("symbol_ratio", None, 0.1),    # symbols of markup and tables per word
     ("shout_ratio", None, 0.1),     # exclamation marks per word
     ("stop_ratio", 0.02, None),     # share of words that are stop words
-    ("dup_line_ratio", None, 0.3),  # share of lines that repeat an earlier one
+    ("dup_line_ratio", None, 0.3),  # share of lines that repeat an earlier one, if more than one does
 )
 
 
@@ -40,8 +41,10 @@ def measure(docs: DataFrame, text: str = "text") -> DataFrame:
 
     Counts: n_words; word_chars, code points in words; n_symbols; n_dup_lines,
     lines with a word that equal an earlier line; n_repeat_words, words inside a
-    three-word window that occurs twice or more.
+    three-word window that occurs twice or more.  With a column ``lang``, texts of
+    languages without stop words here have no stop_ratio, so no rule on it rejects them.
     """
+    known = F.coalesce(F.col("lang").isin(*STOP_LANGUAGES), F.lit(True)) if "lang" in docs.columns else F.lit(True)
     body = F.coalesce(F.col(text), F.lit(""))
     out = docs.withColumns({"_text": body, "_words": words(F.col(text))})
     out = out.withColumns({"n_words": F.size("_words").cast("long"), "_windows": F.expr(
@@ -66,7 +69,8 @@ def measure(docs: DataFrame, text: str = "text") -> DataFrame:
     return out.withColumn("_n_lines", F.size("_lines")).withColumns({
         "repeat_ratio": share("n_repeat_words", "n_words"), "word_length": share("word_chars", "n_words"),
         "symbol_ratio": share("n_symbols", "n_words"), "shout_ratio": share("_shouts", "n_words"),
-        "stop_ratio": share("_stops", "n_words"), "dup_line_ratio": share("n_dup_lines", "_n_lines"),
+        "stop_ratio": F.when(known, share("_stops", "n_words")),
+        "dup_line_ratio": F.when(F.col("n_dup_lines") > 1, F.col("n_dup_lines") / F.col("_n_lines")).otherwise(0.0),
     }).drop("_text", "_words", "_windows", "_sorted", "_again", "_lines", "_n_lines", "_shouts", "_stops")
 
 
@@ -89,7 +93,7 @@ def broken(rules: Sequence[Rule]) -> Column:
 
 def judge_quality(docs: DataFrame, base: Sequence[Rule] = BASE_RULES, rules: Sequence[Rule] = RULES) -> DataFrame:
     """Every row of ``docs`` (doc_id, text) with its measures, base_failed, broken_rules and kept."""
-    judged = measure(docs.select("doc_id", "text")).drop("text")
+    judged = measure(docs.select("doc_id", "text", *[c for c in docs.columns if c == "lang"])).drop("text", "lang")
     return judged.withColumns({"base_failed": F.size(broken(base)) > 0, "broken_rules": broken([*base, *rules])}) \
         .withColumn("kept", F.size("broken_rules") == 0)
 
@@ -101,5 +105,5 @@ def document_quality(spark: SparkSession, folder: str) -> DataFrame:
 
 def keep_good(docs: DataFrame, base: Sequence[Rule] = BASE_RULES, rules: Sequence[Rule] = RULES) -> DataFrame:
     """The rows of ``docs`` whose text breaks no rule, with all their columns."""
-    judged = measure(docs.select(F.struct("*").alias("_row"), F.col("text")))
+    judged = measure(docs.select(F.struct("*").alias("_row"), "text", *[c for c in docs.columns if c == "lang"]))
     return judged.select("_row", broken([*base, *rules]).alias("_broken")).where(F.size("_broken") == 0).select("_row.*")

@@ -40,8 +40,8 @@ CROWD = 2000  # surroundings of one anchor that are compared in one place
 
 _BYTE = np.random.default_rng(77).integers(1, 2**63, 256, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
 _BASE = 0xD1342543DE82EF95
-NO_ID = -(1 << 63)  # stands for a null doc_id
-_TEXT_SHIFT = 40  # positions carry a mark of the text above this bit, for texts that share a doc_id
+NO_ID = -(1 << 62)  # texts without a doc_id take a number below this from their hash
+_TEXT_SHIFT = 32  # positions carry 31 bits of the text's hash above this bit, for texts that share a doc_id
 
 
 def _powers(base: int, n: int) -> np.ndarray:
@@ -94,8 +94,9 @@ def _marked(docs: DataFrame) -> DataFrame:
     None can be null, so joins of any kind read the same shuffled texts.
     """
     text = F.coalesce("text", F.lit(""))
-    return docs.select(F.coalesce(F.col("doc_id").cast("bigint"), F.lit(NO_ID)).alias("doc"),
-                       F.xxhash64(text).bitwiseAND(F.lit((1 << 15) - 1)).alias("mark"), text.alias("text"))
+    own = F.xxhash64(F.lit("doc"), text).bitwiseAND(F.lit((1 << 62) - 1)) + F.lit(2 * NO_ID)
+    return docs.select(F.coalesce(F.col("doc_id").cast("bigint"), own).alias("doc"),
+                       F.xxhash64(text).bitwiseAND(F.lit((1 << 31) - 1)).alias("mark"), text.alias("text"))
 
 
 def _list_anchors(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -308,7 +309,7 @@ def remove_repeats(docs: DataFrame, keep_text: bool = True) -> DataFrame:
     kinds = [pa.int64()] * 4 + [pa.string()] * (1 + keep_text)
     schema = "doc_id bigint, n_bytes bigint, n_removed bigint, n_spans bigint, kept_sha256 string" + ", text string" * keep_text
     return texts.join(spans, ["doc", "mark"], "left").select("doc", "text", "spans").mapInArrow(clean, schema) \
-        .withColumn("doc_id", F.nullif("doc_id", F.lit(NO_ID)))
+        .withColumn("doc_id", F.when(F.col("doc_id") >= NO_ID, F.col("doc_id")))
 
 
 def document_repeats(spark: SparkSession, folder: str) -> DataFrame:

@@ -26,23 +26,22 @@ from pyspark.sql import functions as F
 
 from ..session import checkpoint_dir, ship_package
 from .bpe import byte_letters
+from .chunks import INNER_BLANK, Remembered
 from .corpus import read_table
 
 END = 2                # the id that closes each text
 LONGEST = 20           # bits of a code
 BLOCK = 256            # ids between two checkpoints
 PART = 1 << 19         # ids after which a part is closed, at the end of a text
-REMEMBERED = 1_200_000   # distinct chunks whose ids a worker keeps
+REMEMBERED = 256 << 20   # bytes of chunks and their ids that a worker keeps
 
-# A blank that neither starts nor ends its run of white space; texts with one are not cut into chunks.
-INNER_BLANK = re.compile(r"\s \s|\s \Z")
 # How byte-level tokenizers split a text.
 SPLIT = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+")
 # Letters, then ASCII punctuation: the tokenizer splits such a chunk in two and no further.
 WORD_AND_MARKS = re.compile(r"([^\W\d_]+)([!-/:-@\[-`{-~]*)\Z")
 
 
-class ChunkEncoder(dict):
+class ChunkEncoder(Remembered):
     """Encodes texts with the ``tokenizers`` library, each distinct chunk once.
 
     Byte-level tokenizers cut a text before each single blank, so what stands
@@ -52,7 +51,7 @@ class ChunkEncoder(dict):
 
     def __init__(self, file: str):
         from tokenizers import Tokenizer
-        super().__init__()
+        super().__init__(REMEMBERED)
         self.tokenizer = Tokenizer.from_file(file)
         self.kind = np.uint16 if self.tokenizer.get_vocab_size() <= 1 << 16 else np.uint32
         self.special = [t.content for t in self.tokenizer.get_added_tokens_decoder().values()]
@@ -74,9 +73,7 @@ class ChunkEncoder(dict):
             found = b"".join(map(self.piece, SPLIT.findall(" " + chunk)))
         else:
             found = self.whole(" " + chunk)
-        if len(self) < REMEMBERED:
-            self[chunk] = found
-        return found
+        return self.keep(chunk, found)
 
     def ids(self, text: str) -> bytes:
         if not text:
