@@ -1,7 +1,9 @@
 """From raw documents to token ids: the stages of a training corpus, in order.
 
 Each stage takes what the one before kept.  All but the last return the columns
-of the table ``documents`` (doc_id, text, lang, source, n_chars).
+of the table ``documents`` (doc_id, text, lang, source, n_chars).  A stage tells rows
+apart by their place in the stored table, so rows that share a doc_id, or have none,
+are documents of their own.
 """
 
 from __future__ import annotations
@@ -13,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from feuillet.llm.bpe import encode_documents
-from feuillet.llm.corpus import read_table
+from feuillet.llm.corpus import numbered, read_table
 from feuillet.llm.mixing import repeat_documents
 from feuillet.llm.near_duplicates import near_duplicates
 from feuillet.llm.quality_rules import keep_good
@@ -28,14 +30,17 @@ def good_documents(spark: SparkSession, docs: DataFrame, folder: str) -> DataFra
 
 def one_of_each(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """One document of each group that shares 80 % of its five-word shingles."""
-    kept = near_duplicates(docs).where("kept").select("doc_id")
-    return docs.join(kept, "doc_id", "left_semi").dropDuplicates(["doc_id"])
+    rows = numbered(docs)
+    kept = near_duplicates(rows.select(F.col("_row").alias("doc_id"), "text")).where("kept").select(F.col("doc_id").alias("_row"))
+    return rows.join(kept, "_row", "left_semi").select(*docs.columns)
 
 
 def without_repeats(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Texts without the passages that occur earlier; a text of nothing else goes."""
-    left = remove_repeats(docs).select("doc_id", "text").where("text <> ''").dropDuplicates(["doc_id"])
-    return docs.drop("text", "n_chars").join(left, "doc_id") \
+    rows = numbered(docs)
+    left = remove_repeats(rows.select(F.col("_row").alias("doc_id"), "text")) \
+        .select(F.col("doc_id").alias("_row"), "text").where("text <> ''")
+    return rows.drop("text", "n_chars").join(left, "_row") \
         .withColumn("n_chars", F.length("text").cast("bigint")).select(*docs.columns)
 
 
