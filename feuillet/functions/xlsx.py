@@ -92,7 +92,8 @@ _LETTERS = "ABCDEFGH"
 
 
 def _cell(ref: str, value: str, style: int) -> str:
-    text = escape(_ILLEGAL_XML.sub("", value))
+    # A bare carriage return would be read back as a line feed.
+    text = escape(_ILLEGAL_XML.sub("", value), {"\r": "&#13;"})
     return (f'<c r="{ref}" s="{style}" t="inlineStr"><is><t xml:space="preserve">{text}</t>'
             "</is></c>")
 

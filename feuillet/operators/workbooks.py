@@ -17,9 +17,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from feuillet.functions import xlsx
-from feuillet.session import ship_package
+from feuillet.session import mounted_folder, ship_package
 
 SHEET_KEY = ["date_jour", "session", "cours_id"]
+LONGEST_NAME = 255  # bytes of a file name
 
 RENDERED_SCHEMA = ("date_jour date, session string, cours_id bigint, file_name string, "
                    "n_lignes int, content binary")
@@ -111,11 +112,15 @@ def _writer(root: str):
 def write_files(files: DataFrame, root: str) -> DataFrame:
     """Write ``content`` to ``root``/``path`` from the executors, one whole file each.
 
-    ``root`` must be a folder every executor sees (a shared mount).  Returns
-    (path, taille) per written file; evaluating it performs the writes.
+    ``root`` must be a folder every executor sees (a shared mount, as a path or a
+    ``file:`` URI); any other is refused here, before a file is written.  A file
+    whose name no file system takes is left out.  Returns (path, taille) per
+    written file; evaluating it performs the writes.
     """
+    writer = _writer(mounted_folder(root))
     ship_package(files.sparkSession)
-    return files.select("path", "content").mapInPandas(_writer(root), WRITTEN_SCHEMA)
+    name = F.substring_index("path", "/", -1)
+    return files.where(F.octet_length(name) <= LONGEST_NAME).select("path", "content").mapInPandas(writer, WRITTEN_SCHEMA)
 
 
 def _decoder(max_unpacked: int | None):

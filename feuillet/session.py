@@ -59,7 +59,8 @@ def checkpoint_dir(spark: SparkSession) -> str:
 
 
 def _local_path(uri: str) -> str:
-    return uri[len("file:"):] if uri.startswith("file:") else uri
+    """A ``file:`` URI as a plain path, with one leading slash."""
+    return "/" + uri[len("file:"):].lstrip("/") if uri.startswith("file:") else uri
 
 
 def workspace(spark: SparkSession) -> str:
@@ -80,6 +81,14 @@ def has_scheme(path: str) -> bool:
     return head.endswith(":") and len(head) > 2
 
 
+def mounted_folder(root: str) -> str:
+    """The path under which executors can open a shared folder, or an error for one they can't."""
+    path = _local_path(root)
+    if has_scheme(path):
+        raise ValueError(f"sheet files need a mounted folder, not {root}; set {WORKSPACE_CONF} to one")
+    return path
+
+
 def write_bytes(spark: SparkSession, path: str, data: bytes) -> None:
     """Write a small file through the Hadoop file system API (any shared store)."""
     jvm = spark._jvm

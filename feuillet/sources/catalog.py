@@ -120,6 +120,8 @@ def table_location(root: str, table: TableDef) -> str:
 def bootstrap(spark: SparkSession, root: str | None = None) -> DataFrame:
     """Create missing layers and tables; never drops or empties an existing one.
 
+    The names of the layers then stand for the tables under ``root``, also if they
+    stood for those of another source before.
     Returns one row per table: layer, table_name, n_columns.
     """
     root = warehouse(spark, root)
@@ -131,6 +133,8 @@ def bootstrap(spark: SparkSession, root: str | None = None) -> DataFrame:
         part = f" PARTITIONED BY ({', '.join(t.partitions)})" if t.partitions else ""
         spark.sql(f"CREATE TABLE IF NOT EXISTS {t.qualified} ({t.ddl}) USING parquet{part} "
                   f"LOCATION '{table_location(root, t)}'")
+        # Only the catalog entry moves; the files of the other source stay as they are.
+        spark.sql(f"ALTER TABLE {t.qualified} SET LOCATION '{table_location(root, t)}'")
         rows.append((t.layer, t.name, len(t.columns)))
     return spark.createDataFrame(rows, "layer string, table_name string, n_columns int")
 
