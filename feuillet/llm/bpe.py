@@ -30,7 +30,7 @@ from pyspark.sql import DataFrame, SparkSession
 from ..session import ship_package
 from .corpus import read_table
 
-REMEMBERED = 80 << 20
+REMEMBERED = 48 << 20
 NEVER = 1 << 30
 # What the tokenizer's own patterns call white space; str.split() also splits at these four.
 NOT_BLANK = re.compile("[\x1c-\x1f]")
@@ -285,6 +285,7 @@ def encode_documents(docs: DataFrame, tokenizer: str, keep_text: bool = True) ->
                                 + ((ids, decoded) if keep_text else ()))
                 columns = [part.column(0), *map(pa.array, zip(*rows), types)]
                 yield pa.RecordBatch.from_arrays(columns, names)
+        pa.default_memory_pool().release_unused()  # an idle worker holds no buffers
 
     return docs.selectExpr("CAST(doc_id AS bigint) doc_id", "text").mapInArrow(encode, schema)
 
