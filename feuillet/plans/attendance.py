@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from feuillet.functions import columns as C
@@ -10,7 +10,7 @@ from feuillet.operators import attendance as A
 from feuillet.operators import rosters as R
 from feuillet.operators.returns import teacher_return_rates
 from feuillet.plans import sqlparts as Q
-from feuillet.plans.manifest import manifest
+from feuillet.plans.manifest import manifest, manifest_of_runs
 from feuillet.sources.tables import Tables
 from feuillet.term import PAST_LAST, TERM_FIRST
 
@@ -284,6 +284,37 @@ def attendance_rate_quantiles(spark: SparkSession, tables_dir: str,
     return agg.select("filiere", "n", F.col("q")[0].alias("mediane"), F.col("q")[1].alias("p90"))
 
 
+def slot_minutes(debut: str, fin: str) -> Column:
+    """Whole minutes between two times as printed; 0 unless both are clock times in order."""
+    def clock(c: str) -> Column:
+        label = F.substring(c, 1, 5)
+        return F.when(label.rlike("^([01][0-9]|2[0-3]):[0-5][0-9]$"),
+                      F.substring(label, 1, 2).cast("int") * 60 + F.substring(label, 4, 2).cast("int"))
+    return F.coalesce(F.greatest(clock(fin) - clock(debut), F.lit(0)), F.lit(0))
+
+
+def certificates(facts: DataFrame, sheets: DataFrame) -> DataFrame:
+    """Class time per student and course, from facts and the slot printed on each sheet.
+
+    The length is worked out per sheet, so the facts only meet one small number.
+    """
+    lengths = sheets.select(*SHEET_KEY, F.when(F.col("heure_debut").isNotNull() & F.col("heure_fin").isNotNull(),
+                                               slot_minutes("heure_debut", "heure_fin")).alias("_minutes"))
+    timed = facts.join(lengths, SHEET_KEY, "left").withColumn("_minutes", F.coalesce("_minutes", F.lit(0)))
+    total = lambda mark, name: F.coalesce(F.sum(F.when(mark, F.col("_minutes"))), F.lit(0)).cast("bigint").alias(name)
+    present = F.col("present")
+    return timed.groupBy("numero_et", "cours_id").agg(
+        F.count(F.lit(1)).alias("nb_seances"), F.count_if(F.col("_minutes") == 0).alias("nb_sans_duree"),
+        total(present, "minutes_presentes"), total(~present, "minutes_absentes"), total(present.isNull(), "minutes_inconnues"))
+
+
+def attendance_certificates(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Class time held, attended and missed by each student in every course over the term."""
+    t = Tables(spark, tables_dir)
+    sheets = manifest_of_runs(t, t.emargement_raw.select("date_jour", "session").distinct()).sheets
+    return certificates(_facts(t), sheets)
+
+
 # Reference SQL (DuckDB, over the tables registered as views under their names).
 _FACTS = Q.facts_ctes()
 _TOTAL = "(nb_presents + nb_absents + nb_inconnus)"
@@ -438,3 +469,15 @@ SELECT x.enseignant_id, {Q.display('e.prenom', 'e.nom')} AS nom_affiche, x.date_
 FROM expected x LEFT JOIN enseignant e ON e.id = x.enseignant_id
 WHERE NOT EXISTS (SELECT 1 FROM emargement_raw b WHERE b.date_jour = x.date_jour
   AND b.session = x.session AND b.cours_id = x.cours_id)"""
+
+_CLOCK = "(CASE WHEN regexp_full_match(substring({0}, 1, 5), '([01][0-9]|2[0-3]):[0-5][0-9]') THEN "\
+    "CAST(substring({0}, 1, 2) AS INT) * 60 + CAST(substring({0}, 4, 2) AS INT) END)"
+ATTENDANCE_CERTIFICATES_SQL = f"""WITH {Q.facts_ctes()},
+runs AS (SELECT DISTINCT date_jour, session, {Q.weekday('date_jour')} AS weekday FROM facts), {Q.SLOTS}, {Q.SHEETS},
+timed AS (SELECT f.*, coalesce(greatest({_CLOCK.format('s.heure_fin')} - {_CLOCK.format('s.heure_debut')}, 0), 0) AS m
+  FROM facts f LEFT JOIN sheets s USING (date_jour, session, cours_id))
+SELECT numero_et, cours_id, count(*) AS nb_seances, count(*) FILTER (m = 0) AS nb_sans_duree,
+  CAST(coalesce(sum(m) FILTER (present), 0) AS BIGINT) AS minutes_presentes,
+  CAST(coalesce(sum(m) FILTER (NOT present), 0) AS BIGINT) AS minutes_absentes,
+  CAST(coalesce(sum(m) FILTER (present IS NULL), 0) AS BIGINT) AS minutes_inconnues
+FROM timed GROUP BY ALL"""

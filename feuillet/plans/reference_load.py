@@ -62,6 +62,12 @@ def load_outcomes(name: str, stored: DataFrame, judged: DataFrame) -> DataFrame:
             .select(*key, statut.alias("statut"), F.when(F.col("_stored").isNull(), F.col("w")).alias("w")))
 
 
+def append_new(rows: DataFrame, name: str, key: list[str], root: str) -> None:
+    """Add the rows whose key a stored ``ref`` table lacks."""
+    present = catalog.read_layer(rows.sparkSession, f"ref.{name}", root).select(*key)
+    catalog.append(rows.join(present, key, "left_anti").checkpoint(), f"ref.{name}", root)
+
+
 def keep_aside(name: str, judged: DataFrame, stored: DataFrame, root: str) -> None:
     """Store the refused rows of new keys as JSON with their reasons, each distinct row once."""
     columns = [c for c, _ in SCHEMAS[name]]
@@ -71,6 +77,23 @@ def keep_aside(name: str, judged: DataFrame, stored: DataFrame, root: str) -> No
     catalog.append(rows.join(before.select("ligne", "recu_le"), ["ligne", "recu_le"], "left_anti").checkpoint(), "ref.rejets", root)
 
 
+def loads(t: Tables, names: tuple[str, ...] = tuple(MASTER_KEYS)) -> dict[str, tuple[DataFrame, DataFrame, DataFrame]]:
+    """For each table, parents first: its judged incoming rows, their outcomes and the rows to add."""
+    checkpoint_dir(t.spark)
+    known: dict[str, DataFrame] = {}
+    out = {}
+    for name in names:
+        stored, key, columns = getattr(t, name), MASTER_KEYS[name], [c for c, _ in SCHEMAS[name]]
+        # Judged once: the outcome, the refused rows and the later tables all read it.
+        judged = judged_rows(name, getattr(t, f"{name}_import"), known).checkpoint()
+        outcomes = load_outcomes(name, stored, judged).checkpoint()
+        added = outcomes.where("statut = 'ajoute'").select(*[F.col(c if c in key else f"w.{c}").alias(c) for c in columns])
+        out[name] = judged, outcomes, added
+        if len(key) == 1:
+            known[name] = stored.select(F.col(key[0]).alias("k")).union(added.select(*key)).where("k IS NOT NULL").distinct()
+    return out
+
+
 def reference_data_load(spark: SparkSession, tables_dir: str, root: str | None = None) -> DataFrame:
     """Load the import batches of all master tables and tell what became of each incoming key.
 
@@ -80,22 +103,13 @@ def reference_data_load(spark: SparkSession, tables_dir: str, root: str | None =
     """
     t = Tables(spark, tables_dir)
     root = root or catalog.source_root(spark, tables_dir)
-    checkpoint_dir(spark)
     catalog.bootstrap(spark, root)
     load_master_tables(t, root)
-    known: dict[str, DataFrame] = {}
     report = []
-    for name, key in MASTER_KEYS.items():
-        stored, values = getattr(t, name), [c for c, _ in SCHEMAS[name] if c not in MASTER_KEYS[name]]
-        # Judged once: the outcome, the stored rows and the later tables all read it.
-        judged = judged_rows(name, getattr(t, f"{name}_import"), known).checkpoint()
-        outcomes = load_outcomes(name, stored, judged).checkpoint()
-        added = outcomes.where("statut = 'ajoute'").select(*key, *[F.col(f"w.{c}").alias(c) for c in values])
-        present = catalog.read_layer(spark, f"ref.{name}", root).select(*key)
-        catalog.append(added.join(present, key, "left_anti").checkpoint(), f"ref.{name}", root)
-        keep_aside(name, judged, stored, root)
-        if len(key) == 1:
-            known[name] = stored.select(F.col(key[0]).alias("k")).union(added.select(*key)).where("k IS NOT NULL").distinct()
+    for name, (judged, outcomes, added) in loads(t).items():
+        key, values = MASTER_KEYS[name], [c for c, _ in SCHEMAS[name] if c not in MASTER_KEYS[name]]
+        append_new(added, name, key, root)
+        keep_aside(name, judged, getattr(t, name), root)
         texts = F.array(*[F.col(f"w.{c}").cast("string") for c in values])
         report.append(outcomes.select(
             F.lit(name).alias("table_cible"), F.concat_ws("|", *[_text(k, k) for k in key]).alias("cle"), "statut",

@@ -88,10 +88,13 @@ TABLES: tuple[TableDef, ...] = (
         ("session", "string")), RUN),
 )
 
-# Bookkeeping of loads, kept beside the layers' own tables: refused rows, files whose lines are in bronze.
+# Kept beside the layers' own tables: refused rows, versions of students, files whose lines are in bronze.
 LOAD_TABLES: tuple[TableDef, ...] = (
     TableDef("ref", "rejets", (
         ("table_cible", "string"), ("ligne", "string"), ("recu_le", "timestamp"), ("motifs", "array<string>"))),
+    TableDef("ref", "etudiant_versions", (
+        ("numero_et", "string"), ("nom", "string"), ("prenom", "string"), ("filiere", "string"), ("niveau", "string"),
+        ("valide_du", "timestamp"))),
     TableDef("ref", "fichiers_charges", (("fichier_source", "string"), ("fichier_id", "bigint"))),
     TableDef("ref", "sources_chargees", (
         ("chemin", "string"), ("taille", "bigint"), ("modifie_le", "timestamp"))),
