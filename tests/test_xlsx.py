@@ -102,3 +102,10 @@ def test_no_damage_raises():
             for name in old.namelist():
                 new.writestr(name, old.read(name).replace(b"UTF-8", encoding.encode()))
         assert xlsx.decode_sheet(out.getvalue())[0] is False
+
+
+def test_line_ends_come_back_as_written():
+    # Made-up cells: a bare carriage return, a line feed and both.
+    cells = ["a\rb", "c\nd", "e\r\nf", "g", "h", None, None, None]
+    _, _, lines = xlsx.decode_sheet(xlsx.write_workbook(["", "", ""], [cells]))
+    assert [list(values)[:3] for _, values in lines] == [cells[:3]]
