@@ -77,11 +77,15 @@ def repeated_keys(df: DataFrame, table: str, key: list[str]) -> DataFrame:
 
 def orphans(child: DataFrame, column: str, parent: DataFrame, parent_column: str,
             link: str) -> DataFrame:
-    """Distinct non-null child values with no parent, with the child rows carrying them."""
+    """Distinct non-null child values with no parent, with the child rows carrying them.
+
+    Child rows are counted before the join, so a value that most of them carry
+    meets the parents as one row.
+    """
     parents = parent.select(F.col(parent_column).alias(column))
-    return (child.where(F.col(column).isNotNull()).select(column)
-            .join(parents, column, "left_anti")
+    return (child.where(F.col(column).isNotNull())
             .groupBy(column).agg(F.count(F.lit(1)).alias("n"))
+            .join(parents, column, "left_anti")
             .select(F.lit(link).alias("lien"), F.col(column).cast("string").alias("valeur"), "n"))
 
 
