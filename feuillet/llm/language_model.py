@@ -1,18 +1,25 @@
 """Scoring texts with a weighted back-off automaton learned from the corpus.
 
-States are the word sequences (none, one or two words) that training saw twice or
-more.  A known continuation is an arc with its discounted log-probability; any
-other word takes the state's failure arc, with its back-off weight, to the state
-one word shorter, and at last to the smoothed word counts.  The state at a place
-is the longest known sequence before it.
-
-The automaton grows with the corpus, so no worker holds all of it.  The score of
-a text is written as a sum over its words, pairs and triples: a state adds the
-weight of its failure arc, and an arc adds what its log-probability is above the
-way over the failure arc.  Sequences are dealt by hash into buckets of bounded
-size, for counting and for looking up these weights.  They travel as arrays, one
-for each slice of texts and bucket.  Frequent words, of which only 1 / WORD_SHARE
-can exist, are looked up where the text is read.
+States are the sequences of none, one or two words that training holds.  A known
+continuation is an arc with its smoothed log-probability; for any other word the
+state's failure arc leads, with its weight, to the state one word shorter, and at
+last to the smoothed word counts.  A text is read once from left to right: the
+walk carries the state and adds up the weights it passes.
+
+The automaton grows with the corpus, so no worker holds all of it.  Each part of
+the corpus (some two million tokens) asks for the counts of the distinct sequences
+in its own texts, builds the small automaton that they form, and walks its texts.
+One exchange both adds up and answers: a part sends each of its sequences once,
+with its count in the part's training texts, to the range of hashes it falls in;
+the range adds up the counts of all parts and sends every part its totals.  So no
+sequence is hot, and every range holds a bounded number of them.
+
+With c for counts, a word w has after the words h, of which h' is the last part:
+
+    p(w | h) = l * c(h w) / c(h) + (1 - l) * p(w | h'),   l = (c(h) - 1) / (c(h) - 1 + TRUST)
+
+These add up to one.  A sequence seen once says nothing about what follows it, so
+text that is unlike all other text gains nothing from having been in training.
 """
 
 from __future__ import annotations
@@ -21,18 +28,18 @@ from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..session import ship_package
-from .corpus import cut, read_table
+from .corpus import read_table
 from .words import SLICE_BYTES, mix, slices, text_bytes, word_hashes
 
-WORD_SHARE = 1e-6      # of all tokens, for words that every worker knows
-LEAST = 2              # times that training has a known sequence
-BUCKET_TOKENS = 1 << 20
-DISCOUNT = 0.75
-ADDED = 0.1            # to each word count
+PART_TOKENS = 1 << 21   # asked for and walked in one place; a longer text stands alone
+RANGE_TOKENS = 1 << 20  # of the corpus for each range of hashes
+RUN = 256               # tokens that one walk reads; a part's walks advance together
+TRUST = 5.0             # sightings after which a state weighs as much as the shorter one
+ADDED = 0.1             # to each word count
 
 BEGIN, END = np.uint64(0x5BD1E995A5A5A5A5), np.uint64(0x2545F4914F6CDD1D)
 
@@ -50,229 +57,204 @@ def _tokens(texts: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
         yield out, at
 
 
-def _pair(a: np.ndarray, b: np.ndarray) -> np.ndarray:
-    return mix(a * np.uint64(3) + b)
-
-
-def _before(tokens: np.ndarray, at: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """The last word before each token, the last two as one hash, and whether there are two.
-
-    BEGIN stands before the first word of a text.
-    """
-    one = np.concatenate([[BEGIN], tokens[:-1]])
-    one[at[:-1]] = BEGIN
-    two = np.concatenate([[BEGIN], one[:-1]])
-    has_two = np.ones(len(tokens), bool)
-    has_two[at[:-1]] = False
-    return one, _pair(two, one), has_two
-
-
 def _count_words(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Distinct words of each batch with their counts in training texts and in all."""
     for batch in batches:
-        found = [t for t, _ in _tokens(batch.column(0))]
+        found = list(_tokens(batch.column(1)))
         if found:
-            words, times = np.unique(np.concatenate(found), return_counts=True)
-            yield pa.RecordBatch.from_arrays([pa.array(words.view(np.int64)), pa.array(times)], ["word", "times"])
-
-
-def _sequences(tokens: np.ndarray, at: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-    """Hash of every pair and triple, of its state, of itself without its first word, and the place of its last word."""
-    one, two, has_two = _before(tokens, at)
-    pair, last = _pair(one, tokens), np.flatnonzero(has_two)
-    return (np.concatenate([pair, _pair(two[last], tokens[last])]), np.concatenate([one, two[last]]),
-            np.concatenate([tokens, pair[last]]), np.concatenate([np.arange(len(tokens)), last]))
+            words, which = np.unique(np.concatenate([t for t, _ in found]), return_inverse=True)
+            learn = np.repeat(batch.column(0).to_numpy(zero_copy_only=False), np.concatenate([np.diff(at) for _, at in found]))
+            counts = [np.bincount(x, minlength=len(words)) for x in (which[learn], which)]
+            yield pa.RecordBatch.from_arrays([pa.array(words.view(np.int64)), *map(pa.array, counts)], ["word", "learned", "found"])
 
 
-def _deal(keys: np.ndarray, buckets: int, *columns: np.ndarray) -> Iterator[tuple]:
-    """Bucket, keys and columns (as bytes) of each bucket that has keys."""
-    bucket = (keys % np.uint64(buckets)).astype(np.uint16 if buckets <= 1 << 16 else np.uint32)
-    order = np.argsort(bucket, kind="stable")
-    edges = np.concatenate([[0], np.cumsum(np.bincount(bucket, minlength=buckets))])
-    columns = [c[order] for c in (keys, *columns)]
-    for k in np.flatnonzero(np.diff(edges)).tolist():
-        yield k, *(c[edges[k]:edges[k + 1]].tobytes() for c in columns)
+def _pack(values: np.ndarray) -> bytes:
+    """Numbers as compressed bytes, equal places of all numbers side by side."""
+    planes = np.ascontiguousarray(values.view(np.uint8).reshape(len(values), values.itemsize).T)
+    return len(values).to_bytes(8, "little") + pa.compress(planes.tobytes(), "zstd", asbytes=True)
 
 
-def _joined(column: pa.ChunkedArray, kind: type) -> np.ndarray:
-    return np.frombuffer(b"".join(column.to_pylist()), kind)
+def _unpack(data: bytes, kind: type) -> np.ndarray:
+    n, size = int.from_bytes(data[:8], "little"), np.dtype(kind).itemsize
+    planes = pa.decompress(data[8:], n * size, "zstd", asbytes=True)
+    return np.ascontiguousarray(np.frombuffer(planes, np.uint8).reshape(size, n).T).view(kind).reshape(n)
 
 
-def _batch(rows: list[tuple], schema: pa.Schema) -> pa.RecordBatch:
-    return pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*rows), schema.types)], schema=schema)
+def _steps(keys: np.ndarray) -> np.ndarray:
+    """Sorted numbers as differences; np.cumsum undoes it."""
+    return np.diff(keys, prepend=np.uint64(0))
 
 
-def count_sequences(training: DataFrame, buckets: int) -> DataFrame:
-    """key, state, shorter and count of every pair and triple that the texts hold LEAST times or more."""
-    sent = pa.schema([("bucket", pa.int32()), *((c, pa.binary()) for c in ("key", "state", "shorter", "times"))])
-
-    def deal(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for tokens, at in _tokens(batch.column(0)):
-                key, state, shorter, _ = _sequences(tokens, at)
-                key, first, times = np.unique(key, return_index=True, return_counts=True)
-                yield _batch(list(_deal(key, buckets, state[first], shorter[first], times.astype(np.uint32))), sent)
+def _sequences(words: np.ndarray, token: np.ndarray, at: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """Sorted hashes of the distinct words, pairs and triples of texts, and the places of each in them.
 
-    def add_up(table: pa.Table) -> pa.Table:
-        key, first, which = np.unique(_joined(table["key"], np.uint64), return_index=True, return_inverse=True)
-        count = np.bincount(which, _joined(table["times"], np.uint32), len(key)).astype(np.int64)
-        known = count >= LEAST
-        first = first[known]
-        return pa.table({"key": key[known].view(np.int64), "state": _joined(table["state"], np.int64)[first],
-                         "shorter": _joined(table["shorter"], np.int64)[first], "count": count[known]})
-
-    return training.mapInArrow(deal, "bucket int, key binary, state binary, shorter binary, times binary") \
-        .groupBy("bucket").applyInArrow(add_up, "key bigint, state bigint, shorter bigint, count bigint")
-
-
-def build_automaton(words: DataFrame, sequences: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Arcs and failure arcs, each with key and weight.
-
-    ``words`` has key, count and share, ``sequences`` what count_sequences returns.
-    A known sequence has a known state and is known without its first word too.
+    ``token`` numbers the words of the texts, ``at`` are the texts' offsets.  BEGIN
+    stands before the first word.  The places are those of each word, and, for each
+    token, of the pair and triple that end there (without a triple, the number of hashes).
+    """
+    tokens, first = words[token], at[:-1]
+    one = np.concatenate([[BEGIN], tokens[:-1]])
+    one[first] = BEGIN
+    pair = mix(one * np.uint64(3) + tokens)
+    triple = mix(np.concatenate([[BEGIN], pair[:-1]]) * np.uint64(3) + tokens)
+    inner = np.ones(len(tokens), bool)
+    inner[first] = False
+    keys, place = np.unique(np.concatenate([words, pair, triple[inner]]), return_inverse=True)
+    third = np.full(len(tokens), len(keys))
+    third[inner] = place[len(words) + len(tokens):]
+    return keys, place[:len(words)], place[len(words):len(words) + len(tokens)], third
+
+
+def _walk(at: np.ndarray, word: np.ndarray, pair: np.ndarray, triple: np.ndarray, known: np.ndarray,
+          arc: np.ndarray, failure: np.ndarray) -> np.ndarray:
+    """Log-probability of each text, read from left to right through the automaton.
+
+    ``word``, ``pair`` and ``triple`` name, for each token, the arcs that lead to it from
+    states of none, one and two words; the last entry of ``failure`` is the state BEGIN.
+    Long texts are read in runs.  A run starts two tokens early with the empty state:
+    as states hold two words at most, it then has the state of a walk from the start.
+    """
+    sizes = np.diff(at)
+    runs = -(-sizes // RUN)
+    text = np.repeat(np.arange(len(sizes)), runs)
+    counted = at[text] + RUN * (np.arange(len(text)) - np.repeat(np.cumsum(runs) - runs, runs))
+    begin = np.maximum(counted - 2, at[text])
+    length = np.minimum(counted + RUN, at[text + 1]) - begin
+    order = np.argsort(-length, kind="stable")
+    text, counted, begin, length = text[order], counted[order], begin[order], length[order]
+    depth = (begin == at[text]).astype(np.int8)
+    state = np.full(len(text), len(failure) - 1)
+    total = np.zeros(len(text))
+    for step in range(int(length[0])):
+        n = int(np.searchsorted(-length, -step, "left"))  # the runs that are not at their end
+        here = begin[:n] + step
+        from_two = depth[:n] == 2
+        by_triple = from_two & known[triple[here]]
+        failed = from_two & ~by_triple
+        weight = np.where(failed, failure[state[:n]], 0.0)
+        shorter = np.where(failed, word[here - 1], state[:n])
+        from_one = failed | (depth[:n] == 1)
+        by_pair = from_one & known[pair[here]]
+        weight += np.where(from_one & ~by_pair, failure[shorter], 0.0)
+        weight += arc[np.where(by_triple, triple[here], np.where(by_pair, pair[here], word[here]))]
+        total[:n] += np.where(here >= counted[:n], weight, 0.0)
+        longer = by_triple | by_pair
+        depth[:n] = np.where(longer, 2, known[word[here]])
+        state[:n] = np.where(longer, pair[here], word[here])
+    return np.bincount(text, total, len(sizes))
+
+
+def _score(words: np.ndarray, token: np.ndarray, at: np.ndarray, counts: np.ndarray, texts: int,
+           mass: float) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Known tokens, base score and score of each text, from the counts of its sequences.
+
+    ``texts`` is the number of training texts, the count of the state BEGIN.
     """
-    counts = words.select("key", "count").union(sequences.select("key", "count"))
-    begin = words.where(F.col("key") == int(END.view(np.int64))).select(F.lit(int(BEGIN.view(np.int64))), "count")
-    seen = counts.union(begin).select(F.col("key").alias("state"), F.col("count").alias("seen"))
-    arcs = cut(sequences.join(seen, "state").select(
-        "key", "state", "shorter", ((F.col("count") - DISCOUNT) / F.col("seen")).alias("share")))
-    low = words.select("key", "share").union(arcs.select("key", "share")).toDF("shorter", "low")
-    arcs = cut(arcs.join(low, "shorter").select("key", "state", "share", "low"))
-    left = lambda c: F.greatest(1 - F.sum(c), F.lit(1e-9))
-    failures = cut(arcs.groupBy("state").agg(F.log10(left("share") / left("low")).alias("weight")))
-    arcs = arcs.join(failures, "state").select("key", (F.log10("share") - F.log10("low") - F.col("weight")).alias("weight"))
-    return arcs, failures.withColumnRenamed("state", "key")
-
-
-def score_texts(docs: DataFrame, training: DataFrame) -> DataFrame:
+    keys, word, pair, triple = _sequences(words, token, at)
+    word = word[token]
+    counts = np.append(counts, texts).astype(float)
+    rest = TRUST / (np.maximum(counts - 1, 0) + TRUST)
+    single = (counts[word] + ADDED) / mass
+    chance = np.ones(len(counts))
+    chance[word] = single
+    before = np.concatenate([[len(keys)], word[:-1]])
+    before[at[:-1]] = len(keys)
+    chance[pair] = (1 - rest[before]) * counts[pair] / np.maximum(counts[before], 1) + rest[before] * single
+    inner = np.flatnonzero(triple < len(keys))
+    before = pair[inner - 1]
+    chance[triple[inner]] = (1 - rest[before]) * counts[triple[inner]] / np.maximum(counts[before], 1) \
+        + rest[before] * chance[pair[inner]]
+    known = counts > 0
+    known[-1] = False
+    return (np.add.reduceat(known[word].astype(np.int64), at[:-1]), np.add.reduceat(np.log10(single), at[:-1]),
+            _walk(at, word, pair, triple, known, np.log10(chance), np.log10(rest)))
+
+
+def score_texts(docs: DataFrame, training: Column) -> DataFrame:
     """doc_id, n_tokens, n_known, train_tokens, base_score and score of every row (doc_id, text).
 
-    ``training`` holds the column ``text``.  Tokens are the words, ASCII capitals
-    as small letters, and one end per text; a null text has only its end.
-    base_score adds log10 of the smoothed share of each token, score the
-    log-probabilities of the automaton.  Without training texts both are 0.
+    The automaton learns from the rows where ``training`` holds (not where it is
+    null).  Tokens are the words, ASCII capitals as small letters, and one end per
+    text; a null text has only its end.  base_score adds log10 of the smoothed share
+    of each token, score the weights of the walk.  Rows that share a doc_id, or have
+    none, are scored one by one.  Without training texts both scores are 0.
     """
     ship_package(docs.sparkSession)
-    training = training.select("text")
-    vocabulary = cut(training.mapInArrow(_count_words, "word bigint, times bigint")
-                     .groupBy("word").agg(F.sum("times").alias("count")))
-    total, distinct = vocabulary.agg(F.coalesce(F.sum("count"), F.lit(0)), F.count("*")).first()
-    if not total:
-        rows = docs.select("doc_id", "text").mapInArrow(_lengths, "doc_id bigint, n_tokens bigint")
-        return rows.select("doc_id", "n_tokens", *[F.lit(0).cast("bigint").alias(c) for c in ("n_known", "train_tokens")],
-                           *[F.lit(0.0).alias(c) for c in ("base_score", "score")])
-
-    buckets, mass = total // BUCKET_TOKENS + 1, total + ADDED * (distinct + 1)
-    words = vocabulary.select(F.col("word").alias("key"), "count", ((F.col("count") + ADDED) / F.lit(mass)).alias("share"))
-    arcs, failures = build_automaton(words, cut(count_sequences(training, buckets)))
-    unseen = float(np.log10(ADDED / mass))
-    frequent = F.col("count") >= WORD_SHARE * total
-    table = words.where(frequent).join(failures, "key", "left").select(
-        "key", F.log10("share"), F.coalesce("weight", F.lit(0.0))).toArrow()
-    key, single, weight = (c.to_numpy() for c in table.columns)
-    order = np.argsort(key.view(np.uint64))
-    start = failures.where(F.col("key") == int(BEGIN.view(np.int64))).first()
-    shared = docs.sparkSession.sparkContext.broadcast(
-        (key.view(np.uint64)[order], single[order], weight[order], start.weight if start else 0.0))
-
-    # Rows of a bucket: first weights (part -1), then what the slices of texts ask for.
-    # ``base`` and ``weight`` are sums by text on the way back, and ``docs`` the texts' places in their slice.
-    schema = pa.schema([("bucket", pa.int32()), ("part", pa.int64()), ("key", pa.binary()), ("docs", pa.binary()),
-                        ("known", pa.binary()), ("base", pa.binary()), ("weight", pa.binary()),
-                        ("doc_id", pa.list_(pa.int64())), ("n_tokens", pa.binary())])
-    columns = "bucket int, part bigint, key binary, docs binary, known binary, base binary, weight binary, " \
-              "doc_id array<bigint>, n_tokens binary"
-
-    def deal_weights(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            key, base, weight = (c.to_numpy() for c in batch.columns)
-            rows = [(k, -1, x, None, None, b, w, None, None) for k, x, b, w in _deal(key.view(np.uint64), buckets, base, weight)]
-            if rows:
-                yield _batch(rows, schema)
+    learn = F.coalesce(training, F.lit(False))
+    total, distinct, texts, size = docs.select(learn.alias("learn"), "text") \
+        .mapInArrow(_count_words, "word bigint, learned bigint, found bigint") \
+        .groupBy("word").agg(F.sum("learned").alias("learned"), F.sum("found").alias("found")) \
+        .agg(*[F.coalesce(c, F.lit(0)) for c in (
+            F.sum("learned"), F.count_if(F.col("learned") > 0),
+            F.sum(F.when(F.col("word") == int(END.view(np.int64)), F.col("learned"))), F.sum("found"))]).first()
+    ranges, mass = size // RANGE_TOKENS + 1, total + ADDED * (distinct + 1)
+    bounds = np.array([(k << 64) // ranges for k in range(1, ranges)], np.uint64)
+
+    # A part's sequences go to their ranges of hashes; its texts travel along in one of the rows.
+    columns = "span int, part bigint, counts binary, words binary, tokens binary, sizes binary, doc_id array<bigint>"
+    schema = pa.schema([("span", pa.int32()), ("part", pa.int64()), *((c, pa.binary()) for c in ("counts", "words", "tokens", "sizes")),
+                        ("doc_id", pa.list_(pa.int64()))])
+    asked = pa.schema([*schema, ("keys", pa.binary())])
+
+    def whole_part(waiting: list[tuple]) -> pa.RecordBatch:
+        part = waiting[0][0]
+        ids, learn, tokens, sizes = zip(*(w[1:] for w in waiting))
+        sizes = np.concatenate(sizes)
+        at = np.concatenate([[0], np.cumsum(sizes)])
+        words, token = np.unique(np.concatenate(tokens), return_inverse=True)
+        keys, word, pair, triple = _sequences(words, token, at)
+        learn = np.repeat(np.concatenate(learn), sizes)
+        times = np.bincount(np.concatenate([word[token[learn]], pair[learn], triple[learn]]), minlength=len(keys) + 1)
+        edges = [0, *np.searchsorted(keys, bounds).tolist(), len(keys)]
+        rows = [{"span": k, "part": part, "keys": _pack(_steps(keys[a:b])), "counts": _pack(times[a:b])}
+                for k, (a, b) in enumerate(zip(edges, edges[1:])) if b > a]
+        rows[part % len(rows)] |= {"words": _pack(_steps(words)), "tokens": _pack(token.astype(np.uint32)), "sizes": _pack(sizes),
+                                   "doc_id": [i for x in ids for i in x.to_pylist()]}
+        return pa.RecordBatch.from_pylist(rows, schema=asked)
 
     def ask(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        words, single, weight, start = shared.value
+        waiting, size = [], 0
         for batch in batches:
-            row, first = batch.column(0).to_numpy(), 0
-            for tokens, at in _tokens(batch.column(2)):
-                n = len(at) - 1
-                owner = np.repeat(np.arange(n, dtype=np.uint32), np.diff(at))
-                place = np.minimum(np.searchsorted(words, tokens), max(len(words) - 1, 0))
-                known = words[place] == tokens if len(words) else np.zeros(len(tokens), bool)
-                base = np.where(known, single[place], unseen) if len(words) else np.full(len(tokens), unseen)
-                fail = np.where(known, weight[place], 0.0) if len(words) else np.zeros(len(tokens))
-                key, _, _, last = _sequences(tokens, at)
-                part = int(row[first])
-                rows = [(k, part, x, d, *[None] * 5) for k, x, d in
-                        _deal(np.concatenate([tokens[~known], key]), buckets, np.concatenate([owner[~known], owner[last]]))]
-                sums = [np.add.reduceat(x, at[:-1]) for x in (known.astype(np.int64), base, fail)]
-                sums[2] += start
-                rows.append((part % buckets, part, None, np.arange(n, dtype=np.uint32).tobytes(), *(x.tobytes() for x in sums),
-                             batch.column(1)[first:first + n].to_pylist(), np.diff(at).tobytes()))
-                first += n
-                yield _batch(rows, schema)
-
-    def answer(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """Sums by slice of texts; only the weights of one bucket are held."""
-        bucket, waiting = None, []
-        for batch in batches:
-            out = []
-            for row in zip(*(c.to_pylist() for c in batch.columns)):
-                if row[0] != bucket:
-                    bucket, waiting, keys = row[0], [], None
-                if row[1] < 0:
-                    waiting.append((row[2], row[5], row[6]))
-                    continue
-                if row[2] is None:
-                    out.append(row)
-                    continue
-                if keys is None:
-                    parts = [np.frombuffer(b"".join(c), t) for c, t in zip(zip(*waiting), (np.uint64, float, float))] \
-                        or [np.zeros(0, np.uint64), np.zeros(0), np.zeros(0)]
-                    keys, which = np.unique(parts[0], return_inverse=True)
-                    base, weight = (np.bincount(which, x, len(keys)) for x in parts[1:])
-                    waiting = []
-                if not len(keys):
-                    continue
-                asked, docs = np.frombuffer(row[2], np.uint64), np.frombuffer(row[3], np.uint32)
-                place = np.minimum(np.searchsorted(keys, asked), len(keys) - 1)
-                hit = keys[place] == asked
-                place, (texts, owner) = place[hit], np.unique(docs[hit], return_inverse=True)
-                if len(texts):
-                    sums = [np.bincount(owner, x, len(texts)) for x in (base[place] > 0, base[place], weight[place])]
-                    out.append((bucket, row[1], None, texts.tobytes(), sums[0].astype(np.int64).tobytes(),
-                                sums[1].tobytes(), sums[2].tobytes(), None, None))
-            if out:
-                yield _batch(out, schema)
-
-    def add_up(table: pa.Table) -> pa.Table:
-        ids = next(x for x in table["doc_id"].to_pylist() if x is not None)
-        docs = _joined(table["docs"], np.uint32)
-        known, base, weight = (np.bincount(docs, _joined(table[c], t), len(ids))
-                               for c, t in (("known", np.int64), ("base", float), ("weight", float)))
-        sizes = next(x for x in table["n_tokens"].to_pylist() if x is not None)
-        return pa.table({"doc_id": pa.array(ids, pa.int64()), "n_tokens": np.frombuffer(sizes, np.int64),
-                         "n_known": known.astype(np.int64), "base_score": base, "score": base + weight})
-
-    zero = F.lit(0.0)
-    weights = words.where(~frequent).select("key", (F.log10("share") - unseen).alias("base"), zero.alias("weight")) \
-        .union(arcs.select("key", zero, "weight")).union(failures.select("key", zero, "weight"))
-    asked = docs.select(F.monotonically_increasing_id().alias("row"), F.col("doc_id").cast("bigint"), "text")
-    return weights.mapInArrow(deal_weights, columns).union(asked.mapInArrow(ask, columns)) \
-        .repartition("bucket").sortWithinPartitions("bucket", "part").mapInArrow(answer, columns) \
-        .select("part", "docs", "known", "base", "weight", "doc_id", "n_tokens").groupBy("part") \
-        .applyInArrow(add_up, "doc_id bigint, n_tokens bigint, n_known bigint, base_score double, score double") \
-        .select("doc_id", "n_tokens", "n_known", F.lit(total).cast("bigint").alias("train_tokens"), "base_score", "score")
-
-
-def _lengths(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        sizes = [np.diff(at) for _, at in _tokens(batch.column(1))]
-        yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(np.concatenate(sizes) if sizes else np.zeros(0, np.int64))],
-                                         ["doc_id", "n_tokens"])
+            row, learn, first = batch.column(0).to_numpy(), batch.column(1).to_numpy(zero_copy_only=False), 0
+            for tokens, at in _tokens(batch.column(3)):
+                last = first + len(at) - 1
+                waiting.append((int(row[first]), batch.column(2)[first:last], learn[first:last], tokens, np.diff(at)))
+                first, size = last, size + len(tokens)
+                if size >= PART_TOKENS:
+                    yield whole_part(waiting)
+                    waiting, size = [], 0
+        if waiting:
+            yield whole_part(waiting)
+
+    def answer(table: pa.Table) -> pa.Table:
+        """The counts of one range added up, for each part in the order it asked."""
+        keys = [np.cumsum(_unpack(x, np.uint64), dtype=np.uint64) for x in table["keys"].to_pylist()]
+        times = np.concatenate([_unpack(x, np.int64) for x in table["counts"].to_pylist()])
+        edges = np.cumsum([len(k) for k in keys])[:-1]
+        _, which = np.unique(np.concatenate(keys), return_inverse=True)
+        counts = np.split(np.bincount(which, times).astype(np.int64)[which], edges)
+        return table.drop_columns("keys").set_column(2, "counts", pa.array([_pack(c) for c in counts], pa.binary()))
+
+    def walk(table: pa.Table) -> pa.Table:
+        rows = sorted(table.to_pylist(), key=lambda r: r["span"])
+        counts = np.concatenate([_unpack(r["counts"], np.int64) for r in rows])
+        texts_row = next(r for r in rows if r["words"] is not None)
+        sizes = _unpack(texts_row["sizes"], np.int64)
+        words = np.cumsum(_unpack(texts_row["words"], np.uint64), dtype=np.uint64)
+        scores = _score(words, _unpack(texts_row["tokens"], np.uint32), np.concatenate([[0], np.cumsum(sizes)]), counts, texts, mass)
+        return pa.table([pa.array(texts_row["doc_id"], pa.int64()), sizes, *scores],
+                        ["doc_id", "n_tokens", "n_known", "base_score", "score"])
+
+    rows = docs.select(F.monotonically_increasing_id().alias("row"), learn.alias("learn"), F.col("doc_id").cast("bigint"), "text")
+    scores = rows.mapInArrow(ask, columns + ", keys binary").groupBy("span").applyInArrow(answer, columns) \
+        .groupBy("part").applyInArrow(walk, "doc_id bigint, n_tokens bigint, n_known bigint, base_score double, score double")
+    value = (lambda c: F.col(c)) if total else (lambda c: F.lit(0.0).alias(c))
+    return scores.select("doc_id", "n_tokens", "n_known", F.lit(total).cast("bigint").alias("train_tokens"),
+                         value("base_score"), value("score"))
 
 
 def document_scores(spark: SparkSession, folder: str) -> DataFrame:
     """Score every document with a model of nine tenths of them, chosen by a checksum of the id."""
+    held_out = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 10 == 0
     docs = read_table(spark, folder, "documents").select("doc_id", "text")
-    held_out = lambda: F.crc32(F.col("doc_id").cast("string").cast("binary")) % 10 == 0
-    return score_texts(docs, docs.where(~held_out())).withColumn("held_out", held_out())
+    return score_texts(docs, ~held_out).withColumn("held_out", held_out)

@@ -163,13 +163,13 @@ def test_scores_and_base(documents):
     training = {i for i in texts if i % 3}
     counts = Counter(w for i in training for w in tokens[i])
     total = sum(counts.values())
-    got = by_id(language_model.score_texts(documents, documents.where("doc_id % 3 <> 0")))
+    got = by_id(language_model.score_texts(documents, F.expr("doc_id % 3 <> 0")))
     for i, w in tokens.items():
         base = sum(math.log10((counts[x] + .1) / (total + .1 * (len(counts) + 1))) for x in w)
         assert (got[i].n_tokens, got[i].n_known, got[i].train_tokens) == (len(w), sum(counts[x] > 0 for x in w), total)
         assert got[i].base_score == pytest.approx(base)
     assert sum(r.score for r in got.values()) > sum(r.base_score for r in got.values())
-    assert {r.score for r in language_model.score_texts(documents, documents.limit(0)).collect()} == {0.0}
+    assert {r.score for r in language_model.score_texts(documents, F.lit(False)).collect()} == {0.0}
 
 
 def back_off(texts: list[list]):
@@ -180,36 +180,29 @@ def back_off(texts: list[list]):
         counts.update(tuple(w[k:k + n]) for n in (1, 2, 3) for k in range(len(w) - n + 1))
     words = [k[0] for k in counts if len(k) == 1 and k != ("begin",)]
     total = sum(counts[w,] for w in words)
-    after = {}
-    for k, n in counts.items():
-        if len(k) > 1 and n > 1:
-            after.setdefault(k[:-1], {})[k[-1]] = (n - .75) / counts[k[:-1]]
-    weights = {}
 
     def probability(state, word):
         if not state:
             return (counts[word,] + .1) / (total + .1 * (len(words) + 1))
-        arcs = after.get(state)
-        if arcs is None:
-            return probability(state[1:], word)
-        if word in arcs:
-            return arcs[word]
-        if state not in weights:
-            weights[state] = (1 - sum(arcs.values())) / (1 - sum(probability(state[1:], w) for w in arcs))
-        return weights[state] * probability(state[1:], word)
+        seen, shorter = counts[state], probability(state[1:], word)
+        if not seen:
+            return shorter
+        trust = (seen - 1) / (seen - 1 + language_model.TRUST)
+        return trust * counts[*state, word] / seen + (1 - trust) * shorter
     return probability, words
 
 
-@pytest.mark.parametrize("bucket,share", [(1 << 20, 1e-6), (500, .01)])
-def test_scores_equal_the_definition(documents, spark, monkeypatch, bucket, share):
-    """Also for sequences seen twice, each time in another batch, in a corpus of any size."""
-    monkeypatch.setattr(language_model, "BUCKET_TOKENS", bucket)
-    monkeypatch.setattr(language_model, "WORD_SHARE", share)
+@pytest.mark.parametrize("part,span,run", [(1 << 21, 1 << 20, 256), (300, 500, 3)])
+def test_scores_equal_the_definition(documents, monkeypatch, part, span, run):
+    """Also where texts are walked in short runs, and sequences counted in many parts and ranges."""
+    monkeypatch.setattr(language_model, "PART_TOKENS", part)
+    monkeypatch.setattr(language_model, "RANGE_TOKENS", span)
+    monkeypatch.setattr(language_model, "RUN", run)
     tokens = {i: WORD.findall(t.translate(SMALL)) + [None] for i, t in texts_of(documents).items()}
     probability, words = back_off([w for i, w in tokens.items() if i % 3])
     for state in ((), ("begin",), ("a",), ("a", "b"), ("begin", "a")):
         assert sum(probability(state, w) for w in words) == pytest.approx(1, abs=.03)  # the rest is for unseen words
-    got = by_id(language_model.score_texts(documents.repartition(7), documents.where("doc_id % 3 <> 0").repartition(5)))
+    got = by_id(language_model.score_texts(documents.repartition(7), F.expr("doc_id % 3 <> 0")))
     for i, w in tokens.items():
         line = ["begin", *w]
         want = sum(math.log10(probability(tuple(line[max(0, k - 2):k]), line[k])) for k in range(1, len(line)))
@@ -218,17 +211,23 @@ def test_scores_equal_the_definition(documents, spark, monkeypatch, bucket, shar
 
 def test_sequences_seen_twice_are_known_in_a_large_corpus(spark):
     """The words stand side by side in two of many texts, far below any fixed share of the tokens."""
-    filler = spark.range(2000).selectExpr("concat_ws(' ', transform(sequence(1, 400), i -> concat('w', (id * 7 + i * i) % 997))) AS text")
+    filler = spark.range(10, 2010).selectExpr(
+        "id AS doc_id", "concat_ws(' ', transform(sequence(1, 400), i -> concat('w', (id * 7 + i * i) % 997))) AS text")
     pair = spark.createDataFrame([(1, "left right"), (2, "left right")], "doc_id bigint, text string")
-    for row in language_model.score_texts(pair, filler.union(pair.select("text")).repartition(4)).collect():
-        assert row.score - row.base_score > 9
+    got = by_id(language_model.score_texts(filler.union(pair).repartition(4), F.lit(True)))
+    for i in (1, 2):
+        assert got[i].score - got[i].base_score > 9
 
 
-def test_sequence_counts_do_not_depend_on_batches(spark):
-    """A pair that each batch holds once, among very many other words, counts in full."""
+def test_sequence_counts_do_not_depend_on_parts(spark):
+    """A pair that each part holds once, among very many other words, counts in full."""
     filler = "concat_ws(' ', transform(sequence(1, 1700000), i -> 'w')) || ' left right'"
-    texts = spark.range(0, 3, 1, 3).selectExpr(f"{filler} AS text")
-    assert sorted(r["count"] for r in language_model.count_sequences(texts, 2).collect())[:3] == [3, 3, 3]
+    texts = spark.range(0, 3, 1, 3).selectExpr("id AS doc_id", f"{filler} AS text")
+    short = spark.createDataFrame([(9, "left right")], "doc_id bigint, text string")
+    got = by_id(language_model.score_texts(texts.union(short), F.expr("doc_id < 9")))[9]
+    probability, _ = back_off([["w"] * 1700000 + ["left", "right", None]] * 3)
+    want = [probability(("begin",), "left"), probability(("begin", "left"), "right"), probability(("left", "right"), None)]
+    assert got.score == pytest.approx(sum(map(math.log10, want)))
 
 
 def test_vectors_equal_all_pairs(spark, monkeypatch):
