@@ -25,6 +25,7 @@ text that is unlike all other text gains nothing from having been in training.
 from __future__ import annotations
 
 from collections.abc import Iterable, Iterator
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -38,8 +39,9 @@ from .words import SLICE_BYTES, mix, slices, text_bytes, word_hashes
 PART_TOKENS = 1 << 21   # asked for and walked in one place; a longer text stands alone
 RANGE_TOKENS = 1 << 20  # of the corpus for each range of hashes
 RUN = 256               # tokens that one walk reads; a part's walks advance together
-TRUST = 5.0             # sightings after which a state weighs as much as the shorter one
+TRUST = 60.0            # sightings after which a state weighs as much as the shorter one
 ADDED = 0.1             # to each word count
+SCORES = ("base_score", "score", "unlearned_score")
 
 BEGIN, END = np.uint64(0x5BD1E995A5A5A5A5), np.uint64(0x2545F4914F6CDD1D)
 
@@ -106,20 +108,20 @@ def _sequences(words: np.ndarray, token: np.ndarray, at: np.ndarray) -> tuple[np
 
 
 def _walk(at: np.ndarray, word: np.ndarray, pair: np.ndarray, triple: np.ndarray, known: np.ndarray,
-          arc: np.ndarray, failure: np.ndarray) -> np.ndarray:
+          arc: np.ndarray, failure: np.ndarray, run: int) -> np.ndarray:
     """Log-probability of each text, read from left to right through the automaton.
 
     ``word``, ``pair`` and ``triple`` name, for each token, the arcs that lead to it from
     states of none, one and two words; the last entry of ``failure`` is the state BEGIN.
-    Long texts are read in runs.  A run starts two tokens early with the empty state:
+    Long texts are read in runs of ``run`` tokens.  A run starts two tokens early with the empty state:
     as states hold two words at most, it then has the state of a walk from the start.
     """
     sizes = np.diff(at)
-    runs = -(-sizes // RUN)
+    runs = -(-sizes // run)
     text = np.repeat(np.arange(len(sizes)), runs)
-    counted = at[text] + RUN * (np.arange(len(text)) - np.repeat(np.cumsum(runs) - runs, runs))
+    counted = at[text] + run * (np.arange(len(text)) - np.repeat(np.cumsum(runs) - runs, runs))
     begin = np.maximum(counted - 2, at[text])
-    length = np.minimum(counted + RUN, at[text + 1]) - begin
+    length = np.minimum(counted + run, at[text + 1]) - begin
     order = np.argsort(-length, kind="stable")
     text, counted, begin, length = text[order], counted[order], begin[order], length[order]
     depth = (begin == at[text]).astype(np.int8)
@@ -144,40 +146,55 @@ def _walk(at: np.ndarray, word: np.ndarray, pair: np.ndarray, triple: np.ndarray
     return np.bincount(text, total, len(sizes))
 
 
-def _score(words: np.ndarray, token: np.ndarray, at: np.ndarray, counts: np.ndarray, texts: int,
-           mass: float) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Known tokens, base score and score of each text, from the counts of its sequences.
+class Model(NamedTuple):
+    """What every part needs to know of the whole corpus."""
 
-    ``texts`` is the number of training texts, the count of the state BEGIN.
-    """
+    texts: int    # in training, which is the count of the state BEGIN
+    mass: float   # of all smoothed word counts
+    trust: float
+    run: int
+
+
+def _score(words: np.ndarray, token: np.ndarray, at: np.ndarray, learned: np.ndarray, counts: np.ndarray,
+           model: Model) -> tuple[np.ndarray, ...]:
+    """Known tokens, base score, score and unlearned score of each text, from the counts of its sequences."""
     keys, word, pair, triple = _sequences(words, token, at)
-    word = word[token]
-    counts = np.append(counts, texts).astype(float)
-    rest = TRUST / (np.maximum(counts - 1, 0) + TRUST)
-    single = (counts[word] + ADDED) / mass
-    chance = np.ones(len(counts))
-    chance[word] = single
+    word, inner = word[token], np.flatnonzero(triple < len(keys))
     before = np.concatenate([[len(keys)], word[:-1]])
     before[at[:-1]] = len(keys)
-    chance[pair] = (1 - rest[before]) * counts[pair] / np.maximum(counts[before], 1) + rest[before] * single
-    inner = np.flatnonzero(triple < len(keys))
-    before = pair[inner - 1]
-    chance[triple[inner]] = (1 - rest[before]) * counts[triple[inner]] / np.maximum(counts[before], 1) \
-        + rest[before] * chance[pair[inner]]
-    known = counts > 0
-    known[-1] = False
-    return (np.add.reduceat(known[word].astype(np.int64), at[:-1]), np.add.reduceat(np.log10(single), at[:-1]),
-            _walk(at, word, pair, triple, known, np.log10(chance), np.log10(rest)))
+
+    def walk(counts: np.ndarray) -> np.ndarray:
+        rest = model.trust / (np.maximum(counts - 1, 0) + model.trust)
+
+        def smooth(arc: np.ndarray, state: np.ndarray, shorter: np.ndarray) -> None:
+            chance[arc] = (1 - rest[state]) * counts[arc] / np.maximum(counts[state], 1) + rest[state] * shorter
+
+        chance = np.ones(len(counts))
+        chance[word] = (counts[word] + ADDED) / model.mass
+        smooth(pair, before, chance[word])
+        smooth(triple[inner], pair[inner - 1], chance[pair[inner]])
+        known = counts > 0
+        known[-1] = False
+        return _walk(at, word, pair, triple, known, np.log10(chance), np.log10(rest), model.run)
+
+    counts = np.append(counts, model.texts).astype(float)
+    score = walk(counts)
+    return (np.add.reduceat((counts[word] > 0).astype(np.int64), at[:-1]),
+            np.add.reduceat(np.log10((counts[word] + ADDED) / model.mass), at[:-1]),
+            score, np.where(learned, walk(np.maximum(counts - 1, 0)), score) if learned.any() else score)
 
 
 def score_texts(docs: DataFrame, training: Column) -> DataFrame:
-    """doc_id, n_tokens, n_known, train_tokens, base_score and score of every row (doc_id, text).
+    """doc_id, n_tokens, n_known, train_tokens and three scores of every row (doc_id, text).
 
     The automaton learns from the rows where ``training`` holds (not where it is
     null).  Tokens are the words, ASCII capitals as small letters, and one end per
     text; a null text has only its end.  base_score adds log10 of the smoothed share
-    of each token, score the weights of the walk.  Rows that share a doc_id, or have
-    none, are scored one by one.  Without training texts both scores are 0.
+    of each token, score the weights of the walk.  A model knows its training texts
+    by heart, so unlearned_score counts each sequence of such a text once less: it
+    ranks them together with other texts, whose unlearned_score is their score.
+    Rows that share a doc_id, or have none, are scored one by one.  Without training
+    texts all scores are 0.
     """
     ship_package(docs.sparkSession)
     learn = F.coalesce(training, F.lit(False))
@@ -187,12 +204,12 @@ def score_texts(docs: DataFrame, training: Column) -> DataFrame:
         .agg(*[F.coalesce(c, F.lit(0)) for c in (
             F.sum("learned"), F.count_if(F.col("learned") > 0),
             F.sum(F.when(F.col("word") == int(END.view(np.int64)), F.col("learned"))), F.sum("found"))]).first()
-    ranges, mass = size // RANGE_TOKENS + 1, total + ADDED * (distinct + 1)
+    ranges, model = size // RANGE_TOKENS + 1, Model(texts, total + ADDED * (distinct + 1), TRUST, RUN)
     bounds = np.array([(k << 64) // ranges for k in range(1, ranges)], np.uint64)
 
     # A part's sequences go to their ranges of hashes; its texts travel along in one of the rows.
-    columns = "span int, part bigint, counts binary, words binary, tokens binary, sizes binary, doc_id array<bigint>"
-    schema = pa.schema([("span", pa.int32()), ("part", pa.int64()), *((c, pa.binary()) for c in ("counts", "words", "tokens", "sizes")),
+    columns = "span int, part bigint, counts binary, words binary, tokens binary, sizes binary, learned binary, doc_id array<bigint>"
+    schema = pa.schema([("span", pa.int32()), ("part", pa.int64()), *((c, pa.binary()) for c in ("counts", "words", "tokens", "sizes", "learned")),
                         ("doc_id", pa.list_(pa.int64()))])
     asked = pa.schema([*schema, ("keys", pa.binary())])
 
@@ -203,13 +220,14 @@ def score_texts(docs: DataFrame, training: Column) -> DataFrame:
         at = np.concatenate([[0], np.cumsum(sizes)])
         words, token = np.unique(np.concatenate(tokens), return_inverse=True)
         keys, word, pair, triple = _sequences(words, token, at)
-        learn = np.repeat(np.concatenate(learn), sizes)
+        learned = np.concatenate(learn)
+        learn = np.repeat(learned, sizes)
         times = np.bincount(np.concatenate([word[token[learn]], pair[learn], triple[learn]]), minlength=len(keys) + 1)
         edges = [0, *np.searchsorted(keys, bounds).tolist(), len(keys)]
         rows = [{"span": k, "part": part, "keys": _pack(_steps(keys[a:b])), "counts": _pack(times[a:b])}
                 for k, (a, b) in enumerate(zip(edges, edges[1:])) if b > a]
         rows[part % len(rows)] |= {"words": _pack(_steps(words)), "tokens": _pack(token.astype(np.uint32)), "sizes": _pack(sizes),
-                                   "doc_id": [i for x in ids for i in x.to_pylist()]}
+                                   "learned": _pack(learned), "doc_id": [i for x in ids for i in x.to_pylist()]}
         return pa.RecordBatch.from_pylist(rows, schema=asked)
 
     def ask(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -241,16 +259,16 @@ def score_texts(docs: DataFrame, training: Column) -> DataFrame:
         texts_row = next(r for r in rows if r["words"] is not None)
         sizes = _unpack(texts_row["sizes"], np.int64)
         words = np.cumsum(_unpack(texts_row["words"], np.uint64), dtype=np.uint64)
-        scores = _score(words, _unpack(texts_row["tokens"], np.uint32), np.concatenate([[0], np.cumsum(sizes)]), counts, texts, mass)
+        scores = _score(words, _unpack(texts_row["tokens"], np.uint32), np.concatenate([[0], np.cumsum(sizes)]),
+                        _unpack(texts_row["learned"], bool), counts, model)
         return pa.table([pa.array(texts_row["doc_id"], pa.int64()), sizes, *scores],
-                        ["doc_id", "n_tokens", "n_known", "base_score", "score"])
+                        ["doc_id", "n_tokens", "n_known", *SCORES])
 
     rows = docs.select(F.monotonically_increasing_id().alias("row"), learn.alias("learn"), F.col("doc_id").cast("bigint"), "text")
     scores = rows.mapInArrow(ask, columns + ", keys binary").groupBy("span").applyInArrow(answer, columns) \
-        .groupBy("part").applyInArrow(walk, "doc_id bigint, n_tokens bigint, n_known bigint, base_score double, score double")
-    value = (lambda c: F.col(c)) if total else (lambda c: F.lit(0.0).alias(c))
+        .groupBy("part").applyInArrow(walk, "doc_id bigint, n_tokens bigint, n_known bigint, " + ", ".join(f"{c} double" for c in SCORES))
     return scores.select("doc_id", "n_tokens", "n_known", F.lit(total).cast("bigint").alias("train_tokens"),
-                         value("base_score"), value("score"))
+                         *[F.col(c) if total else F.lit(0.0).alias(c) for c in SCORES])
 
 
 def document_scores(spark: SparkSession, folder: str) -> DataFrame:

@@ -214,9 +214,22 @@ def test_sequences_seen_twice_are_known_in_a_large_corpus(spark):
     filler = spark.range(10, 2010).selectExpr(
         "id AS doc_id", "concat_ws(' ', transform(sequence(1, 400), i -> concat('w', (id * 7 + i * i) % 997))) AS text")
     pair = spark.createDataFrame([(1, "left right"), (2, "left right")], "doc_id bigint, text string")
-    got = by_id(language_model.score_texts(filler.union(pair).repartition(4), F.lit(True)))
+    texts = filler.union(pair)
+    got = by_id(language_model.score_texts(texts.repartition(4), F.lit(True)))
+    probability, _ = back_off([t.split() + [None] for t in texts_of(texts).values()])
+    want = [probability(("begin",), "left"), probability(("begin", "left"), "right"), probability(("left", "right"), None)]
     for i in (1, 2):
-        assert got[i].score - got[i].base_score > 9
+        assert got[i].score == pytest.approx(sum(map(math.log10, want)))
+        assert got[i].score - got[i].base_score > 6
+
+
+def test_unlearned_score_forgets_the_text_itself(spark):
+    """Of two training texts, the one that nothing else resembles loses what it gained by being learned."""
+    rows = [(i, "one two three four five") for i in range(30)] + [(50, "six seven eight nine ten"), (60, "one two three nine ten")]
+    got = by_id(language_model.score_texts(spark.createDataFrame(rows, "doc_id bigint, text string"), F.expr("doc_id < 60")))
+    assert got[60].unlearned_score == got[60].score
+    assert got[50].unlearned_score < got[50].score - 1
+    assert got[0].unlearned_score == pytest.approx(got[0].score, abs=.2)
 
 
 def test_sequence_counts_do_not_depend_on_parts(spark):
