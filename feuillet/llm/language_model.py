@@ -60,14 +60,12 @@ def _tokens(texts: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
 
 
 def _count_words(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Distinct words of each batch with their counts in training texts and in all."""
+    """Distinct words of the training texts of each batch with their counts; without a word, the count of all tokens."""
     for batch in batches:
-        found = list(_tokens(batch.column(1)))
-        if found:
-            words, which = np.unique(np.concatenate([t for t, _ in found]), return_inverse=True)
-            learn = np.repeat(batch.column(0).to_numpy(zero_copy_only=False), np.concatenate([np.diff(at) for _, at in found]))
-            counts = [np.bincount(x, minlength=len(words)) for x in (which[learn], which)]
-            yield pa.RecordBatch.from_arrays([pa.array(words.view(np.int64)), *map(pa.array, counts)], ["word", "learned", "found"])
+        learned, size = batch.filter(batch.column(0)).column(1), sum(len(t) for t, _ in _tokens(batch.column(1)))
+        words, times = np.unique(np.concatenate([np.zeros(0, np.uint64), *(t for t, _ in _tokens(learned))]), return_counts=True)
+        yield pa.RecordBatch.from_arrays([pa.concat_arrays([pa.array(words.view(np.int64)), pa.nulls(1, pa.int64())]),
+                                          pa.array(np.append(times, size))], ["word", "times"])
 
 
 def _pack(values: np.ndarray) -> bytes:
@@ -87,8 +85,9 @@ def _steps(keys: np.ndarray) -> np.ndarray:
     return np.diff(keys, prepend=np.uint64(0))
 
 
-def _sequences(words: np.ndarray, token: np.ndarray, at: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-    """Sorted hashes of the distinct words, pairs and triples of texts, and the places of each in them.
+def _sequences(words: np.ndarray, token: np.ndarray, at: np.ndarray,
+               bits: int) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """Sorted hashes, of so many bits, of the distinct words, pairs and triples of texts, and the places of each in them.
 
     ``token`` numbers the words of the texts, ``at`` are the texts' offsets.  BEGIN
     stands before the first word.  The places are those of each word, and, for each
@@ -101,7 +100,7 @@ def _sequences(words: np.ndarray, token: np.ndarray, at: np.ndarray) -> tuple[np
     triple = mix(np.concatenate([[BEGIN], pair[:-1]]) * np.uint64(3) + tokens)
     inner = np.ones(len(tokens), bool)
     inner[first] = False
-    keys, place = np.unique(np.concatenate([words, pair, triple[inner]]), return_inverse=True)
+    keys, place = np.unique(np.concatenate([words, pair, triple[inner]]) >> np.uint64(64 - bits), return_inverse=True)
     third = np.full(len(tokens), len(keys))
     third[inner] = place[len(words) + len(tokens):]
     return keys, place[:len(words)], place[len(words):len(words) + len(tokens)], third
@@ -152,13 +151,16 @@ class Model(NamedTuple):
     texts: int    # in training, which is the count of the state BEGIN
     mass: float   # of all smoothed word counts
     trust: float
+    bits: int     # of the hash of a sequence
     run: int
 
 
 def _score(words: np.ndarray, token: np.ndarray, at: np.ndarray, learned: np.ndarray, counts: np.ndarray,
-           model: Model) -> tuple[np.ndarray, ...]:
+           check: int, model: Model) -> tuple[np.ndarray, ...]:
     """Known tokens, base score, score and unlearned score of each text, from the counts of its sequences."""
-    keys, word, pair, triple = _sequences(words, token, at)
+    keys, word, pair, triple = _sequences(words, token, at, model.bits)
+    if len(counts) != len(keys) or int(keys.sum().view(np.int64)) != check:
+        raise ValueError("the texts changed or changed places while they were scored; store them first")
     word, inner = word[token], np.flatnonzero(triple < len(keys))
     before = np.concatenate([[len(keys)], word[:-1]])
     before[at[:-1]] = len(keys)
@@ -175,7 +177,7 @@ def _score(words: np.ndarray, token: np.ndarray, at: np.ndarray, learned: np.nda
         smooth(triple[inner], pair[inner - 1], chance[pair[inner]])
         known = counts > 0
         known[-1] = False
-        return _walk(at, word, pair, triple, known, np.log10(chance), np.log10(rest), model.run)
+        return _walk(at, word, pair, triple, known, np.log10(chance, out=chance), np.log10(rest, out=rest), model.run)
 
     counts = np.append(counts, model.texts).astype(float)
     score = walk(counts)
@@ -193,56 +195,66 @@ def score_texts(docs: DataFrame, training: Column) -> DataFrame:
     of each token, score the weights of the walk.  A model knows its training texts
     by heart, so unlearned_score counts each sequence of such a text once less: it
     ranks them together with other texts, whose unlearned_score is their score.
+    ``docs`` is read several times and must give its rows in the same order each time,
+    as a stored table does; else the job fails.
     Rows that share a doc_id, or have none, are scored one by one.  Without training
     texts all scores are 0.
     """
     ship_package(docs.sparkSession)
     learn = F.coalesce(training, F.lit(False))
+    word, times = F.col("word"), F.col("times")
     total, distinct, texts, size = docs.select(learn.alias("learn"), "text") \
-        .mapInArrow(_count_words, "word bigint, learned bigint, found bigint") \
-        .groupBy("word").agg(F.sum("learned").alias("learned"), F.sum("found").alias("found")) \
-        .agg(*[F.coalesce(c, F.lit(0)) for c in (
-            F.sum("learned"), F.count_if(F.col("learned") > 0),
-            F.sum(F.when(F.col("word") == int(END.view(np.int64)), F.col("learned"))), F.sum("found"))]).first()
-    ranges, model = size // RANGE_TOKENS + 1, Model(texts, total + ADDED * (distinct + 1), TRUST, RUN)
-    bounds = np.array([(k << 64) // ranges for k in range(1, ranges)], np.uint64)
-
-    # A part's sequences go to their ranges of hashes; its texts travel along in one of the rows.
-    columns = "span int, part bigint, counts binary, words binary, tokens binary, sizes binary, learned binary, doc_id array<bigint>"
-    schema = pa.schema([("span", pa.int32()), ("part", pa.int64()), *((c, pa.binary()) for c in ("counts", "words", "tokens", "sizes", "learned")),
-                        ("doc_id", pa.list_(pa.int64()))])
-    asked = pa.schema([*schema, ("keys", pa.binary())])
-
-    def whole_part(waiting: list[tuple]) -> pa.RecordBatch:
-        part = waiting[0][0]
-        ids, learn, tokens, sizes = zip(*(w[1:] for w in waiting))
-        sizes = np.concatenate(sizes)
-        at = np.concatenate([[0], np.cumsum(sizes)])
-        words, token = np.unique(np.concatenate(tokens), return_inverse=True)
-        keys, word, pair, triple = _sequences(words, token, at)
-        learned = np.concatenate(learn)
-        learn = np.repeat(learned, sizes)
-        times = np.bincount(np.concatenate([word[token[learn]], pair[learn], triple[learn]]), minlength=len(keys) + 1)
-        edges = [0, *np.searchsorted(keys, bounds).tolist(), len(keys)]
-        rows = [{"span": k, "part": part, "keys": _pack(_steps(keys[a:b])), "counts": _pack(times[a:b])}
-                for k, (a, b) in enumerate(zip(edges, edges[1:])) if b > a]
-        rows[part % len(rows)] |= {"words": _pack(_steps(words)), "tokens": _pack(token.astype(np.uint32)), "sizes": _pack(sizes),
-                                   "learned": _pack(learned), "doc_id": [i for x in ids for i in x.to_pylist()]}
-        return pa.RecordBatch.from_pylist(rows, schema=asked)
-
-    def ask(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        waiting, size = [], 0
+        .mapInArrow(_count_words, "word bigint, times bigint").groupBy("word").agg(F.sum("times").alias("times")) \
+        .agg(*[F.coalesce(c, F.lit(0)) for c in (F.sum(F.when(word.isNotNull(), times)), F.count("word"), F.sum(
+            F.when(word == int(END.view(np.int64)), times)), F.sum(F.when(word.isNull(), times)))]).first()
+    ranges = size // RANGE_TOKENS + 1
+    bits = min(64, (2 * size).bit_length() + 30)  # two different sequences meet less than once in 2**30
+    model = Model(texts, total + ADDED * (distinct + 1), TRUST, bits, RUN)
+    bounds = np.array([(k << bits) // ranges for k in range(1, ranges)], np.uint64)
+
+    def parts(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple]:
+        """Number, distinct words, tokens, sizes, training marks and ids of the texts of each part."""
+        def whole() -> tuple:
+            ids, learned, tokens, sizes = zip(*waiting)
+            return part, *np.unique(np.concatenate(tokens), return_inverse=True), np.concatenate(sizes), np.concatenate(learned), \
+                [i for x in ids for i in x.to_pylist()]
+
+        part, waiting, size = None, [], 0
         for batch in batches:
-            row, learn, first = batch.column(0).to_numpy(), batch.column(1).to_numpy(zero_copy_only=False), 0
+            row, learned, first = batch.column(0).to_numpy(), batch.column(1).to_numpy(zero_copy_only=False), 0
             for tokens, at in _tokens(batch.column(3)):
                 last = first + len(at) - 1
-                waiting.append((int(row[first]), batch.column(2)[first:last], learn[first:last], tokens, np.diff(at)))
+                part = part if waiting else int(row[first])
+                waiting.append((batch.column(2)[first:last], learned[first:last], tokens, np.diff(at)))
                 first, size = last, size + len(tokens)
                 if size >= PART_TOKENS:
-                    yield whole_part(waiting)
+                    yield whole()
                     waiting, size = [], 0
         if waiting:
-            yield whole_part(waiting)
+            yield whole()
+
+    # The check sum tells whether both readings of the texts gave the same parts.
+    schema = pa.schema([("part", pa.int64()), ("span", pa.int32()), ("counts", pa.binary()), ("check", pa.int64()),
+                        *((c, pa.binary()) for c in ("words", "tokens", "sizes", "learned")), ("doc_id", pa.list_(pa.int64()))])
+    asked = "part bigint, span int, counts binary, check bigint"
+    columns = asked + ", words binary, tokens binary, sizes binary, learned binary, doc_id array<bigint>"
+
+    def ask(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """The sequences of each part, with their counts in training, by range of hashes."""
+        for part, words, token, sizes, learned, _ in parts(batches):
+            keys, word, pair, triple = _sequences(words, token, np.concatenate([[0], np.cumsum(sizes)]), model.bits)
+            learn = np.repeat(learned, sizes)
+            times = np.bincount(np.concatenate([word[token[learn]], pair[learn], triple[learn]]), minlength=len(keys) + 1)
+            edges, check = [0, *np.searchsorted(keys, bounds).tolist(), len(keys)], int(keys.sum().view(np.int64))
+            rows = [(part, k, _pack(times[a:b]), check, _pack(_steps(keys[a:b]))) for k, (a, b) in enumerate(zip(edges, edges[1:])) if b > a]
+            yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*rows), [*schema.types[:4], pa.binary()])],
+                                             [*schema.names[:4], "keys"])
+
+    def send_texts(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for part, words, token, sizes, learned, ids in parts(batches):
+            yield pa.RecordBatch.from_pylist([{
+                "part": part, "words": _pack(_steps(words)), "tokens": _pack(token.astype(np.uint32)), "sizes": _pack(sizes),
+                "learned": _pack(learned), "doc_id": ids}], schema=schema)
 
     def answer(table: pa.Table) -> pa.Table:
         """The counts of one range added up, for each part in the order it asked."""
@@ -254,19 +266,19 @@ def score_texts(docs: DataFrame, training: Column) -> DataFrame:
         return table.drop_columns("keys").set_column(2, "counts", pa.array([_pack(c) for c in counts], pa.binary()))
 
     def walk(table: pa.Table) -> pa.Table:
-        rows = sorted(table.to_pylist(), key=lambda r: r["span"])
-        counts = np.concatenate([_unpack(r["counts"], np.int64) for r in rows])
-        texts_row = next(r for r in rows if r["words"] is not None)
-        sizes = _unpack(texts_row["sizes"], np.int64)
-        words = np.cumsum(_unpack(texts_row["words"], np.uint64), dtype=np.uint64)
-        scores = _score(words, _unpack(texts_row["tokens"], np.uint32), np.concatenate([[0], np.cumsum(sizes)]),
-                        _unpack(texts_row["learned"], bool), counts, model)
-        return pa.table([pa.array(texts_row["doc_id"], pa.int64()), sizes, *scores],
-                        ["doc_id", "n_tokens", "n_known", *SCORES])
+        rows = sorted(table.to_pylist(), key=lambda r: -1 if r["span"] is None else r["span"])
+        texts = rows.pop(0)
+        sizes = _unpack(texts["sizes"], np.int64)
+        words = np.cumsum(_unpack(texts["words"], np.uint64), dtype=np.uint64)
+        scores = _score(words, _unpack(texts["tokens"], np.uint32), np.concatenate([[0], np.cumsum(sizes)]),
+                        _unpack(texts["learned"], bool), np.concatenate([_unpack(r["counts"], np.int64) for r in rows]),
+                        rows[0]["check"], model)
+        return pa.table([pa.array(texts["doc_id"], pa.int64()), sizes, *scores], ["doc_id", "n_tokens", "n_known", *SCORES])
 
     rows = docs.select(F.monotonically_increasing_id().alias("row"), learn.alias("learn"), F.col("doc_id").cast("bigint"), "text")
-    scores = rows.mapInArrow(ask, columns + ", keys binary").groupBy("span").applyInArrow(answer, columns) \
-        .groupBy("part").applyInArrow(walk, "doc_id bigint, n_tokens bigint, n_known bigint, " + ", ".join(f"{c} double" for c in SCORES))
+    counts = rows.mapInArrow(ask, asked + ", keys binary").groupBy("span").applyInArrow(answer, asked)
+    scores = counts.unionByName(rows.mapInArrow(send_texts, columns), allowMissingColumns=True).groupBy("part") \
+        .applyInArrow(walk, "doc_id bigint, n_tokens bigint, n_known bigint, " + ", ".join(f"{c} double" for c in SCORES))
     return scores.select("doc_id", "n_tokens", "n_known", F.lit(total).cast("bigint").alias("train_tokens"),
                          *[F.col(c) if total else F.lit(0.0).alias(c) for c in SCORES])
 
