@@ -19,11 +19,15 @@ OPTIONS = {"driver": "org.apache.derby.jdbc.EmbeddedDriver"}
 def test_partitioned_jdbc_reads_match_parquet(spark, small, scratch):
     t = Tables(spark, small)
     for name in MASTER_TABLES:
-        getattr(t, name).write.format("jdbc").option("url", URL).option("dbtable", name) \
-            .option("driver", OPTIONS["driver"]).mode("overwrite").save()
+        writer = getattr(t, name).write.format("jdbc").option("url", URL).option("dbtable", name) \
+            .option("driver", OPTIONS["driver"])
+        if name == "etudiant":
+            writer = writer.option("createTableColumnTypes", "numero_et VARCHAR(64)")
+        writer.mode("overwrite").save()
     for name in MASTER_TABLES:
         got = jdbc.read_jdbc_table(spark, URL, name, options=OPTIONS, slices=4)
         assert got.schema == getattr(t, name).schema
+        assert got.rdd.getNumPartitions() == 4, name
         a = sorted(oracle.rows_of_spark(got), key=repr)
         b = sorted(oracle.rows_of_spark(getattr(t, name)), key=repr)
         assert a == b, name
