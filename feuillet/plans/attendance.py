@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from feuillet.functions import columns as C
 from feuillet.operators import attendance as A
 from feuillet.operators import rosters as R
+from feuillet.operators.proposals import propose_students
 from feuillet.operators.returns import teacher_return_rates
 from feuillet.plans import sqlparts as Q
 from feuillet.plans.manifest import manifest, manifest_of_runs
@@ -186,6 +187,12 @@ def unresolved_lines_by_course(spark: SparkSession, tables_dir: str) -> DataFram
                       C.percentage("nb_non_resolues", "nb_lignes").alias("part"))
 
 
+def unresolved_line_proposals(spark: SparkSession, tables_dir: str, edits: int = 3) -> DataFrame:
+    """For each sheet line without a student, the closest name among the enrolled who are not on that sheet."""
+    t = Tables(spark, tables_dir)
+    return propose_students(t.emargement_raw, R.course_rosters(t.inscription, t.etudiant), edits)
+
+
 def late_enrolments(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Facts on sheets dated before the student's enrolment in the course."""
     t = Tables(spark, tables_dir)
