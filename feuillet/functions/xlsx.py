@@ -265,6 +265,12 @@ def _read_cells(data: bytes, max_unpacked: int) -> dict[int, dict[int, str]]:
     return rows
 
 
+def sheet_headings(data: bytes, max_unpacked: int | None = None) -> tuple[str, str]:
+    """Text of the first two heading lines (A1 and A2) of a readable sheet."""
+    rows = read_cells(data, max_unpacked)
+    return rows.get(1, {}).get(1, ""), rows.get(2, {}).get(1, "")
+
+
 def decode_sheet(data: bytes, max_unpacked: int | None = None):
     """Read a returned sheet.
 

@@ -44,29 +44,33 @@ def with_contents(files: DataFrame, fichier_recu: DataFrame) -> DataFrame:
     return files.join(fichier_recu.select("fichier_id", "contenu"), "fichier_id", "inner")
 
 
-def decoded_states(files: DataFrame, fichier_recu: DataFrame,
-                   max_unpacked: int | None = None) -> DataFrame:
-    """Readability flags and lines of the non-empty files among ``files`` (by fichier_id)."""
-    to_decode = with_contents(files.where(F.col("taille") > 0).select("fichier_id"),
-                              fichier_recu)
-    return decode_files(to_decode, max_unpacked) if max_unpacked else decode_files(to_decode)
+def decoded_files(files: DataFrame, fichier_recu: DataFrame, max_unpacked: int | None = None,
+                  with_lines: bool = True) -> DataFrame:
+    """Decoded rows of the non-empty files among ``files`` (by fichier_id)."""
+    to_decode = with_contents(files.where(F.col("taille") > 0).select("fichier_id"), fichier_recu)
+    return decode_files(to_decode, max_unpacked, with_lines)
+
+
+def decoded_states(files: DataFrame, fichier_recu: DataFrame, max_unpacked: int | None = None) -> DataFrame:
+    """Readability flags of the non-empty files among ``files`` (by fichier_id)."""
+    return file_states(decoded_files(files, fichier_recu, max_unpacked, with_lines=False))
+
+
+def file_states(contents: DataFrame) -> DataFrame:
+    """The flags of each decoded file."""
+    return contents.where("sheet_row = 0").select("fichier_id", "readable", "has_lines")
 
 
 def label_files(expected: DataFrame, files: DataFrame) -> DataFrame:
     """Status of every expected sheet and stray file.
 
     ``files``: latest file per (date_jour, session, nom_fichier) with
-    fichier_id, taille, readable, has_lines (lines optional).  Status, first
+    fichier_id, taille, readable, has_lines.  Status, first
     that applies: unexpected (no sheet), missing (no file), empty (0 bytes),
     unreadable (no workbook with the exact header), empty (no line), valid.
     """
     exp = expected.select(*RUN_KEY, F.col("file_name").alias("nom_fichier"), "cours_id",
                           "enseignant_id", F.lit(True).alias("_expected"))
-    if "lines" not in files.columns:
-        files = files.withColumn("lines", F.lit(None).cast(
-            "array<struct<sheet_row:int,numero_et_raw:string,etudiant_nom:string,"
-            "etudiant_prenom:string,filiere_raw:string,niveau_raw:string,present:string,"
-            "signature:string,remarque:string>>"))
     both = exp.join(files, FILE_KEY, "full_outer")
     status = (F.when(F.col("_expected").isNull(), F.lit("unexpected"))
               .when(F.col("fichier_id").isNull(), F.lit("missing"))
@@ -75,37 +79,31 @@ def label_files(expected: DataFrame, files: DataFrame) -> DataFrame:
               .when(~F.col("has_lines"), F.lit("empty"))
               .otherwise(F.lit("valid")))
     return both.select(*FILE_KEY, "cours_id", "enseignant_id", "fichier_id",
-                       status.alias("status"), "lines")
+                       status.alias("status"))
 
 
-def reconcile(expected: DataFrame, latest: DataFrame, fichier_recu: DataFrame,
-              max_unpacked: int | None = None) -> DataFrame:
+def expected_files(expected: DataFrame, latest: DataFrame) -> DataFrame:
+    """The latest files that bear the name of an expected sheet of their run."""
+    return latest.join(expected.select(*RUN_KEY, F.col("file_name").alias("nom_fichier")), FILE_KEY, "left_semi")
+
+
+def reconcile(expected: DataFrame, latest: DataFrame, states: DataFrame) -> DataFrame:
     """Status of every expected sheet and stray file of the collected runs.
 
     ``expected``: date_jour, session, cours_id, enseignant_id, file_name.
     ``latest``: latest receipts per (date_jour, session, nom_fichier).
-    Only files matching an expected sheet are decoded.
+    ``states``: flags of the decoded files; only those of expected sheets matter.
     """
-    names = expected.select(*RUN_KEY, F.col("file_name").alias("nom_fichier"))
-    matched = latest.join(names, FILE_KEY, "left_semi")
-    decoded = decoded_states(matched, fichier_recu, max_unpacked)
-    files = latest.select(*FILE_KEY, "fichier_id", "taille").join(decoded, "fichier_id", "left")
-    return label_files(expected, files)
-
-
-def extracted_lines(statuses: DataFrame, latest: DataFrame) -> DataFrame:
-    """Bronze rows (without id and load time) from the lines of valid files."""
-    valid = statuses.where(F.col("status") == "valid")
-    paths = latest.select("fichier_id", "chemin")
-    rows = (valid.join(paths, "fichier_id", "inner")
-            .select(*RUN_KEY, "nom_fichier", "chemin", F.explode("lines").alias("l")))
-    return rows.select(
-        *RUN_KEY, C.course_id_from_name("nom_fichier").alias("cours_id"),
-        F.col("l.etudiant_nom").alias("etudiant_nom"),
-        F.col("l.etudiant_prenom").alias("etudiant_prenom"),
-        F.col("l.present").alias("present"), F.col("l.remarque").alias("remarque"),
-        F.col("chemin").alias("fichier_source"), F.col("l.sheet_row").alias("sheet_row"),
-        F.col("l.numero_et_raw").alias("numero_et_raw"))
+    return label_files(expected, latest.select(*FILE_KEY, "fichier_id", "taille").join(states, "fichier_id", "left"))
+
+
+def extracted_lines(sheets: DataFrame, latest: DataFrame, contents: DataFrame) -> DataFrame:
+    """Bronze rows (without id and load time) of the sheets (date_jour, session, cours_id) that files hold."""
+    files = sheets.select(*RUN_KEY, "cours_id", "fichier_id").join(
+        latest.select("fichier_id", F.col("chemin").alias("fichier_source")), "fichier_id")
+    return contents.where("sheet_row > 0").join(files, "fichier_id").select(
+        *RUN_KEY, "cours_id", "etudiant_nom", "etudiant_prenom", "present", "remarque", "fichier_source", "sheet_row",
+        "numero_et_raw")
 
 
 def teacher_return_rates(expected: DataFrame, received: DataFrame) -> DataFrame:

@@ -27,9 +27,10 @@ RENDERED_SCHEMA = ("date_jour date, session string, cours_id bigint, file_name s
 WRITTEN_SCHEMA = "path string, taille bigint"
 LINE_FIELDS = ["numero_et_raw", "etudiant_nom", "etudiant_prenom", "filiere_raw", "niveau_raw",
                "present", "signature", "remarque"]
-DECODED_SCHEMA = ("fichier_id bigint, readable boolean, has_lines boolean, "
-                  "lines array<struct<sheet_row:int," + ",".join(f"{f}:string" for f in LINE_FIELDS)
-                  + ">>")
+DECODED_SCHEMA = ("fichier_id bigint, sheet_row int, readable boolean, has_lines boolean, ligne1 string, ligne2 string, "
+                  + ", ".join(f"{f} string" for f in LINE_FIELDS))
+DECODED_FIELDS = ["fichier_id", "sheet_row", "readable", "has_lines", "ligne1", "ligne2", *LINE_FIELDS]
+ROWS_PER_BATCH = 10_000  # decoded lines handed on at once
 
 
 def _render_partition(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -123,23 +124,31 @@ def write_files(files: DataFrame, root: str) -> DataFrame:
     return files.where(F.octet_length(name) <= LONGEST_NAME).select("path", "content").mapInPandas(writer, WRITTEN_SCHEMA)
 
 
-def _decoder(max_unpacked: int | None):
+def _decoder(max_unpacked: int | None, with_lines: bool):
     def decode_partition(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        rows: list[tuple] = []
         for pdf in batches:
-            ids, readable, has_lines, lines = [], [], [], []
             for fid, content in zip(pdf["fichier_id"], pdf["contenu"]):
-                ok, any_line, rows = xlsx.decode_sheet(bytes(content), max_unpacked)
-                ids.append(fid)
-                readable.append(ok)
-                has_lines.append(any_line)
-                lines.append([{"sheet_row": r, **dict(zip(LINE_FIELDS, vals))} for r, vals in rows])
-            yield pd.DataFrame({"fichier_id": ids, "readable": readable, "has_lines": has_lines,
-                                "lines": lines})
+                data = bytes(content)
+                readable, has_lines, lines = xlsx.decode_sheet(data, max_unpacked)
+                headings = xlsx.sheet_headings(data, max_unpacked) if with_lines and readable else (None, None)
+                rows.append((fid, 0, readable, has_lines, *headings, *[None] * len(LINE_FIELDS)))
+                for r, values in lines if with_lines else ():
+                    rows.append((fid, r, None, None, None, None, *values))
+                    if len(rows) >= ROWS_PER_BATCH:
+                        yield pd.DataFrame(rows, columns=DECODED_FIELDS)
+                        rows = []
+        if rows:
+            yield pd.DataFrame(rows, columns=DECODED_FIELDS)
     return decode_partition
 
 
-def decode_files(files: DataFrame, max_unpacked: int | None = None) -> DataFrame:
-    """Decode returned files (fichier_id, contenu) into readability flags and lines."""
+def decode_files(files: DataFrame, max_unpacked: int | None = None, with_lines: bool = True) -> DataFrame:
+    """Decode returned files (fichier_id, contenu) into rows.
+
+    Each file gives a row with ``sheet_row`` 0, which tells whether it is readable and has
+    lines and holds its first two headings, then one row per line, so that a long sheet
+    never stands in one row.  Without ``with_lines`` only the flags are given.
+    """
     ship_package(files.sparkSession)
-    return files.select("fichier_id", "contenu").mapInPandas(_decoder(max_unpacked),
-                                                             DECODED_SCHEMA)
+    return files.select("fichier_id", "contenu").mapInPandas(_decoder(max_unpacked, with_lines), DECODED_SCHEMA)
