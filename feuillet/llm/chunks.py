@@ -21,6 +21,13 @@ def blank_chunks(text: str) -> list[str]:
     return text.split(" ")
 
 
+def run_chunks(text: str) -> list[str]:
+    """The same chunks, but with runs of blanks left whole, as a piece vocabulary has pieces for such runs."""
+    if "  " in text:
+        return [chunk[1:] for chunk in BEFORE_BLANK.split(" " + text)]
+    return blank_chunks(text)
+
+
 class Remembered(dict):
     """A dictionary that takes no more entries once they fill ``room`` bytes.
 

@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 
 from ..session import ship_package
 from .bpe import byte_letters
-from .chunks import Remembered, blank_chunks
+from .chunks import Remembered, run_chunks
 from .corpus import cut, read_table
 
 FREQUENT = 1 << 20      # pairs whose counts every task gets, 16 bytes each
@@ -100,7 +100,7 @@ class Aligner:
 
     def texts(self, texts: list[str | None]) -> Iterator[list[tuple[bytes, bytes, str]]]:
         """The alignments of the chunks of each text; none for an empty text or one that a tokenizer changes."""
-        cuts = [blank_chunks(text) if text else [] for text in texts]
+        cuts = [run_chunks(text) if text else [] for text in texts]
         known = self.known
         missing = set().union(*cuts).difference(known)
         # Only behind a visible character a blank begins a token of either tokenizer.

@@ -79,6 +79,13 @@ def test_counts_links_and_groups(spark, mixed, texts, frequent):
     assert [tuple(r) for r in got] == [(i, *row) for i, row in enumerate(plain_alignment(given))]
 
 
+def test_runs_of_blanks_are_tokens_of_their_own(spark):
+    given = ["x  1", "a  b  2", "no.  漢", "1   2    3", "end  "]
+    docs = spark.createDataFrame(list(enumerate(given)), "doc_id bigint, text string")
+    got = align_tokens(docs, *FILES).orderBy("doc_id").collect()
+    assert [tuple(r) for r in got] == [(i, *row) for i, row in enumerate(plain_alignment(given))]
+
+
 def test_shared_ids_and_empty_tables(spark):
     docs = spark.createDataFrame([(None, "same text"), (1, "same text"), (1, "same text")], "doc_id bigint, text string")
     rows = align_tokens(docs, *FILES).collect()
