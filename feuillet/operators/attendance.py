@@ -17,16 +17,27 @@ from pyspark.sql import functions as F
 from feuillet.functions import columns as C
 from feuillet.operators.rosters import unique_rosters
 from feuillet.operators.skew import spread_join
+from feuillet.session import checkpoint_dir
 
 SHEET_KEY = ["date_jour", "session", "cours_id"]
 FACT_KEY = ["numero_et", "date_jour", "session", "cours_id"]
+MAX_COPIED_SHEETS = 1_000_000  # sheets loaded twice that every task gets a list of
 
 
 def latest_ingestion(bronze: DataFrame) -> DataFrame:
-    """Rows of each sheet's greatest ingested_at only."""
-    latest = bronze.groupBy(*SHEET_KEY).agg(F.max("ingested_at").alias("_latest"))
-    return (bronze.join(latest, SHEET_KEY, "inner")
-            .where(F.col("ingested_at") == F.col("_latest")).drop("_latest"))
+    """Rows of each sheet's greatest ingested_at only.
+
+    Few sheets are loaded twice.  Those that were are listed first, so that the lines
+    need no shuffle to meet them; only a list too long to copy is joined by key.
+    """
+    dated = bronze.dropna(subset=[*SHEET_KEY, "ingested_at"])
+    checkpoint_dir(bronze.sparkSession)
+    again = (dated.groupBy(*SHEET_KEY).agg(F.max("ingested_at").alias("_latest"), F.min("ingested_at").alias("_first"))
+             .where("_first < _latest").drop("_first").checkpoint())
+    if again.count() <= MAX_COPIED_SHEETS:
+        again = F.broadcast(again)
+    return (dated.join(again, SHEET_KEY, "left")
+            .where(F.col("_latest").isNull() | (F.col("ingested_at") == F.col("_latest"))).drop("_latest"))
 
 
 def earliest_ingestion(bronze: DataFrame) -> DataFrame:
@@ -36,6 +47,34 @@ def earliest_ingestion(bronze: DataFrame) -> DataFrame:
             .where(F.col("ingested_at") == F.col("_first")).drop("_first"))
 
 
+def _by_number(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The lines with a number, as ``_num`` (trimmed, upper-cased), and those without."""
+    number = F.upper(C.strip_blanks("numero_et_raw"))
+    has_number = F.coalesce(number != "", F.lit(False))
+    return lines.where(has_number).withColumn("_num", number), lines.where(~has_number)
+
+
+def _match_names(lines: DataFrame, members: DataFrame, *more: str) -> DataFrame:
+    """Attach ``_match``, the only roster student with the names of a line, and the columns ``more`` of that student."""
+    by_name = (members.select("cours_id", C.normalise_name("nom").alias("_nom"),
+                              C.normalise_name("prenom").alias("_prenom"), "numero_et", *more)
+               .groupBy("cours_id", "_nom", "_prenom")
+               .agg(F.count(F.lit(1)).alias("_n"), F.min(F.struct("numero_et", *more)).alias("_first"))
+               .select("cours_id", "_nom", "_prenom",
+                       *[F.when(F.col("_n") == 1, F.col(f"_first.{c}")).alias("_match" if c == "numero_et" else c)
+                         for c in ("numero_et", *more)]))
+    return (lines.withColumn("_nom", C.normalise_name("etudiant_nom"))
+            .withColumn("_prenom", C.normalise_name("etudiant_prenom"))
+            .join(by_name, ["cours_id", "_nom", "_prenom"], "left").drop("_nom", "_prenom"))
+
+
+def _resolve(lines: DataFrame, members: DataFrame, *more: str) -> DataFrame:
+    numbered, named = _by_number(lines)
+    by_number = members.select("cours_id", F.col("numero_et").alias("_num"), F.col("numero_et").alias("_match"), *more)
+    return (numbered.join(by_number, ["cours_id", "_num"], "left").drop("_num")
+            .unionByName(_match_names(named, members, *more)).withColumnRenamed("_match", "numero_et"))
+
+
 def resolve_students(lines: DataFrame, rosters: DataFrame) -> DataFrame:
     """Attach ``numero_et`` to bronze lines by matching within the course's roster.
 
@@ -46,34 +85,20 @@ def resolve_students(lines: DataFrame, rosters: DataFrame) -> DataFrame:
     is shuffled once; both lookups are keyed by course and student or names,
     never by course alone.
     """
-    number = F.upper(C.strip_blanks("numero_et_raw"))
-    has_number = F.coalesce(number != "", F.lit(False))
-    members = unique_rosters(rosters)
-    by_number = members.select("cours_id", F.col("numero_et").alias("_num"),
-                               F.col("numero_et").alias("_match"))
-    by_name = (members.select("cours_id", C.normalise_name("nom").alias("_nom"),
-                              C.normalise_name("prenom").alias("_prenom"), "numero_et")
-               .groupBy("cours_id", "_nom", "_prenom")
-               .agg(F.count(F.lit(1)).alias("_n"), F.min("numero_et").alias("_first"))
-               .select("cours_id", "_nom", "_prenom",
-                       F.when(F.col("_n") == 1, F.col("_first")).alias("_match")))
-    numbered = (lines.where(has_number).withColumn("_num", number)
-                .join(by_number, ["cours_id", "_num"], "left").drop("_num"))
-    named = (lines.where(~has_number)
-             .withColumn("_nom", C.normalise_name("etudiant_nom"))
-             .withColumn("_prenom", C.normalise_name("etudiant_prenom"))
-             .join(by_name, ["cours_id", "_nom", "_prenom"], "left").drop("_nom", "_prenom"))
-    return numbered.unionByName(named).withColumnRenamed("_match", "numero_et")
+    return _resolve(lines, unique_rosters(rosters))
 
 
 def silver_rows(bronze: DataFrame, rosters: DataFrame, etudiant: DataFrame) -> DataFrame:
-    """Cleaned lines of each sheet's latest ingestion, keyed by bronze id."""
-    resolved = resolve_students(latest_ingestion(bronze), rosters)
+    """Cleaned lines of each sheet's latest ingestion, keyed by bronze id.
+
+    Programme and level are attached to the rosters, which are far shorter than the lines.
+    """
     students = etudiant.groupBy("numero_et").agg(F.min(F.struct("filiere", "niveau")).alias("s")
                                                  ).select("numero_et", "s.filiere", "s.niveau")
-    return (resolved.join(students, "numero_et", "left")
-            .select("id", *SHEET_KEY, "numero_et",
-                    C.full_name("etudiant_prenom", "etudiant_nom").alias("nom_complet"),
+    members = unique_rosters(rosters).select("cours_id", "numero_et", "nom", "prenom").join(students, "numero_et", "left")
+    lines = latest_ingestion(bronze).withColumn("nom_complet", C.full_name("etudiant_prenom", "etudiant_nom"))
+    return (_resolve(lines, members, "filiere", "niveau")
+            .select("id", *SHEET_KEY, "numero_et", "nom_complet",
                     "filiere", "niveau", C.presence_flag("present").alias("present"),
                     F.col("present").alias("present_raw"), "remarque", "fichier_source",
                     "sheet_row"))
@@ -98,26 +123,35 @@ def facts_from_lines(lines: DataFrame, rosters: DataFrame) -> DataFrame:
     sheet_row, then id); no line gives null.  The sheet-to-roster join is by
     course; a course whose roster is large is spread over several tasks.
     """
-    marked = resolve_students(lines, rosters).withColumn("present", C.presence_flag("present"))
-    return _facts(marked, lines, rosters)
+    return _facts(_own_marks(lines, rosters), lines.select(*SHEET_KEY).distinct(), rosters)
 
 
 def facts_from_silver(silver: DataFrame, rosters: DataFrame) -> DataFrame:
     """The same facts from cleaned lines, whose students and marks are already resolved."""
-    return _facts(silver, silver, rosters)
+    return _facts(silver, silver.select(*SHEET_KEY).distinct(), rosters)
 
 
 def facts_of_versions(lines: DataFrame, rosters: DataFrame, version: list[str]) -> DataFrame:
     """Facts of several versions of each sheet, told apart by the columns ``version`` (never null)."""
-    marked = resolve_students(lines, rosters).withColumn("present", C.presence_flag("present"))
-    return _facts(marked, lines, rosters, [*SHEET_KEY, *version])
+    sheet = [*SHEET_KEY, *version]
+    return _facts(_own_marks(lines, rosters), lines.select(*sheet).distinct(), rosters, sheet)
 
 
-def _facts(marked: DataFrame, lines: DataFrame, rosters: DataFrame, sheet: list[str] = SHEET_KEY) -> DataFrame:
+def _own_marks(lines: DataFrame, rosters: DataFrame) -> DataFrame:
+    """Lines with the number they state, or that of their names, and the mark.
+
+    Facts keep only numbers of the roster, so stated numbers need no lookup here.
+    """
+    numbered, named = _by_number(lines)
+    return (numbered.withColumnRenamed("_num", "numero_et")
+            .unionByName(_match_names(named, unique_rosters(rosters)).withColumnRenamed("_match", "numero_et"))
+            .withColumn("present", C.presence_flag("present")))
+
+
+def _facts(marked: DataFrame, sheets: DataFrame, rosters: DataFrame, sheet: list[str] = SHEET_KEY) -> DataFrame:
     marks = (marked.where(F.col("numero_et").isNotNull())
              .groupBy(*sheet, "numero_et")
              .agg(F.max_by("present", line_order()).alias("present")))
-    sheets = lines.select(*sheet).distinct()
     roster = unique_rosters(rosters).select("cours_id", "numero_et", "filiere", "niveau")
     facts = spread_join(roster, sheets, "cours_id", "numero_et")
     return (facts.join(marks, [*sheet, "numero_et"], "left")
@@ -125,8 +159,13 @@ def _facts(marked: DataFrame, lines: DataFrame, rosters: DataFrame, sheet: list[
 
 
 def student_facts(bronze: DataFrame, rosters: DataFrame) -> DataFrame:
-    """Student attendance facts from each sheet's latest ingestion."""
-    return facts_from_lines(latest_ingestion(bronze), rosters)
+    """Student attendance facts from each sheet's latest ingestion.
+
+    Marks are gathered for every ingestion of a sheet and only those of its latest are
+    asked for, so the lines themselves are never joined.
+    """
+    latest = bronze.groupBy(*SHEET_KEY).agg(F.max("ingested_at").alias("ingested_at"))
+    return _facts(_own_marks(bronze, rosters), latest, rosters, [*SHEET_KEY, "ingested_at"]).drop("ingested_at")
 
 
 def course_rates(facts: DataFrame) -> DataFrame:
