@@ -3,10 +3,12 @@
 from __future__ import annotations
 
 import datetime as dt
+import os
 
 import pytest
 
 from feuillet.operators import attendance as A
+from feuillet.sources import catalog
 from feuillet.sources.tables import struct_of
 
 DAY, NOON = dt.date(2026, 1, 5), dt.datetime(2026, 1, 5, 12)
@@ -46,3 +48,29 @@ def test_silver_keeps_the_latest_ingestion(spark, bronze, rosters):
     rows = {r.id: (r.numero_et, r.filiere, r.niveau, r.present) for r in A.silver_rows(bronze, rosters, students).collect()}
     assert rows == {3: ("E1", "info", "L1", False), 4: ("E2", "droit", "L2", True), 5: (None, None, None, True),
                     6: ("E1", "info", "L1", True)}
+
+
+@pytest.fixture
+def nothing_kept(bronze, monkeypatch):
+    """Fails a test that keeps a table of lines or facts beside the one it writes."""
+    plain = type(bronze).checkpoint
+
+    def refuse(df, *args, **kwargs):
+        raise AssertionError(f"kept: {df.columns}")
+
+    def small_only(df, *args, **kwargs):
+        return refuse(df) if "fichier_source" in df.columns else plain(df, *args, **kwargs)
+
+    monkeypatch.setattr(type(bronze), "persist", refuse)
+    monkeypatch.setattr(type(bronze), "checkpoint", small_only)
+
+
+def test_replaced_runs_are_written_once(spark, scratch, nothing_kept):
+    root, name = os.path.join(scratch, "replaced"), "gold.retour_feuilles"
+    columns = "enseignant_id int, nb_attendus int, nb_recus int, taux_retour int, computed_at timestamp, date_jour date, session string"
+    # Made-up session names, which folders hold escaped.
+    sessions = ["matin", "après-midi", "50% = a/b c", "kept"]
+    rates = lambda names, n: spark.createDataFrame([(n, 1, 1, 100, NOON, DAY, s) for s in names], columns)
+    catalog.replace_runs(rates(sessions, 1), name, rates(sessions, 1), root)
+    catalog.replace_runs(rates(["matin"], 2), name, rates(sessions[:3], 1), root)
+    assert {(r.session, r.enseignant_id) for r in catalog.read_layer(spark, name, root).collect()} == {("matin", 2), ("kept", 1)}
