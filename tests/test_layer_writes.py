@@ -8,8 +8,9 @@ import os
 import pytest
 
 from feuillet.operators import attendance as A
+from feuillet.plans.collection import seed_bronze
 from feuillet.sources import catalog
-from feuillet.sources.tables import struct_of
+from feuillet.sources.tables import SCHEMAS, Tables, struct_of
 
 DAY, NOON = dt.date(2026, 1, 5), dt.datetime(2026, 1, 5, 12)
 ROSTER = "cours_id bigint, numero_et string, nom string, prenom string, filiere string, niveau string, date_inscription date"
@@ -74,3 +75,24 @@ def test_replaced_runs_are_written_once(spark, scratch, nothing_kept):
     catalog.replace_runs(rates(sessions, 1), name, rates(sessions, 1), root)
     catalog.replace_runs(rates(["matin"], 2), name, rates(sessions[:3], 1), root)
     assert {(r.session, r.enseignant_id) for r in catalog.read_layer(spark, name, root).collect()} == {("matin", 2), ("kept", 1)}
+
+
+def school(spark, folder: str, bronze, rosters) -> Tables:
+    tables = {
+        "emargement_raw": bronze,
+        "etudiant": rosters.where("cours_id = 1").select("numero_et", "nom", "prenom", "filiere", "niveau"),
+        "inscription": rosters.selectExpr("numero_et AS id_etudiant", "cours_id", "date_inscription")}
+    for name in ("emargement_raw", "etudiant", "inscription", "cours", "planning", "enseignant"):
+        table = tables.get(name, spark.createDataFrame([], struct_of(name)))
+        table.select(*[c for c, _ in SCHEMAS[name]]).write.parquet(f"{folder}/{name}.parquet")
+    return Tables(spark, folder)
+
+
+def test_recorded_lines_are_stored_once(spark, scratch, bronze, rosters, nothing_kept):
+    root = os.path.join(scratch, "seeded")
+    tables = school(spark, os.path.join(scratch, "seed-tables"), bronze, rosters)
+    for _ in range(2):
+        seed_bronze(tables, root)
+    bronze.withColumn("id", bronze.id + 10).write.mode("append").parquet(f"{tables.tables_dir}/emargement_raw.parquet")
+    seed_bronze(Tables(spark, tables.tables_dir), root)
+    assert sorted(r.id for r in catalog.read_layer(spark, "bronze.emargement_raw", root).collect()) == [*range(1, 7), *range(11, 17)]
