@@ -11,6 +11,7 @@ from feuillet.operators import attendance as A
 from feuillet.plans.collection import seed_bronze
 from feuillet.sources import catalog
 from feuillet.sources.tables import SCHEMAS, Tables, struct_of
+from feuillet.streaming.incremental import BronzeBatchRefresher
 
 DAY, NOON = dt.date(2026, 1, 5), dt.datetime(2026, 1, 5, 12)
 ROSTER = "cours_id bigint, numero_et string, nom string, prenom string, filiere string, niveau string, date_inscription date"
@@ -96,3 +97,14 @@ def test_recorded_lines_are_stored_once(spark, scratch, bronze, rosters, nothing
     bronze.withColumn("id", bronze.id + 10).write.mode("append").parquet(f"{tables.tables_dir}/emargement_raw.parquet")
     seed_bronze(Tables(spark, tables.tables_dir), root)
     assert sorted(r.id for r in catalog.read_layer(spark, "bronze.emargement_raw", root).collect()) == [*range(1, 7), *range(11, 17)]
+
+
+@pytest.mark.parametrize("with_silver", [True, False])
+def test_a_batch_is_not_kept(spark, scratch, bronze, rosters, nothing_kept, with_silver):
+    root = os.path.join(scratch, f"batch-{with_silver}")
+    tables = school(spark, os.path.join(scratch, f"batch-tables-{with_silver}"), bronze, rosters)
+    refresher = BronzeBatchRefresher(tables, root, with_silver=with_silver)
+    for _ in range(2):  # a batch that comes again adds nothing
+        refresher(tables.emargement_raw, 0)
+    assert catalog.read_layer(spark, "bronze.emargement_raw", root).count() == 6
+    assert catalog.read_layer(spark, "gold.presence_par_etudiant", root).count() == 6
