@@ -16,17 +16,22 @@ ordered on their own:
 1.  Anchors travel with a hash of their surroundings.  Of equal surroundings the
     first stays and all later ones are removed as a whole.
 2.  Only where one anchor has different surroundings are their bytes fetched and
-    all strings around the anchor compared: in one place for up to ``CROWD``
-    surroundings, else by the hash of each string, so no worker holds a crowd.
+    all strings around the anchor compared, in one place for up to ``CROWD``
+    surroundings.
+3.  A larger crowd is parted by more bytes than the anchor's: strings that start in
+    one quarter of the places share a longer stretch, by which their surroundings
+    meet.  Those alone with a stretch are done, later copies of all bytes of a
+    quarter go at once, and what is still a crowd is quartered again.
 """
 
 from __future__ import annotations
 
 import hashlib
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -189,39 +194,124 @@ def _fetch_surroundings(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.Record
                                                  ["group", "doc", "at", "before", "bytes"])
 
 
-def _string_prints(part: pa.Table) -> tuple[np.ndarray, np.ndarray]:
-    """Hash of the string at each start around each anchor, and whether it lies inside the text.
-
-    Hashes are equal for equal strings with the same anchor at the same place in them.
-    """
+def _column_sums(part: pa.Table) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """Surroundings with every anchor in one column: first and end column, running sums of letters, factors by column."""
     side, width = LENGTH - GRAM, 2 * LENGTH - GRAM
     up, down = _powers(_BASE, width), _powers(pow(_BASE, -1, 2**64), width)
-    starts = np.arange(side + 1)
-    group, before = part["group"].to_numpy(), part["before"].to_numpy()
     flat = part["bytes"].combine_chunks()
     sizes = np.diff(np.frombuffer(flat.buffers()[1], np.int32)[flat.offset:flat.offset + len(flat) + 1])
-    first = side - before  # every anchor stands in the same column
+    first = side - part["before"].to_numpy()
     columns = np.arange(width)
     inside = (columns >= first[:, None]) & (columns < (first + sizes)[:, None])
     letters = np.zeros(inside.shape, np.uint64)
     letters[inside] = _BYTE[np.frombuffer(b"".join(flat.to_pylist()), np.uint8)]
     total = np.zeros((len(part), width + 1), np.uint64)
     np.cumsum(letters * up, axis=1, out=total[:, 1:])
-    prints = mix((total[:, LENGTH:] - total[:, :side + 1]) * down[:side + 1])
-    prints = mix(prints + (starts.astype(np.uint64) + mix(group.astype(np.uint64))[:, None]))
-    return prints, (starts >= first[:, None]) & (starts + LENGTH <= (first + sizes)[:, None])
+    return first, first + sizes, total, down
+
+
+def _string_prints(part: pa.Table) -> tuple[np.ndarray, np.ndarray]:
+    """Hash of the string at each start around each anchor, and whether it lies inside the text.
+
+    Hashes are equal for equal strings with the same anchor at the same place in them.
+    """
+    starts = np.arange(LENGTH - GRAM + 1)
+    first, end, total, down = _column_sums(part)
+    prints = mix((total[:, LENGTH:] - total[:, :len(starts)]) * down[:len(starts)])
+    prints = mix(prints + (starts.astype(np.uint64) + mix(part["group"].to_numpy().astype(np.uint64))[:, None]))
+    return prints, (starts >= first[:, None]) & (starts + LENGTH <= end[:, None])
+
+
+def _quarters(part: pa.Table) -> Iterator[pa.RecordBatch]:
+    """Each surroundings up to four times, cut to the strings that start in a quarter of the places low to high.
+
+    ``group`` is a hash of the stretch that all strings of the quarter share, ``whole`` one of all their bytes.
+    """
+    side = LENGTH - GRAM
+    for step in range(0, len(part), 2000):
+        rows = part.slice(step, 2000).combine_chunks()
+        first, end, total, down = _column_sums(rows)
+        low, high, data = rows["low"].to_numpy(), rows["high"].to_numpy(), rows["bytes"].to_pylist()
+        doc, at, size = rows["doc"].to_numpy(), rows["at"].to_numpy(), (high - low) // 4 + 1
+        for quarter in range(4):
+            a = low + quarter * size
+            b = np.minimum(a + size - 1, high)
+            start, last = np.maximum(a, first), np.minimum(b, end - LENGTH)  # of the strings inside the text
+            r = np.flatnonzero(start <= last)
+            a, b, start, last = a[r], b[r], start[r], last[r]
+
+            def prints(left: np.ndarray, right: np.ndarray, kind: np.ndarray) -> pa.Array:
+                sums = mix((total[r, right] - total[r, left]) * down[left])
+                return pa.array(mix(sums + kind.astype(np.uint64)).view(np.int64))
+
+            yield pa.RecordBatch.from_arrays([
+                prints(b, a + LENGTH, (a << 8) + b), prints(start, last + LENGTH, (start << 8) + last),
+                pa.array(a), pa.array(b), pa.array(doc[r]), pa.array(at[r]), pa.array(side - start),
+                pa.array([data[i][x:y] for i, x, y in zip(r, start - first[r], last + LENGTH - first[r])], pa.binary()),
+                pa.array(np.zeros(len(r), np.int64))], _PARTED)
+
+
+_PARTED = ["group", "whole", "low", "high", "doc", "at", "before", "bytes", "stop"]
+_PARTED_SCHEMA = ", ".join(f"{c} {'binary' if c == 'bytes' else 'bigint'}" for c in _PARTED)
 
 
-def _list_strings(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """print, doc, at (of the anchor) and start of every string around an anchor."""
+def _part_crowds(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The quarters of surroundings that share their anchor with a crowd."""
     for batch in batches:
-        for step in range(0, len(batch), 2000):
-            part = pa.Table.from_batches([batch.slice(step, 2000)])
-            prints, whole = _string_prints(part)
-            row, start = np.nonzero(whole)
-            doc, at = part["doc"].to_numpy()[row], part["at"].to_numpy()[row]
-            yield pa.RecordBatch.from_arrays([pa.array(c) for c in (
-                prints[whole].view(np.int64), doc, at, at - (LENGTH - GRAM) + start)], ["print", "doc", "at", "start"])
+        part = pa.Table.from_batches([batch])
+        for name, place in (("low", 0), ("high", LENGTH - GRAM)):
+            part = part.append_column(name, pa.array(np.full(len(part), place)))
+        yield from _quarters(part)
+
+
+def _settle_groups(limit: int) -> Callable[[Iterable[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    """Spans to remove (stop > 0), and the quarters of groups of more than ``limit`` rows (stop = 0).
+
+    Rows come sorted by group, whole, doc and at.  At most ``limit`` rows of the last
+    group wait for the next batch.
+    """
+    def spans(doc: np.ndarray, at: np.ndarray, stop: np.ndarray) -> pa.RecordBatch:
+        none = pa.nulls(len(doc), pa.int64())
+        return pa.RecordBatch.from_arrays([none, none, none, none, pa.array(doc), pa.array(at), none,
+                                           pa.nulls(len(doc), pa.binary()), pa.array(stop)], _PARTED)
+
+    def settle(rows: pa.Table) -> Iterator[pa.RecordBatch]:
+        _, which, sizes = np.unique(rows["group"].to_numpy(), return_inverse=True, return_counts=True)
+        several = rows.filter(pa.array((sizes[which] > 1) & (sizes[which] <= limit))).sort_by([(c, "ascending") for c in ("group", "doc", "at")])
+        for found in _compare_strings(several.combine_chunks().to_batches()):
+            yield spans(*(c.to_numpy() for c in found.columns))
+        yield from _quarters(rows.filter(pa.array(sizes[which] > limit)))
+
+    def groups(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        waiting, crowd, before = None, None, np.zeros((4, 0), np.int64)  # before: the first row of the last whole
+        for batch in batches:
+            if not len(batch):
+                continue
+            keys = np.concatenate([before, np.stack([batch.column(c).to_numpy() for c in ("group", "whole", "doc", "at")])], axis=1)
+            fresh = np.ones(keys.shape[1], bool)
+            fresh[1:] = (keys[:2, 1:] != keys[:2, :-1]).any(axis=0)
+            firsts = keys[:, fresh]
+            # The same place in a repeated row is not an earlier one.
+            later = (keys[2:] != firsts[2:, np.cumsum(fresh) - 1]).any(axis=0)[before.shape[1]:]
+            fresh, before = fresh[before.shape[1]:], firsts[:, -1:]
+            copies = batch.filter(pa.array(later))
+            start = copies.column("at").to_numpy() - copies.column("before").to_numpy()
+            yield spans(copies.column("doc").to_numpy(), start, start + pc.binary_length(copies.column("bytes")).to_numpy())
+            rows = pa.Table.from_batches([batch.filter(pa.array(fresh))])
+            group = rows["group"].to_numpy()
+            yield from _quarters(rows.filter(pa.array(group == crowd)))
+            rows = rows.filter(pa.array(group != crowd))
+            rows = pa.concat_tables([waiting, rows]) if waiting else rows
+            last = rows["group"].to_numpy() == before[0, 0]
+            yield from settle(rows.filter(pa.array(~last)))
+            waiting = rows.filter(pa.array(last))
+            if len(waiting) > limit:
+                yield from _quarters(waiting)
+                waiting, crowd = waiting.slice(0, 0), before[0, 0]
+        if waiting:
+            yield from settle(waiting)
+
+    return groups
 
 
 def _compare_strings(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -275,12 +365,14 @@ def remove_repeats(docs: DataFrame, keep_text: bool = True) -> DataFrame:
 
     compared = surroundings(False).repartition("group").sortWithinPartitions("group", "doc", "at") \
         .mapInArrow(_compare_strings, "doc bigint, at bigint, stop bigint")
-    strings = surroundings(True).mapInArrow(_list_strings, "print bigint, doc bigint, at bigint, start bigint")
-    first = strings.groupBy("print").agg(F.min(F.struct("doc", "at")).alias("first"), F.count("*").alias("n")).where("n > 1")
-    # All strings around one anchor overlap in it, so those that go leave one span.
-    crowded = strings.join(first, "print").where(F.struct("doc", "at") != F.col("first")).groupBy("doc", "at") \
-        .agg(F.min("start").alias("a"), (F.max("start") + LENGTH).alias("stop")).select("doc", F.col("a").alias("at"), "stop")
-    spans = found.where("stop > 0").select("doc", "at", "stop").union(compared).union(crowded)
+    spans = found.where("stop > 0").select("doc", "at", "stop").union(compared)
+    parted, places = surroundings(True).mapInArrow(_part_crowds, _PARTED_SCHEMA), LENGTH - GRAM + 1
+    while places > 1:  # a quarter of one place holds copies only
+        places = (places - 1) // 4 + 1
+        settled = parted.repartition("group").sortWithinPartitions("group", "whole", "doc", "at") \
+            .mapInArrow(_settle_groups(CROWD), _PARTED_SCHEMA)
+        spans = spans.union(settled.where("stop > 0").select("doc", "at", "stop"))
+        parted = settled.where("stop = 0")
     place = (1 << _TEXT_SHIFT) - 1
     spans = spans.groupBy("doc", mark).agg(F.sort_array(F.collect_set(F.struct(
         F.col("at").bitwiseAND(F.lit(place)).alias("a"), (F.col("stop") - F.shiftleft(F.shiftright("at", _TEXT_SHIFT), _TEXT_SHIFT)).alias("b")))).alias("spans"))

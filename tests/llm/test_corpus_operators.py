@@ -10,6 +10,8 @@ import zlib
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 import pytest
 from pyspark.sql import functions as F
 
@@ -157,6 +159,34 @@ def test_a_passage_shared_by_many_is_compared_in_no_single_place(spark, monkeypa
     assert got[0].n_removed == 0 and all(160 <= got[i].n_removed < 170 for i in range(1, 60))
 
 
+def test_a_crowd_takes_few_rows_however_many_strings_it_shares():
+    rng, n, passage = np.random.default_rng(5), 300, bytes(range(60, 200))
+    noise = lambda: bytes(rng.integers(0, 256, 18, dtype=np.uint8))
+    texts = [noise() + passage + noise() for _ in range(n)]
+    rows = [(7, i, 500, 76, text) for i, text in enumerate(texts)]
+    kinds = (pa.int64(), pa.int64(), pa.int64(), pa.int64(), pa.binary())
+    columns = [pa.array(c, k) for c, k in zip(zip(*rows), kinds)]
+    parted = list(repeated_passages._part_crowds([pa.RecordBatch.from_arrays(columns, ["group", "doc", "at", "before", "bytes"])]))
+    gone, made = {i: set() for i in range(n)}, []
+    while parted:
+        rows = pa.Table.from_batches(parted)
+        made.append(len(rows))
+        order = [(c, "ascending") for c in ("group", "whole", "doc", "at")]
+        parted = []
+        for batch in repeated_passages._settle_groups(20)(rows.sort_by(order).to_batches(max_chunksize=70)):
+            for r in batch.filter(pc.greater(batch.column("stop"), 0)).to_pylist():
+                gone[r["doc"]].update(range(r["at"], r["stop"]))
+            left = batch.filter(pc.equal(batch.column("stop"), 0))
+            parted += [left] if len(left) else []
+    seen = set()
+    for i, text in enumerate(texts):
+        strings = [(k, text[k:k + 100]) for k in range(77)]
+        assert gone[i] == {500 - 76 + k + x for k, string in strings if (k, string) in seen for x in range(100)}
+        seen.update(strings)
+    assert len(gone[n - 1]) >= len(passage)
+    assert max(made) <= 8 * n and len(made) <= 4
+
+
 def test_scores_and_base(documents):
     texts = texts_of(documents)
     tokens = {i: WORD.findall(t.translate(SMALL)) + [None] for i, t in texts.items()}
