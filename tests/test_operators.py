@@ -121,6 +121,13 @@ def test_sketches_within_their_bounds(spark, medium):
             assert ranks and min(abs(k - target) for k in ranks) <= slack
 
 
+def test_risk_model_reads_kept_features(spark, small, monkeypatch):
+    fit, read = risk.Pipeline.fit, []
+    monkeypatch.setattr(risk.Pipeline, "fit", lambda self, data: read.append(data.inputFiles()) or fit(self, data))
+    risk.absence_risk_prediction(spark, small)
+    assert read == [[]]
+
+
 def test_risk_model_beats_chance_on_held_out_students(spark, large):
     """About a thousand held-out students, so an AUC above 0.58 is well clear of chance
     (its standard error is about 0.02); the recorded marks carry little signal."""
