@@ -52,7 +52,7 @@ def by_hand(tables_dir: str) -> dict:
 
 def misplaced(source: str, folder: str) -> str:
     """A copy of the tables whose receipt log is altered for the test: sheets renamed, moved, or sent twice under other names."""
-    shutil.copytree(source, folder)
+    shutil.copytree(source, folder, copy_function=shutil.copyfile)
     log = pq.read_table(f"{source}/fichier_recu.parquet")
     rows, top = log.to_pylist(), max(log["fichier_id"].to_pylist())
     statuses, _ = brute_force(source)
