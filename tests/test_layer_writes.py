@@ -6,6 +6,7 @@ import datetime as dt
 import os
 
 import pytest
+from pyspark.sql import functions as F
 
 from feuillet.operators import attendance as A
 from feuillet.plans.collection import seed_bronze
@@ -99,6 +100,24 @@ def test_recorded_lines_are_stored_once(spark, scratch, bronze, rosters, nothing
     assert sorted(r.id for r in catalog.read_layer(spark, "bronze.emargement_raw", root).collect()) == [*range(1, 7), *range(11, 17)]
 
 
+@pytest.mark.parametrize("as_stream", [False])
+def test_recorded_lines_are_first_stored_without_a_shuffle(spark, scratch, bronze, rosters, monkeypatch, as_stream):
+    root, name = os.path.join(scratch, f"unshuffled-{as_stream}"), "bronze.emargement_raw"
+    # More runs than a task writes at once.
+    monkeypatch.setattr(catalog, "OPEN_RUNS", 2)
+    days = bronze.withColumn("date_jour", F.date_add("date_jour", (bronze.id % 4).cast("int")))
+    tables = school(spark, os.path.join(scratch, f"unshuffled-tables-{as_stream}"), days, rosters)
+    plain, gathered = catalog._rebalanced, []
+    monkeypatch.setattr(catalog, "_rebalanced", lambda df, t: gathered.append(t.qualified) or plain(df, t))
+    if as_stream:
+        BronzeBatchRefresher(tables, root)(tables.emargement_raw, 0)
+    else:
+        seed_bronze(tables, root)
+    assert name not in gathered
+    stored = catalog.read_layer(spark, name, root)
+    assert sorted(stored.collect()) == sorted(days.select(*stored.columns).collect())
+
+
 @pytest.mark.parametrize("with_silver", [True, False])
 def test_a_batch_is_not_kept(spark, scratch, bronze, rosters, nothing_kept, with_silver):
     root = os.path.join(scratch, f"batch-{with_silver}")
