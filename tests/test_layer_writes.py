@@ -100,7 +100,7 @@ def test_recorded_lines_are_stored_once(spark, scratch, bronze, rosters, nothing
     assert sorted(r.id for r in catalog.read_layer(spark, "bronze.emargement_raw", root).collect()) == [*range(1, 7), *range(11, 17)]
 
 
-@pytest.mark.parametrize("as_stream", [False])
+@pytest.mark.parametrize("as_stream", [False, True])
 def test_recorded_lines_are_first_stored_without_a_shuffle(spark, scratch, bronze, rosters, monkeypatch, as_stream):
     root, name = os.path.join(scratch, f"unshuffled-{as_stream}"), "bronze.emargement_raw"
     # More runs than a task writes at once.
