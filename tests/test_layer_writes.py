@@ -53,6 +53,18 @@ def test_silver_keeps_the_latest_ingestion(spark, bronze, rosters):
                     6: ("E1", "info", "L1", True)}
 
 
+@pytest.mark.parametrize("longest_list", [0, 100])
+def test_numbers_are_found_by_short_and_long_lists(spark, bronze, rosters, monkeypatch, longest_list):
+    monkeypatch.setattr(A, "MAX_COPIED_NUMBERS", longest_list)
+    # A made-up line without a course.
+    lines = bronze.union(spark.createDataFrame([line(7, "E1", "O", course=None)], bronze.schema))
+    found = {r.id: r.numero_et for r in A.resolve_students(lines, rosters).collect()}
+    assert found == {1: "E1", 2: "E3", 3: "E1", 4: "E2", 5: None, 6: "E1", 7: None}
+    students = spark.createDataFrame([("E1", "A", "P", "info", "L1")], struct_of("etudiant"))
+    rows = {r.id: (r.numero_et, r.filiere, r.niveau) for r in A.silver_rows(lines, rosters, students).collect()}
+    assert rows == {3: ("E1", "info", "L1"), 4: ("E2", None, None), 5: (None, None, None), 6: ("E1", "info", "L1")}
+
+
 @pytest.fixture
 def nothing_kept(bronze, monkeypatch):
     """Fails a test that keeps a table of lines or facts beside the one it writes."""
@@ -113,7 +125,7 @@ def test_recorded_lines_are_first_stored_without_a_shuffle(spark, scratch, bronz
         BronzeBatchRefresher(tables, root)(tables.emargement_raw, 0)
     else:
         seed_bronze(tables, root)
-    assert name not in gathered
+    assert not {name, "silver.emargement_clean"} & set(gathered)
     stored = catalog.read_layer(spark, name, root)
     assert sorted(stored.collect()) == sorted(days.select(*stored.columns).collect())
 
