@@ -17,14 +17,14 @@ def recognised_sheets(contents: DataFrame, banners: DataFrame, rosters: DataFram
     ``contents`` are decoded files, ``banners`` the headings of the expected sheets.
     """
     headings = contents.where("sheet_row = 0 AND readable AND has_lines").select("fichier_id", "ligne1", "ligne2")
-    candidates = headings.join(banners.select(*SHEET_KEY, "ligne1", "ligne2"), ["ligne1", "ligne2"]).drop("ligne1", "ligne2")
     numbers = contents.where("sheet_row > 0").select(
         "fichier_id", F.upper(C.strip_blanks("numero_et_raw")).alias("numero_et")).where("numero_et <> ''").distinct()
     totals = numbers.groupBy("fichier_id").agg(F.count(F.lit(1)).alias("_total"))
     members = rosters.select("cours_id", "numero_et").distinct()
-    held = (numbers.join(candidates, "fichier_id").join(members, ["cours_id", "numero_et"])
-            .groupBy("fichier_id", *SHEET_KEY).agg(F.count(F.lit(1)).alias("_held"))
-            .join(totals, "fichier_id").where("2 * _held > _total"))
+    # Many courses may share their headings, but a student follows few courses.
+    held = (numbers.join(members, "numero_et").groupBy("fichier_id", "cours_id").agg(F.count(F.lit(1)).alias("_held"))
+            .join(totals, "fichier_id").where("2 * _held > _total").join(headings, "fichier_id")
+            .join(banners.select(*SHEET_KEY, "ligne1", "ligne2"), ["cours_id", "ligne1", "ligne2"]))
     best = F.min(F.struct((-F.col("_held")).alias("_rank"), "cours_id", "date_jour", "session")).alias("s")
     return held.groupBy("fichier_id").agg(best).select("fichier_id", *[f"s.{c}" for c in SHEET_KEY])
 
