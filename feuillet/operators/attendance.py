@@ -50,9 +50,9 @@ def earliest_ingestion(bronze: DataFrame) -> DataFrame:
 
 def _by_number(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
     """The lines with a number, as ``_num`` (trimmed, upper-cased), and those without."""
-    number = F.upper(C.strip_blanks("numero_et_raw"))
+    number = C.strip_blanks("numero_et_raw")
     has_number = F.coalesce(number != "", F.lit(False))
-    return lines.where(has_number).withColumn("_num", number), lines.where(~has_number)
+    return lines.where(has_number).withColumn("_num", F.upper(number)), lines.where(~has_number)
 
 
 def _match_names(lines: DataFrame, members: DataFrame, *more: str) -> DataFrame:
