@@ -173,24 +173,29 @@ def _own_marks(lines: DataFrame, rosters: DataFrame) -> DataFrame:
             .withColumn("present", C.presence_flag("present")))
 
 
-def _facts(marked: DataFrame, sheets: DataFrame, rosters: DataFrame, sheet: list[str] = SHEET_KEY) -> DataFrame:
+def _facts(marked: DataFrame, sheets: DataFrame, rosters: DataFrame, sheet: list[str] = SHEET_KEY,
+           more: tuple[str, ...] = ()) -> DataFrame:
     marks = (marked.where(F.col("numero_et").isNotNull())
              .groupBy(*sheet, "numero_et")
              .agg(F.max_by("present", line_order()).alias("present")))
     roster = unique_rosters(rosters).select("cours_id", "numero_et", "filiere", "niveau")
     facts = spread_join(roster, sheets, "cours_id", "numero_et")
     return (facts.join(marks, [*sheet, "numero_et"], "left")
-            .select("numero_et", *sheet, "present", "filiere", "niveau"))
+            .select("numero_et", *sheet, "present", "filiere", "niveau", *more))
 
 
-def student_facts(bronze: DataFrame, rosters: DataFrame) -> DataFrame:
+def student_facts(bronze: DataFrame, rosters: DataFrame, details: DataFrame | None = None) -> DataFrame:
     """Student attendance facts from each sheet's latest ingestion.
 
     Marks are gathered for every ingestion of a sheet and only those of its latest are
-    asked for, so the lines themselves are never joined.
+    asked for, so the lines themselves are never joined.  ``details`` holds further columns
+    of each sheet; they join the sheets, which are far fewer than the facts.
     """
     latest = bronze.groupBy(*SHEET_KEY).agg(F.max("ingested_at").alias("ingested_at"))
-    return _facts(_own_marks(bronze, rosters), latest, rosters, [*SHEET_KEY, "ingested_at"]).drop("ingested_at")
+    more = () if details is None else tuple(c for c in details.columns if c not in SHEET_KEY)
+    if more:
+        latest = latest.join(details, SHEET_KEY, "left")
+    return _facts(_own_marks(bronze, rosters), latest, rosters, [*SHEET_KEY, "ingested_at"], more).drop("ingested_at")
 
 
 def course_rates(facts: DataFrame) -> DataFrame:

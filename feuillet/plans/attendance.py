@@ -19,8 +19,8 @@ SHEET_KEY = ["date_jour", "session", "cours_id"]
 FACT_COLUMNS = ["numero_et", "date_jour", "session", "cours_id", "present", "filiere", "niveau"]
 
 
-def _facts(t: Tables) -> DataFrame:
-    return A.student_facts(t.emargement_raw, R.course_rosters(t.inscription, t.etudiant))
+def _facts(t: Tables, details: DataFrame | None = None) -> DataFrame:
+    return A.student_facts(t.emargement_raw, R.course_rosters(t.inscription, t.etudiant), details)
 
 
 def student_attendance(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -300,14 +300,15 @@ def slot_minutes(debut: str, fin: str) -> Column:
     return F.coalesce(F.greatest(clock(fin) - clock(debut), F.lit(0)), F.lit(0))
 
 
-def certificates(facts: DataFrame, sheets: DataFrame) -> DataFrame:
-    """Class time per student and course, from facts and the slot printed on each sheet.
+def sheet_minutes(sheets: DataFrame) -> DataFrame:
+    """The length (``_minutes``) of the slot printed on each sheet."""
+    return sheets.select(*SHEET_KEY, F.when(F.col("heure_debut").isNotNull() & F.col("heure_fin").isNotNull(),
+                                            slot_minutes("heure_debut", "heure_fin")).alias("_minutes"))
 
-    The length is worked out per sheet, so the facts only meet one small number.
-    """
-    lengths = sheets.select(*SHEET_KEY, F.when(F.col("heure_debut").isNotNull() & F.col("heure_fin").isNotNull(),
-                                               slot_minutes("heure_debut", "heure_fin")).alias("_minutes"))
-    timed = facts.join(lengths, SHEET_KEY, "left").withColumn("_minutes", F.coalesce("_minutes", F.lit(0)))
+
+def certificates(facts: DataFrame) -> DataFrame:
+    """Class time per student and course, from facts with the length of their sheet's slot."""
+    timed = facts.withColumn("_minutes", F.coalesce("_minutes", F.lit(0)))
     total = lambda mark, name: F.coalesce(F.sum(F.when(mark, F.col("_minutes"))), F.lit(0)).cast("bigint").alias(name)
     present = F.col("present")
     return timed.groupBy("numero_et", "cours_id").agg(
@@ -319,7 +320,7 @@ def attendance_certificates(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Class time held, attended and missed by each student in every course over the term."""
     t = Tables(spark, tables_dir)
     sheets = manifest_of_runs(t, t.emargement_raw.select("date_jour", "session").distinct()).sheets
-    return certificates(_facts(t), sheets)
+    return certificates(_facts(t, sheet_minutes(sheets)))
 
 
 # Reference SQL (DuckDB, over the tables registered as views under their names).

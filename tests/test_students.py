@@ -37,6 +37,12 @@ def test_attendance_certificates(spark, request, tables):
     assert oracle.diff(attendance.attendance_certificates(spark, folder), attendance.ATTENDANCE_CERTIFICATES_SQL, folder) is None
 
 
+def test_facts_meet_no_sheet_again_for_its_length(spark, small):
+    plan = attendance.attendance_certificates(spark, small)._jdf.queryExecution().optimizedPlan().toString().splitlines()
+    joins = [line for line in plan if "Join" in line]
+    assert "numero_et" in joins[0]  # the last join gives each student their mark
+
+
 def test_versions_of_one_student(spark):
     # Made-up imports: an incomplete record, two at once, a repeat of what is in force, and a return to the first version.
     at = lambda d: dt.datetime(2026, 2, d)
