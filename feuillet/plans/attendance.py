@@ -251,10 +251,14 @@ def pending_sheets(spark: SparkSession, tables_dir: str, first: str = TERM_FIRST
 
 
 def bronze_deduplication(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Bronze without rows that copy another row exactly except for the id."""
+    """Bronze without rows that copy another row exactly except for the id.
+
+    Few rows are copies, so they are dealt out before they are grouped: a task that
+    grouped what it reads would hold nearly all of it in memory.
+    """
     b = Tables(spark, tables_dir).emargement_raw
     others = [c for c in b.columns if c != "id"]
-    kept = b.groupBy(*others).agg(F.min("id").alias("id"))
+    kept = b.repartition(*others).groupBy(*others).agg(F.min("id").alias("id"))
     return kept.select(*b.columns)
 
 

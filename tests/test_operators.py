@@ -10,7 +10,7 @@ import pyarrow.parquet as pq
 from pyspark.sql import functions as F
 
 from feuillet.operators.sequence import number_all, number_within
-from feuillet.plans import attendance, loading, quality, refresh, risk
+from feuillet.plans import attendance, loading, quality, refresh, risk, scheduling
 from feuillet.sources import catalog
 
 import oracle
@@ -190,3 +190,9 @@ def test_facts_with_hot_courses_spread(spark, small, monkeypatch):
     assert skew.hot_keys(spark.read.parquet(f"{small}/inscription.parquet"), "cours_id").count() > 0
     assert oracle.diff(attendance.student_attendance(spark, small),
                        attendance.STUDENT_ATTENDANCE_SQL, small) is None
+
+
+def test_rows_are_dealt_out_before_they_are_grouped(spark, small):
+    for query in (attendance.bronze_deduplication, scheduling.sheet_counts):
+        plan = query(spark, small)._jdf.queryExecution().optimizedPlan().toString()
+        assert "RepartitionByExpression" in plan
